@@ -464,3 +464,45 @@ def preview_limit(spark: SparkSession, folder: str) -> DataFrame:
     """The first five policy rows in key order."""
     policy = read_table(spark, folder, "policy")
     return policy.orderBy(*[F.col(c).asc_nulls_first() for c in policy.columns]).limit(5)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _table_paths(folder: str, names) -> dict[str, str]:
+    from docfold.sources.tables import table_path
+
+    return {n: table_path(folder, n) for n in names}
+
+
+def stream_nest_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """By-key documents maintained by a streaming query over the five tables."""
+    from docfold.streaming import documents as SD
+    from docfold.streaming.sources import stream_tables
+
+    run = new_run_folder(spark, "stream_nest_by_key")
+    streams = stream_tables(spark, _table_paths(folder, FIVE), FIVE)
+    SD.maintain_documents(streams, SPEC, run).awaitTermination()
+    return SD.current_documents(spark, run, SPEC)
+
+
+def stream_upsert_target(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored target kept merged with documents rebuilt as source rows stream in."""
+    from docfold.streaming import documents as SD
+    from docfold.streaming.sources import stream_tables
+
+    run = new_run_folder(spark, "stream_upsert_target")
+    streams = stream_tables(spark, _table_paths(folder, FIVE), FIVE)
+    SD.maintain_target(spark, streams, SPEC, _target(spark, folder), run).awaitTermination()
+    return SD.latest_target(spark, run)
+
+
+def stream_load_log_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily load totals maintained by a streaming query over the log lines."""
+    from docfold.streaming import logs as SL
+    from docfold.streaming.sources import stream_table
+    from docfold.sources.tables import table_path
+
+    run = new_run_folder(spark, "stream_load_log_totals")
+    SL.maintain_daily_totals(stream_table(spark, table_path(folder, LOG_TABLE)), run).awaitTermination()
+    return SL.latest_totals(spark, run)
