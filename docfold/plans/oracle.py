@@ -203,9 +203,20 @@ FROM t FULL OUTER JOIN i ON {_same_key('i', 't')}
 """
 
 
+def _nulls_first_list(col: str, fields: list[str]) -> str:
+    """A sort key for a list of structs that orders null fields first at every level."""
+    parts = ", ".join(f"'n{i}': x.{f} IS NOT NULL, 'v{i}': x.{f}" for i, f in enumerate(fields))
+    return f"list_transform({col}, lambda x: {{{parts}}}) NULLS FIRST"
+
+
 def _least_per_key(docs: str) -> str:
-    order = _nf(["policyType", "issueDate", "maturityDate", "sumAssured", "nomineeDetails", "riderDetails",
-                 "annuityDetails", "neftDetails"])
+    order = ", ".join([
+        _nf(["policyType", "issueDate", "maturityDate", "sumAssured"]),
+        _nulls_first_list("nomineeDetails", ["nomineeName", "relationship", "age", "keyTail"]),
+        _nulls_first_list("riderDetails", ["riderKeyTail", "riderType", "riderSumAssured", "riderPremium"]),
+        _nf([f"annuityDetails.{f}" for f in ["annuityFrequency", "annuityType", "annuityAmount"]]),
+        _nf([f"neftDetails.{f}" for f in ["bankName", "accountNumber", "ifscCode", "accountHolderName"]]),
+    ])
     return f"""
 SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY policyNo, owningLocation ORDER BY {order}) AS rn
                             FROM ({docs})) WHERE rn = 1
