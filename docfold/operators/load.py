@@ -84,6 +84,7 @@ def assign_batches(
     keys: Sequence[str],
     batch_size: int = BATCH_SIZE,
     ranges: int = BATCH_RANGES,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``batch``: documents in key order (ascending, nulls first) cut into batches.
 
@@ -92,12 +93,17 @@ def assign_batches(
     the leading key (bounds from approximate quantiles, so every range
     holds about ``1 / ranges`` of the documents), then offset by the sizes
     of the preceding ranges.  The result does not depend on partitioning.
+
+    ``sample`` may supply the leading key's values more cheaply than
+    ``docs`` (for example one column of the parent table); the bounds only
+    balance the ranges, so any sample gives the same batches.
     """
     keys = list(keys)
     lead = keys[0]
     probs = [i / ranges for i in range(1, ranges)]
     # At most ``ranges - 1`` boundary values come back to the driver.
-    row = docs.agg(F.percentile_approx(_q(lead), probs, 10_000).alias("b")).first()
+    source = sample if sample is not None else docs.select(lead)
+    row = source.agg(F.percentile_approx(F.col(source.columns[0]), probs, 10_000).alias("b")).first()
     bounds = sorted(set(row["b"] or [])) if row is not None else []
     lead_col = _q(lead)
     range_of = F.lit(0)

@@ -129,13 +129,22 @@ def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
         parent.select(F.lit("policy").alias("table_name"), "policy_no", "owning_location", F.col("copies").cast("bigint")))
 
 
+def _key_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The parent's leading key column: a cheap stand-in for the documents' key distribution."""
+    return read_table(spark, folder, "policy").select(SPEC.key[0].source)
+
+
+def _batched(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
+    return L.assign_batches(docs, SPEC.doc_keys, sample=_key_sample(spark, folder))
+
+
 def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Write-batch numbers of today's by-key documents in key order."""
-    return L.assign_batches(_incoming(spark, folder).select(*SPEC.doc_keys), SPEC.doc_keys)
+    return _batched(spark, folder, _incoming(spark, folder).select(*SPEC.doc_keys))
 
 
 def _merged(spark: SparkSession, folder: str) -> DataFrame:
-    incoming = L.assign_batches(_incoming(spark, folder), SPEC.doc_keys)
+    incoming = _batched(spark, folder, _incoming(spark, folder))
     return L.merge_with_outcome(_target(spark, folder), incoming, SPEC.doc_keys, carry=["batch"])
 
 
@@ -146,7 +155,7 @@ def upsert_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def partial_failure_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each incoming document labelled applied, rejected or not attempted."""
-    batched = L.assign_batches(_incoming(spark, folder).select(*SPEC.doc_keys), SPEC.doc_keys)
+    batched = _batched(spark, folder, _incoming(spark, folder).select(*SPEC.doc_keys))
     return L.split_failures(batched, M.valid_document(SPEC))
 
 

@@ -66,6 +66,9 @@ def guarded_load(
     record per batch is appended.
     """
     audit = audit or f"{folder}/audit"
+    # Materialise the documents once: every later step reads the snapshot.
+    write_stage(incoming, f"{folder}/incoming")
+    incoming = read_stage(spark, f"{folder}/incoming")
     if incoming.isEmpty():
         L.append_audit(L.single_audit_record(spark, run_id, ts, "INFO"), audit)
         return LoadResult(None, audit)
@@ -227,6 +230,8 @@ def load_with_failure(
     (labelled documents, load result).
     """
     L.check_unique_keys(target, keys)
+    write_stage(incoming, f"{folder}/incoming")
+    incoming = read_stage(spark, f"{folder}/incoming")
     labelled = L.split_failures(L.assign_batches(incoming, keys, batch_size), valid)
     write_stage(labelled, f"{folder}/labelled")
     labelled = read_stage(spark, f"{folder}/labelled")
