@@ -87,12 +87,12 @@ def _totals(empty_name: str) -> list[SparkColumn]:
 def load_runs(parsed: DataFrame, gap: str = RUN_GAP) -> DataFrame:
     """Group each file's lines into runs separated by gaps longer than ``gap``.
 
-    Uses a session window: a session grows while each line is within the
-    gap of the previous one (the gap is widened by one millisecond so a
-    gap of exactly ``gap`` stays inside the run, timestamps having
-    millisecond precision).
+    Uses a session window: sessions of lines closer than ``gap`` merge, and
+    sessions that merely touch merge too, so a new run starts only where
+    the gap is strictly longer than ``gap``.  The sessions are built per
+    file after one shuffle on the file name.
     """
-    session = F.session_window("ts", f"{gap} 1 millisecond")
+    session = F.session_window("ts", gap)
     return parsed.groupBy("log_file", session.alias("_run")).agg(
         F.min("ts").alias("run_start"),
         F.max("ts").alias("run_end"),

@@ -62,3 +62,10 @@ def assert_same_rows(df: DataFrame, folder: str, sql: str, ordered: bool = False
     assert not missing and not extra, (
         f"{len(got)} rows vs {len(expected)} expected; missing e.g. {list(missing)[:2]}; extra e.g. {list(extra)[:2]}"
     )
+
+
+def assert_same_multiset(a: DataFrame, b: DataFrame) -> None:
+    assert list(a.columns) == list(b.columns)
+    ra, rb = Counter(spark_rows(a)), Counter(spark_rows(b))
+    assert ra == rb, (f"{sum(ra.values())} vs {sum(rb.values())} rows; only left e.g. {list(ra - rb)[:2]}; "
+                      f"only right e.g. {list(rb - ra)[:2]}")
