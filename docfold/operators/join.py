@@ -34,7 +34,7 @@ MAX_SPLITS = 512
 
 
 def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float = HOT_MIN_SHARE) -> DataFrame:
-    """Keys holding at least ``min_share`` of ``df``'s rows, with their row counts.
+    """Keys holding at least ``min_share`` of ``df``'s rows, with ``rows`` and ``share``.
 
     Null key parts group together.  At most ``1 / min_share`` keys can
     qualify, which bounds the result.  Counting is a partial aggregate, so a
@@ -42,7 +42,13 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float = HOT_MIN_SH
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
     total = counts.agg(F.sum("rows")).scalar()
-    return counts.where(F.col("rows") >= total * F.lit(min_share))
+    return counts.where(F.col("rows") >= total * F.lit(min_share)).withColumn(
+        "share", (F.col("rows") / total).cast("double"))
+
+
+def split_count(rows, rows_per_split: int = ROWS_PER_SPLIT, max_splits: int = MAX_SPLITS):
+    """Salt buckets for a heavy key with ``rows`` right-side rows."""
+    return F.least(F.lit(max_splits), F.ceil(rows / F.lit(rows_per_split))).cast("int")
 
 
 def left_join_split_hot(
@@ -62,8 +68,7 @@ def left_join_split_hot(
     keys = list(keys)
     rcols = [c for c in right.columns if c not in keys]
     hot = heavy_keys(right.select(*keys), keys, min_share).select(
-        *keys,
-        F.least(F.lit(max_splits), F.ceil(F.col("rows") / F.lit(rows_per_split))).cast("int").alias("_splits"),
+        *keys, split_count(F.col("rows"), rows_per_split, max_splits).alias("_splits"),
     )
     hot = F.broadcast(hot)
     # Null keys never match, so tagging only looks at fully present keys.

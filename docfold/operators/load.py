@@ -28,8 +28,10 @@ from pyspark.sql.window import Window
 
 #: Documents per write batch.
 BATCH_SIZE = 10_000
-#: Key ranges used to number documents in parallel.
-BATCH_RANGES = 256
+#: Documents per key range numbered by one window task.
+ROWS_PER_RANGE = 2_000_000
+#: Bounds on the number of key ranges.
+MIN_RANGES, MAX_RANGES = 16, 65_536
 
 APPLIED, REJECTED, NOT_ATTEMPTED = "applied", "rejected", "not_attempted"
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
@@ -83,7 +85,7 @@ def assign_batches(
     docs: DataFrame,
     keys: Sequence[str],
     batch_size: int = BATCH_SIZE,
-    ranges: int = BATCH_RANGES,
+    ranges: int | None = None,
     sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``batch``: documents in key order (ascending, nulls first) cut into batches.
@@ -96,14 +98,18 @@ def assign_batches(
 
     ``sample`` may supply the leading key's values more cheaply than
     ``docs`` (for example one column of the parent table); the bounds only
-    balance the ranges, so any sample gives the same batches.
+    balance the ranges, so any sample gives the same batches.  Without
+    ``ranges``, there is one range per ``ROWS_PER_RANGE`` sampled values.
     """
     keys = list(keys)
     lead = keys[0]
+    source = sample if sample is not None else docs.select(lead)
+    if ranges is None:
+        n = source.count()
+        ranges = min(MAX_RANGES, max(MIN_RANGES, -(-n // ROWS_PER_RANGE)))
     probs = [i / ranges for i in range(1, ranges)]
     # At most ``ranges - 1`` boundary values come back to the driver.
-    source = sample if sample is not None else docs.select(lead)
-    row = source.agg(F.percentile_approx(F.col(source.columns[0]), probs, 10_000).alias("b")).first()
+    row = source.agg(F.percentile_approx(F.col(source.columns[0]), probs, max(10_000, 4 * ranges)).alias("b")).first()
     bounds = sorted(set(row["b"] or [])) if row is not None else []
     lead_col = _q(lead)
     range_of = F.lit(0)

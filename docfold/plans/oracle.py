@@ -378,6 +378,16 @@ SELECT p.*, t.key_tail FROM ({_GEN_POLICY}) p,
 """
 
 
+def _heavy(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, policy_no, owning_location, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM {table}) AS share,
+       CAST(least(512, ceil(count(*) / 50000)) AS INTEGER) AS splits
+FROM {table} GROUP BY ALL
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM {table}) AND policy_no IS NOT NULL AND owning_location IS NOT NULL
+"""
+
+
 #: Reference SQL by job name.
 ORACLE_SQL: dict[str, str] = {
     "left_join_five_tables": FLAT_FIVE_TABLES,
@@ -564,6 +574,7 @@ SELECT k.policyNo, k.owningLocation, CAST(v.value_documents AS BIGINT) AS value_
 FROM k JOIN v ON {_same_key('k', 'v')}
 WHERE v.value_documents <> 1 OR v.value_nominees <> k.key_nominees OR v.value_riders <> k.key_riders
 """,
+    "heavy_keys_all_tables": " UNION ALL ".join(_heavy(t) for t in _CHILDREN),
     "range_source": "SELECT range AS id FROM range((SELECT count(*) FROM policy))",
     "gen_policy": _GEN_POLICY,
     "gen_bank": f"""SELECT policy_no, owning_location, 'HDFC' AS bank_name, 'AC' || CAST(policy_no AS VARCHAR)
