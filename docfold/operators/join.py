@@ -5,17 +5,18 @@ composite key.  A parent with n rows in one child and r in another yields
 n x r rows, so one heavy key (a group scheme with a tenth of all riders)
 would put a large share of the output into a single join task.
 
-:func:`left_join_split_hot` handles a heavy right side exactly: keys
-holding at least ``min_share`` of the right table's rows (a set of at most
-``1 / min_share`` keys, so broadcasting it has a proven bound) are split
-into salt buckets.  Right rows of a heavy key go to one bucket by a hash of
-their values; the matching left rows are replicated into every bucket.
-The join then runs on (key, bucket), spreading the heavy key over many
-tasks.  A heavy key always has right rows, so the null-padded rows that
-the empty buckets produce are spurious and are dropped, which keeps the
-result exactly equal to the plain left join.  A heavy *left* side is left
-to adaptive execution, which splits skewed partitions of the streamed side
-of a left outer join.
+Heavy keys are the keys holding at least ``min_share`` of a child table's
+rows: at most ``1 / min_share`` keys per table, so broadcasting the set
+has a proven bound.  :func:`left_join_chain` sends all other keys through
+a plain chain of left joins, partitioned once by the key, and only the
+heavy keys' rows through :func:`left_join_split_hot`.  There, right rows
+of a heavy key go to one of several salt buckets by a hash of their values
+and the matching left rows are replicated into every bucket, so the key is
+spread over many tasks.  A heavy key always has right rows, so the
+null-padded rows that empty buckets produce are spurious and are dropped,
+which keeps the result exactly equal to the plain left join.  A heavy
+*left* side in the plain chain is left to adaptive execution, which splits
+skewed partitions of the streamed side of a left outer join.
 """
 
 from __future__ import annotations
@@ -51,27 +52,44 @@ def split_count(rows, rows_per_split: int = ROWS_PER_SPLIT, max_splits: int = MA
     return F.least(F.lit(max_splits), F.ceil(rows / F.lit(rows_per_split))).cast("int")
 
 
-def left_join_split_hot(
-    left: DataFrame,
+def hot_splits(
     right: DataFrame,
     keys: Sequence[str],
     *,
     min_share: float = HOT_MIN_SHARE,
     rows_per_split: int = ROWS_PER_SPLIT,
     max_splits: int = MAX_SPLITS,
+) -> DataFrame:
+    """Heavy keys of ``right`` with their ``_splits``.
+
+    Only rows with a fully present key can match, so the share is taken
+    over those rows.
+    """
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(f"`{k}`").isNotNull()
+    hot = heavy_keys(right.where(present).select(*keys), keys, min_share)
+    return hot.select(*keys, split_count(F.col("rows"), rows_per_split, max_splits).alias("_splits"))
+
+
+def left_join_split_hot(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    *,
+    hot: DataFrame | None = None,
+    **tuning,
 ) -> DataFrame:
     """``left LEFT JOIN right USING (keys)``, with heavy right keys split over tasks.
 
-    Keys compare by equality, so a null key part matches nothing.  The
-    output has the left columns followed by the right's non-key columns.
+    ``hot`` lists the keys to split with their ``_splits`` (default:
+    :func:`hot_splits` of ``right``).  Keys compare by equality, so a null
+    key part matches nothing.  The output has the left columns followed by
+    the right's non-key columns.
     """
     keys = list(keys)
     rcols = [c for c in right.columns if c not in keys]
-    hot = heavy_keys(right.select(*keys), keys, min_share).select(
-        *keys, split_count(F.col("rows"), rows_per_split, max_splits).alias("_splits"),
-    )
-    hot = F.broadcast(hot)
-    # Null keys never match, so tagging only looks at fully present keys.
+    hot = F.broadcast(hot if hot is not None else hot_splits(right, keys, **tuning))
     tagged_left = left.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1))
     )
@@ -87,11 +105,42 @@ def left_join_split_hot(
         .drop("_splits")
     )
     joined = tagged_left.join(tagged_right, [*keys, "_salt"], "left")
+    # A split key has right rows, so a null-padded row of an empty bucket is spurious.
     return joined.where(F.col("_splits").isNull() | F.col("_matched").isNotNull()).select(
         *[F.col(f"`{c}`") for c in left.columns], *[F.col(f"`{c}`") for c in rcols]
     )
 
 
+def left_join_chain(
+    parent: DataFrame,
+    children: Sequence[DataFrame],
+    keys: Sequence[str],
+    **tuning,
+) -> DataFrame:
+    """``parent`` left-joined to each child in turn on ``keys``, with heavy keys split.
+
+    Heavy keys are found once per child (a bounded set).  Rows of all other
+    keys go through a plain chain of left joins: every input is shuffled
+    once on the key and the joined rows stay partitioned by it, so no join
+    in the chain re-shuffles the growing left side.  Rows of heavy keys
+    take a separate chain of :func:`left_join_split_hot` joins, whose left
+    side is small enough to be broadcast at runtime.  The two parts are
+    unioned; together they equal the plain left joins.
+    """
+    keys = list(keys)
+    splits = [hot_splits(c, keys, **tuning) for c in children]
+    hot_keys = splits[0].select(*keys)
+    for s in splits[1:]:
+        hot_keys = hot_keys.unionByName(s.select(*keys))
+    hot_keys = F.broadcast(hot_keys.distinct())
+    cold = parent.join(hot_keys, keys, "left_anti")
+    hot = parent.join(hot_keys, keys, "left_semi")
+    for child, split in zip(children, splits):
+        cold = cold.join(child.join(hot_keys, keys, "left_anti"), keys, "left")
+        hot = left_join_split_hot(hot, child.join(hot_keys, keys, "left_semi"), keys, hot=split)
+    return cold.unionByName(hot)
+
+
 def key_counts(df: DataFrame, keys: Sequence[str], name: str = "rows") -> DataFrame:
     """Rows per fully present key (a null key part matches nothing in a join)."""
     present = df.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))

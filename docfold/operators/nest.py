@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from docfold.functions.ordering import first_per_leading_field
 from docfold.functions.types import normalize_types
-from docfold.operators.join import key_counts, left_join_split_hot, replicate_by_count
+from docfold.operators.join import key_counts, left_join_chain, replicate_by_count
 from docfold.spec import HOLDER_TABLE, Column, DocumentSpec, Embedded, Repeated
 
 
@@ -103,19 +103,18 @@ def flat_extract(
     ``max(1, matching rows)``; a null key part matches nothing; orphan
     children vanish.  With ``with_holder`` the holder table multiplies the
     rows by ``max(1, holders)`` without adding a column; it is reduced to
-    one count per key first.  Children join one by one with heavy right
-    keys split over tasks (:func:`left_join_split_hot`); the widest child
-    (riders in the policy collection) is joined last so that its fan-out
-    does not feed another shuffle.  ``skew`` passes tuning values on.
+    one count per key first.  Children join one by one
+    (:func:`~docfold.operators.join.left_join_chain`): the bulk of the keys
+    in one co-partitioned chain, heavy keys split over salt buckets; the
+    widest child (riders in the policy collection) is joined last so that
+    its fan-out feeds no further join.  ``skew`` passes tuning values on.
     """
     keys = spec.source_keys
     parent = tables[spec.parent].select(*[_q(c.source) for c in (*spec.key, *spec.header)])
     if with_holder:
         parent = replicate_by_count(parent, keys, key_counts(tables[HOLDER_TABLE], keys))
     order = [*(e.table for e in spec.embeds), *(a.table for a in spec.arrays)]
-    out = parent
-    for table in order:
-        out = left_join_split_hot(out, _child_flat(tables, spec, table), keys, **skew)
+    out = left_join_chain(parent, [_child_flat(tables, spec, t) for t in order], keys, **skew)
     head = {c.flat: c.source for c in (*spec.key, *spec.header)}
     return out.select(
         *[_q(head[c.flat]).alias(c.flat) if c.flat in head else _q(c.flat) for c in spec.flat_columns()]
