@@ -6,8 +6,8 @@ n x r rows, so one heavy key (a group scheme with a tenth of all riders)
 would put a large share of the output into a single join task.
 
 Heavy keys are the keys holding at least ``min_share`` of a child table's
-rows: at most ``1 / min_share`` keys per table, so broadcasting the set
-has a proven bound.  :func:`left_join_chain` sends all other keys through
+rows: at most ``1 / min_share`` keys per table, so collecting and
+broadcasting the set has a proven bound.  :func:`left_join_chain` sends all other keys through
 a plain chain of left joins, partitioned once by the key, and only the
 heavy keys' rows through :func:`left_join_split_hot`.  There, right rows
 of a heavy key go to one of several salt buckets by a hash of their values
@@ -25,6 +25,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Right-side keys holding at least this share of rows are split.
 HOT_MIN_SHARE = 0.001
@@ -111,6 +112,47 @@ def left_join_split_hot(
     )
 
 
+def heavy_keys_by_child(
+    children: Sequence[DataFrame],
+    keys: Sequence[str],
+    *,
+    min_share: float = HOT_MIN_SHARE,
+    rows_per_split: int = ROWS_PER_SPLIT,
+    max_splits: int = MAX_SPLITS,
+) -> list[list[tuple]]:
+    """For each child, its heavy keys as ``(key..., splits)`` tuples.
+
+    One aggregation counts rows per (child, key) over all children at once;
+    a key qualifies when it holds at least ``min_share`` of its child's rows
+    with a present key and more than ``rows_per_split`` rows (smaller keys
+    fit one task).  At most ``len(children) / min_share`` tuples come back
+    to the driver.
+    """
+    keys = list(keys)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(f"`{k}`").isNotNull()
+    tagged = None
+    for i, child in enumerate(children):
+        part = child.where(present).select(*keys, F.lit(i).alias("_child"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    totals = {r["_child"]: r["n"] for r in tagged.groupBy("_child").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not totals:
+        return [[] for _ in children]
+    floor = F.lit(None).cast("double")
+    for i, n in totals.items():
+        floor = F.when(F.col("_child") == i, F.lit(n * min_share)).otherwise(floor)
+    counts = tagged.groupBy("_child", *keys).agg(F.count(F.lit(1)).alias("rows"))
+    # A key is split only when it holds a share of its table and needs more than one bucket.
+    heavy = counts.where((F.col("rows") >= floor) & (F.col("rows") > rows_per_split)).select(
+        "_child", *keys, split_count(F.col("rows"), rows_per_split, max_splits).alias("_splits")
+    ).collect()
+    out: list[list[tuple]] = [[] for _ in children]
+    for r in heavy:
+        out[r["_child"]].append(tuple(r[k] for k in keys) + (r["_splits"],))
+    return out
+
+
 def left_join_chain(
     parent: DataFrame,
     children: Sequence[DataFrame],
@@ -119,24 +161,32 @@ def left_join_chain(
 ) -> DataFrame:
     """``parent`` left-joined to each child in turn on ``keys``, with heavy keys split.
 
-    Heavy keys are found once per child (a bounded set).  Rows of all other
-    keys go through a plain chain of left joins: every input is shuffled
-    once on the key and the joined rows stay partitioned by it, so no join
-    in the chain re-shuffles the growing left side.  Rows of heavy keys
-    take a separate chain of :func:`left_join_split_hot` joins, whose left
-    side is small enough to be broadcast at runtime.  The two parts are
-    unioned; together they equal the plain left joins.
+    Heavy keys are found once for all children (a bounded set, see
+    :func:`heavy_keys_by_child`).  Rows of all other keys go through a plain
+    chain of left joins: every input is shuffled once on the key and the
+    joined rows stay partitioned by it, so no join in the chain re-shuffles
+    the growing left side.  Rows of heavy keys take a separate chain of
+    :func:`left_join_split_hot` joins.  The two parts are unioned; together
+    they equal the plain left joins.  With no heavy key the plan is the
+    plain chain alone.
     """
     keys = list(keys)
-    splits = [hot_splits(c, keys, **tuning) for c in children]
-    hot_keys = splits[0].select(*keys)
-    for s in splits[1:]:
-        hot_keys = hot_keys.unionByName(s.select(*keys))
-    hot_keys = F.broadcast(hot_keys.distinct())
+    spark = parent.sparkSession
+    heavy = heavy_keys_by_child(children, keys, **tuning)
+    if not any(heavy):
+        out = parent
+        for child in children:
+            out = out.join(child, keys, "left")
+        return out
+    key_schema = parent.select(*keys).schema
+    split_schema = T.StructType([*key_schema.fields, T.StructField("_splits", T.IntegerType())])
+    all_hot = sorted({t[:-1] for rows in heavy for t in rows}, key=repr)
+    hot_keys = F.broadcast(spark.createDataFrame(all_hot, key_schema))
     cold = parent.join(hot_keys, keys, "left_anti")
     hot = parent.join(hot_keys, keys, "left_semi")
-    for child, split in zip(children, splits):
+    for child, rows in zip(children, heavy):
         cold = cold.join(child.join(hot_keys, keys, "left_anti"), keys, "left")
+        split = spark.createDataFrame(rows, split_schema)
         hot = left_join_split_hot(hot, child.join(hot_keys, keys, "left_semi"), keys, hot=split)
     return cold.unionByName(hot)
 
