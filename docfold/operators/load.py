@@ -180,6 +180,34 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     return merged.drop("outcome")
 
 
+def changed_fields(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per incoming field, the matched documents whose incoming value differs from the stored one.
+
+    Keys match with nulls equal; values compare with nulls equal and
+    arrays element by element.  One row per field, in incoming column
+    order, zero counts included.
+    """
+    keys = list(keys)
+    fields = [c for c in incoming.columns if c not in keys and c in target.columns]
+    joined = target.alias("t").join(incoming.alias("i"), _null_safe_on("t", "i", keys), "inner")
+    counts = joined.agg(*[
+        F.count_if(~F.col(f"i.`{c}`").eqNullSafe(F.col(f"t.`{c}`"))).cast("bigint").alias(f"c{n}")
+        for n, c in enumerate(fields)
+    ])
+    pairs = ", ".join(f"'{c}', c{n}" for n, c in enumerate(fields))
+    return counts.select(F.expr(f"stack({len(fields)}, {pairs}) AS (field, changed)"))
+
+
+def missing_from_source(target: DataFrame, source_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored documents whose key (nulls equal) no longer appears among ``source_keys``.
+
+    A keyed load never deletes, so such documents stay in the target until
+    someone removes them.
+    """
+    keys = list(keys)
+    return target.alias("t").join(source_keys.alias("s"), _null_safe_on("t", "s", keys), "left_anti")
+
+
 def upsert_metrics(merged: DataFrame) -> DataFrame:
     """Per batch, documents inserted as new keys and matched documents that changed.
 

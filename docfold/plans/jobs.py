@@ -177,6 +177,19 @@ def load_audit_table(spark: SparkSession, folder: str, run_id: str = "r1", ts: d
     return read_stage(spark, f"{run}/audit")
 
 
+def update_field_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document field, how many stored documents today's load would change in that field."""
+    return L.changed_fields(_target(spark, folder), _incoming(spark, folder), SPEC.doc_keys)
+
+
+def stale_target_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored documents whose policy key no longer has a policy row in the source."""
+    keys = read_table(spark, folder, "policy").select(
+        *[F.col(c.source).alias(c.flat) for c in SPEC.key]).distinct()
+    stale = L.missing_from_source(_target(spark, folder), keys, SPEC.doc_keys)
+    return stale.select("policyNo", "owningLocation", "policyType", "sumAssured", "remarks")
+
+
 def target_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Every key of the target before and after today's merge, with its outcome."""
     return _merged(spark, folder).select(*SPEC.doc_keys, "outcome")

@@ -26,6 +26,7 @@ from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docfold.functions.columns import drop_helper_columns
 from docfold.operators import load as L
 from docfold.operators import nest
 from docfold.sources.stage import read_stage, write_snapshot, write_stage
@@ -77,7 +78,7 @@ def guarded_load(
     merged = L.merge_with_outcome(target, batched, keys, carry=["batch"])
     write_stage(merged, f"{folder}/merge")
     result = read_stage(spark, f"{folder}/merge")
-    write_snapshot(result.drop("outcome", "batch"), f"{folder}/target")
+    write_snapshot(drop_helper_columns(result, ["outcome", "batch"]), f"{folder}/target")
     L.append_audit(L.batch_audit_records(L.upsert_metrics(result), run_id, ts), audit)
     return LoadResult(f"{folder}/target", audit, f"{folder}/merge")
 

@@ -573,6 +573,15 @@ SELECT k.policyNo, k.owningLocation, CAST(v.value_documents AS BIGINT) AS value_
        CAST(v.value_riders AS INTEGER) AS value_riders, CAST(k.key_riders AS INTEGER) AS key_riders
 FROM k JOIN v ON {_same_key('k', 'v')}
 WHERE v.value_documents <> 1 OR v.value_nominees <> k.key_nominees OR v.value_riders <> k.key_riders
+""",
+    "update_field_breakdown": " UNION ALL ".join(
+        f"""SELECT '{c}' AS field, CAST(count(*) FILTER (WHERE i.{c} IS DISTINCT FROM t.{c}) AS BIGINT) AS changed
+            FROM policy_master t JOIN ({BY_KEY_DOCUMENTS}) i ON {_same_key('i', 't')}"""
+        for c in _TARGET_COLUMNS[2:]),
+    "stale_target_documents": """
+SELECT policyNo, owningLocation, policyType, sumAssured, remarks FROM policy_master t
+WHERE NOT EXISTS (SELECT 1 FROM policy p WHERE p.policy_no IS NOT DISTINCT FROM t.policyNo
+                                        AND p.owning_location IS NOT DISTINCT FROM t.owningLocation)
 """,
     "heavy_keys_all_tables": " UNION ALL ".join(_heavy(t) for t in _CHILDREN),
     "range_source": "SELECT range AS id FROM range((SELECT count(*) FROM policy))",
