@@ -67,11 +67,17 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
+def first_duplicate_key(df: DataFrame, keys: Sequence[str]) -> dict | None:
+    """One repeated key of ``df`` (reading only the key columns), or None."""
+    dup = duplicate_keys(df.select(*keys), keys).limit(1).collect()
+    return dup[0].asDict() if dup else None
+
+
 def check_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
     """Raise :class:`DuplicateKeyError` if any key repeats; reads only the key columns."""
-    dup = duplicate_keys(df.select(*keys), keys).limit(1).collect()
+    dup = first_duplicate_key(df, keys)
     if dup:
-        raise DuplicateKeyError(f"target repeats key {dup[0].asDict()}")
+        raise DuplicateKeyError(f"target repeats key {dup}")
 
 
 def least_document_per_key(docs: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -61,19 +61,23 @@ def guarded_load(
 ) -> LoadResult:
     """Load ``incoming`` (one document per key) into ``target`` with the loader's guards.
 
-    An empty input returns before anything else and records one INFO
-    record.  Otherwise the target's keys must be unique; the documents are
-    batched in key order, merged, written as a new snapshot, and one audit
-    record per batch is appended.
+    An empty input returns without touching the target and records one
+    INFO record, even when the target repeats a key.  Otherwise a repeated
+    target key fails the load before anything is written; the documents are
+    then written once, batched in key order, merged, written as a new
+    snapshot, and one audit record per batch is appended.
     """
     audit = audit or f"{folder}/audit"
-    # Materialise the documents once: every later step reads the snapshot.
-    write_stage(incoming, f"{folder}/incoming")
-    incoming = read_stage(spark, f"{folder}/incoming")
+    dup = L.first_duplicate_key(target, keys)
+    if dup is not None and not incoming.isEmpty():
+        raise L.DuplicateKeyError(f"target repeats key {dup}")
+    if dup is None:
+        # Materialise the documents once: every later step reads the snapshot.
+        write_stage(incoming, f"{folder}/incoming")
+        incoming = read_stage(spark, f"{folder}/incoming")
     if incoming.isEmpty():
         L.append_audit(L.single_audit_record(spark, run_id, ts, "INFO"), audit)
         return LoadResult(None, audit)
-    L.check_unique_keys(target, keys)
     batched = L.assign_batches(incoming, keys, batch_size)
     merged = L.merge_with_outcome(target, batched, keys, carry=["batch"])
     write_stage(merged, f"{folder}/merge")

@@ -142,3 +142,13 @@ def test_least_by_value_document_wins(spark):
     assert incoming.count() == 9
     assert dict(incoming.dtypes)["issueDate"] == "timestamp_ntz"
     assert "age" in incoming.schema["nomineeDetails"].dataType.elementType.names
+
+
+def test_repeated_target_key_fails_before_input_is_staged(spark):
+    docs = _docs(spark)
+    target = _target_from(docs)
+    target = target.unionByName(target.where(F.col("policyNo") == 2))
+    folder = _folder()
+    with pytest.raises(L.DuplicateKeyError):
+        M.guarded_load(spark, target, docs, folder, keys=KEYS, run_id="x", ts=TS)
+    assert os.listdir(folder) == []
