@@ -166,7 +166,7 @@ def empty_load_noop(spark: SparkSession, folder: str) -> DataFrame:
     tables["policy"] = tables["policy"].where(F.col("policy_no") < 0)
     target = _target(spark, folder)
     res = M.guarded_load(spark, target, nest.fold_tables_by_key(tables, SPEC), run, keys=SPEC.doc_keys,
-                         run_id="empty_load_noop", ts=AUDIT_TS)
+                         run_id="empty_load_noop", ts=AUDIT_TS, empty_probe=tables["policy"])
     return res.read_target(spark, target)
 
 
@@ -478,9 +478,9 @@ def document_size_profile(spark: SparkSession, folder: str) -> DataFrame:
 def parquet_stage_write(spark: SparkSession, folder: str) -> DataFrame:
     """The landed extract written over an older snapshot and read back."""
     run = new_run_folder(spark, "parquet_stage_write")
-    extract = _extract(spark, folder)
-    write_stage(extract.limit(0), f"{run}/stage")
-    write_stage(extract, f"{run}/stage")
+    # The older snapshot: an extract of today's tables, replaced by the landed one.
+    write_stage(nest.flat_extract(_tables(spark, folder), SPEC), f"{run}/stage")
+    write_stage(_extract(spark, folder), f"{run}/stage")
     return read_stage(spark, f"{run}/stage")
 
 

@@ -58,26 +58,27 @@ def guarded_load(
     ts: dt.datetime = DEFAULT_TS,
     batch_size: int = L.BATCH_SIZE,
     audit: str | None = None,
+    empty_probe: DataFrame | None = None,
 ) -> LoadResult:
     """Load ``incoming`` (one document per key) into ``target`` with the loader's guards.
 
-    An empty input returns without touching the target and records one
-    INFO record, even when the target repeats a key.  Otherwise a repeated
-    target key fails the load before anything is written; the documents are
-    then written once, batched in key order, merged, written as a new
-    snapshot, and one audit record per batch is appended.
+    An empty input returns first: no uniqueness check, no snapshot, one
+    INFO audit record.  ``empty_probe`` may be a cheaper DataFrame that is
+    empty exactly when ``incoming`` is (for documents folded from tables,
+    the parent rows), so the test does not compute the documents.
+    Otherwise a repeated target key fails the load before anything is
+    written; the documents are then written once, batched in key order,
+    merged, written as a new snapshot, and one audit record per batch is
+    appended.
     """
     audit = audit or f"{folder}/audit"
-    dup = L.first_duplicate_key(target, keys)
-    if dup is not None and not incoming.isEmpty():
-        raise L.DuplicateKeyError(f"target repeats key {dup}")
-    if dup is None:
-        # Materialise the documents once: every later step reads the snapshot.
-        write_stage(incoming, f"{folder}/incoming")
-        incoming = read_stage(spark, f"{folder}/incoming")
-    if incoming.isEmpty():
+    if (empty_probe if empty_probe is not None else incoming).isEmpty():
         L.append_audit(L.single_audit_record(spark, run_id, ts, "INFO"), audit)
         return LoadResult(None, audit)
+    L.check_unique_keys(target, keys)
+    # Materialise the documents once: every later step reads the snapshot.
+    write_stage(incoming, f"{folder}/incoming")
+    incoming = read_stage(spark, f"{folder}/incoming")
     batched = L.assign_batches(incoming, keys, batch_size)
     merged = L.merge_with_outcome(target, batched, keys, carry=["batch"])
     write_stage(merged, f"{folder}/merge")
@@ -106,7 +107,7 @@ def migrate_by_key(
     """
     incoming = nest.fold_tables_by_key(tables, spec)
     return guarded_load(spark, target, incoming, folder, keys=spec.doc_keys, run_id=run_id, ts=ts,
-                        batch_size=batch_size, audit=audit)
+                        batch_size=batch_size, audit=audit, empty_probe=tables[spec.parent])
 
 
 def by_value_incoming(docs: DataFrame, spec: DocumentSpec = POLICY_SPEC) -> DataFrame:
