@@ -48,3 +48,29 @@ def test_typed_json(spark):
     assert doc == {"k": 1, "s": "Ünïcode ", "m": {"$numberDecimal": "1.50"},
                    "t": {"$date": "2024-02-29T00:00:00.000Z"}, "n": None,
                    "a": [{"x": {"$numberDecimal": "2.00"}, "y": None}]}
+
+
+def test_export_of_stored_documents(spark, sf0001):
+    from docfold.plans import jobs
+
+    out = jobs.export_documents_json(spark, sf0001)
+    stored = {(r.policyNo, r.owningLocation): r for r in spark.read.parquet(f"{sf0001}/policy_master.parquet").collect()}
+    rows = out.collect()
+    assert len(rows) == len(stored)
+    for r in rows:
+        doc = json.loads(r.doc)
+        src = stored[(r.policyNo, r.owningLocation)]
+        assert list(doc) == list(src.asDict())
+        assert doc["policyNo"] == src.policyNo and doc["owningLocation"] == src.owningLocation
+        if src.sumAssured is None:
+            assert doc["sumAssured"] is None
+        else:
+            assert doc["sumAssured"] == {"$numberDecimal": f"{src.sumAssured:.2f}"}
+        if src.issueDate is not None:
+            assert doc["issueDate"] == {"$date": src.issueDate.strftime("%Y-%m-%dT%H:%M:%S.") +
+                                        f"{src.issueDate.microsecond // 1000:03d}Z"}
+        assert len(doc["riderDetails"]) == len(src.riderDetails)
+        for e, s in zip(doc["riderDetails"], src.riderDetails):
+            assert e["riderKeyTail"] == s.riderKeyTail
+            assert e["riderPremium"] == (None if s.riderPremium is None else {"$numberDecimal": f"{s.riderPremium:.2f}"})
+        assert set(doc["neftDetails"]) == {"bankName", "accountNumber", "ifscCode", "accountHolderName"}
