@@ -279,3 +279,32 @@ def reconcile(source: DataFrame, target: DataFrame, keys: Sequence[str], group:
         F.sum("_s_amount").cast("decimal(25,2)").alias("source_sum_assured"),
         F.sum("_t_amount").cast("decimal(25,2)").alias("target_sum_assured"),
     )
+
+
+#: Format of a bank branch code: four letters, a zero, six letters or digits.
+IFSC_PATTERN = r"^[A-Z]{4}0[A-Z0-9]{6}$"
+#: Format of an account number: nine to eighteen digits, leading zeros kept.
+ACCOUNT_PATTERN = r"^[0-9]{9,18}$"
+
+
+def invalid_accounts(bank: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bank rows whose account number or branch code breaks its format, with the first failing rule.
+
+    Missing values are reported as missing; values are checked exactly as
+    stored (a leading space or a dash makes an account number invalid).
+    """
+    reason = (
+        F.when(F.col("account_number").isNull(), F.lit("missing_account_number"))
+        .when(~F.col("account_number").rlike(ACCOUNT_PATTERN), F.lit("bad_account_number"))
+        .when(F.col("ifsc_code").isNull(), F.lit("missing_ifsc_code"))
+        .when(~F.col("ifsc_code").rlike(IFSC_PATTERN), F.lit("bad_ifsc_code"))
+    )
+    return bank.select(*keys, "bank_name", "account_number", "ifsc_code", reason.alias("reason")).where(
+        F.col("reason").isNotNull())
+
+
+def label_variants(df: DataFrame, column: str) -> DataFrame:
+    """Raw spellings of a label grouped by its normal form (trimmed, lower case), with row counts."""
+    normal = F.lower(F.trim(F.col(column)))
+    return df.where(F.col(column).isNotNull()).groupBy(normal.alias("normalized"), F.col(column).alias("variant")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"))

@@ -466,6 +466,16 @@ def heavy_keys_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def invalid_bank_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bank rows whose account number or branch code would be rejected at payout."""
+    return quality.invalid_accounts(read_table(spark, folder, "bank"), SPEC.source_keys)
+
+
+def relationship_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of each nominee relationship, to agree on one form before documents are compared."""
+    return quality.label_variants(read_table(spark, folder, "nominee"), "relationship")
+
+
 def document_size_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Stored documents per pair of nominee and rider array lengths."""
     return quality.document_size_profile(_target(spark, folder), ["nomineeDetails", "riderDetails"],

@@ -582,6 +582,19 @@ WHERE v.value_documents <> 1 OR v.value_nominees <> k.key_nominees OR v.value_ri
 SELECT policyNo, owningLocation, policyType, sumAssured, remarks FROM policy_master t
 WHERE NOT EXISTS (SELECT 1 FROM policy p WHERE p.policy_no IS NOT DISTINCT FROM t.policyNo
                                         AND p.owning_location IS NOT DISTINCT FROM t.owningLocation)
+""",
+    "invalid_bank_accounts": r"""
+SELECT * FROM (
+  SELECT policy_no, owning_location, bank_name, account_number, ifsc_code,
+         CASE WHEN account_number IS NULL THEN 'missing_account_number'
+              WHEN NOT regexp_full_match(account_number, '[0-9]{9,18}') THEN 'bad_account_number'
+              WHEN ifsc_code IS NULL THEN 'missing_ifsc_code'
+              WHEN NOT regexp_full_match(ifsc_code, '[A-Z]{4}0[A-Z0-9]{6}') THEN 'bad_ifsc_code' END AS reason
+  FROM bank) WHERE reason IS NOT NULL
+""",
+    "relationship_variants": """
+SELECT lower(trim(relationship)) AS normalized, relationship AS variant, CAST(count(*) AS BIGINT) AS rows
+FROM nominee WHERE relationship IS NOT NULL GROUP BY ALL
 """,
     "heavy_keys_all_tables": " UNION ALL ".join(_heavy(t) for t in _CHILDREN),
     "range_source": "SELECT range AS id FROM range((SELECT count(*) FROM policy))",
