@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from docfold.functions.ordering import least_row_per_key
+
 #: Documents per write batch.
 BATCH_SIZE = 10_000
 #: Documents per key range numbered by one window task.
@@ -81,10 +83,8 @@ def check_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
 
 
 def least_document_per_key(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of documents sharing a key (nulls equal), the least by all columns in order."""
-    keys = list(keys)
-    picked = docs.groupBy(*keys).agg(F.min(F.struct(*[_q(c) for c in docs.columns])).alias("_doc"))
-    return picked.select(*[F.col(f"_doc.`{c}`").alias(c) for c in docs.columns])
+    """Of documents sharing a key (nulls equal), the least by its other columns in order."""
+    return least_row_per_key(docs, keys)
 
 
 def assign_batches(

@@ -23,9 +23,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from docfold.functions.ordering import first_per_leading_field
+from docfold.functions.ordering import first_per_leading_field, least_row_per_key
 from docfold.functions.types import normalize_types
 from docfold.operators.join import key_counts, left_join_chain, replicate_by_count
 from docfold.spec import HOLDER_TABLE, Column, DocumentSpec, Embedded, Repeated
@@ -200,10 +199,7 @@ def first_row_per_key(flat: DataFrame, spec: DocumentSpec) -> DataFrame:
     """
     keys = spec.doc_keys
     order = [c.flat for c in spec.first_row_order() if c.flat not in keys]
-    picked = flat.groupBy(*keys).agg(F.min(F.struct(*[_q(c) for c in order])).alias("_row"))
-    return picked.select(*[_q(k) for k in keys], *[F.col(f"_row.`{c}`").alias(c) for c in order]).select(
-        *[_q(c.flat) for c in spec.flat_columns()]
-    )
+    return least_row_per_key(flat.select(*[_q(c.flat) for c in spec.flat_columns()]), keys, order)
 
 
 def _present_element(arr: Repeated) -> SparkColumn:
@@ -370,8 +366,3 @@ def by_value_to_target(docs: DataFrame, spec: DocumentSpec) -> DataFrame:
         **{e.name: rename_embed(e) for e in spec.embeds},
     }))
     return normalize_types(shaped)
-
-
-def document_types(spec: DocumentSpec, tables: Mapping[str, DataFrame]) -> T.StructType:
-    """The by-key document schema for the given source tables (for empty inputs)."""
-    return fold_tables_by_key(tables, spec).schema

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.functions import types as conv
+from docfold.functions.ordering import ordered_columns
 from docfold.operators import approx, logs, nest, quality
 from docfold.operators import load as L
 from docfold.plans import migrate as M
@@ -517,7 +518,7 @@ def export_documents_json(spark: SparkSession, folder: str) -> DataFrame:
 def preview_limit(spark: SparkSession, folder: str) -> DataFrame:
     """The first five policy rows in key order."""
     policy = read_table(spark, folder, "policy")
-    return policy.orderBy(*[F.col(c).asc_nulls_first() for c in policy.columns]).limit(5)
+    return policy.orderBy(*ordered_columns(policy.columns)).limit(5)
 
 
 # ---------------------------------------------------------------- streaming
