@@ -49,6 +49,11 @@ def decimal_text(col: Column | str) -> Column:
     return c.cast("string")
 
 
+def naive_timestamp(value) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal for a naive ``datetime``, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
+
+
 def normalize_types(df: DataFrame) -> DataFrame:
     """Apply the date and decimal conversions to every top-level column by type.
 

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from docfold.functions.ordering import least_row_per_key
+from docfold.functions.types import naive_timestamp
 
 #: Documents per write batch.
 BATCH_SIZE = 10_000
@@ -254,7 +255,7 @@ def batch_audit_records(metrics: DataFrame, run_id: str, ts) -> DataFrame:
     """One INFO audit record per batch with its counts."""
     return metrics.select(
         F.lit(run_id).alias("run_id"),
-        F.lit(ts).cast(T.TimestampNTZType()).alias("ts"),
+        naive_timestamp(ts).alias("ts"),
         F.lit("INFO").alias("level"),
         F.col("batch").cast("bigint").alias("batch"),
         F.col("inserted").cast("bigint").alias("inserted"),

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.functions.columns import drop_helper_columns
+from docfold.functions.types import naive_timestamp
 from docfold.operators import load as L
 from docfold.operators import nest
 from docfold.sources.stage import read_stage, write_snapshot, write_stage
@@ -261,7 +262,7 @@ def touched_keys(tables: Mapping[str, DataFrame], since: dt.datetime, spec: Docu
     names = [spec.parent, *spec.child_tables]
     out = None
     for n in names:
-        part = tables[n].where(F.col(column) > F.lit(since).cast("timestamp_ntz")).select(*keys)
+        part = tables[n].where(F.col(column) > naive_timestamp(since)).select(*keys)
         out = part if out is None else out.unionByName(part)
     return out.distinct()
 

@@ -74,3 +74,17 @@ def test_export_of_stored_documents(spark, sf0001):
             assert e["riderKeyTail"] == s.riderKeyTail
             assert e["riderPremium"] == (None if s.riderPremium is None else {"$numberDecimal": f"{s.riderPremium:.2f}"})
         assert set(doc["neftDetails"]) == {"bankName", "accountNumber", "ifscCode", "accountHolderName"}
+
+
+def test_literals_keep_wall_clock_in_any_zone(spark, sf0001):
+    from docfold.plans import jobs
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = jobs.load_audit_table(spark, sf0001).collect()
+        assert {r.ts for r in rows} == {dt.datetime(2026, 12, 31)}
+        docs = jobs.nest_tables_by_key(spark, sf0001).where("issueDate IS NOT NULL").limit(5).collect()
+        assert all(r.issueDate.hour == 0 and r.issueDate.minute == 0 for r in docs)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
