@@ -22,7 +22,7 @@ from docfold.operators import load as L
 from docfold.plans import migrate as M
 from docfold.session import new_run_folder
 from docfold.sources.documents import export_json_lines, write_documents_to_snapshot
-from docfold.sources.stage import read_stage, write_stage
+from docfold.sources.stage import read_snapshot, read_stage, write_snapshot, write_stage
 from docfold.sources.tables import EXTRACT_TABLE, LOG_TABLE, SOURCE_TABLES, TARGET_TABLE, read_table, read_tables
 from docfold.spec import POLICY_SPEC as SPEC
 
@@ -175,7 +175,7 @@ def load_audit_table(spark: SparkSession, folder: str, run_id: str = "r1", ts: d
     """Audit records of today's load, appended to an audit table and read back."""
     run = new_run_folder(spark, "load_audit_table")
     L.append_audit(L.batch_audit_records(upsert_metrics(spark, folder), run_id, ts), f"{run}/audit")
-    return read_stage(spark, f"{run}/audit")
+    return read_snapshot(spark, f"{run}/audit")
 
 
 def update_field_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,9 +207,9 @@ def parse_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """Typed records of every log line; unparsed lines also go to a quarantine folder."""
     parsed = logs.parse_lines(_log(spark, folder))
     run = new_run_folder(spark, "parse_load_log")
-    write_stage(parsed, f"{run}/parsed")
-    out = read_stage(spark, f"{run}/parsed")
-    write_stage(out.where(F.col("kind").isNull()).select("log_file", "line"), f"{run}/quarantine")
+    write_snapshot(parsed, f"{run}/parsed")
+    out = read_snapshot(spark, f"{run}/parsed")
+    write_snapshot(out.where(F.col("kind").isNull()).select("log_file", "line"), f"{run}/quarantine")
     return out
 
 
@@ -418,8 +418,8 @@ def quarantine_invalid_children(spark: SparkSession, folder: str) -> DataFrame:
     classified = {}
     for arr in SPEC.arrays:
         rows = quality.classify_children(policy, read_table(spark, folder, arr.table), SPEC.source_keys, arr.tail.source)
-        rows.write.mode("overwrite").partitionBy("status").parquet(f"{run}/{arr.table}")
-        classified[arr.table] = read_stage(spark, f"{run}/{arr.table}")
+        rows.write.mode("errorifexists").partitionBy("status").parquet(f"{run}/{arr.table}")
+        classified[arr.table] = read_snapshot(spark, f"{run}/{arr.table}")
     return quality.quarantine(classified, SPEC.source_keys, "key_tail")
 
 

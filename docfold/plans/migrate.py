@@ -30,7 +30,7 @@ from docfold.functions.columns import drop_helper_columns
 from docfold.functions.types import naive_timestamp
 from docfold.operators import load as L
 from docfold.operators import nest
-from docfold.sources.stage import read_stage, write_snapshot, write_stage
+from docfold.sources.stage import read_snapshot, read_stage, write_snapshot, write_stage
 from docfold.spec import POLICY_SPEC, DocumentSpec
 
 DEFAULT_TS = dt.datetime(2026, 12, 31)
@@ -45,7 +45,7 @@ class LoadResult:
     merge: str | None = None
 
     def read_target(self, spark: SparkSession, fallback: DataFrame | None = None) -> DataFrame:
-        return read_stage(spark, self.target) if self.target else fallback
+        return read_snapshot(spark, self.target) if self.target else fallback
 
 
 def guarded_load(
@@ -78,12 +78,12 @@ def guarded_load(
         return LoadResult(None, audit)
     L.check_unique_keys(target, keys)
     # Materialise the documents once: every later step reads the snapshot.
-    write_stage(incoming, f"{folder}/incoming")
-    incoming = read_stage(spark, f"{folder}/incoming")
+    write_snapshot(incoming, f"{folder}/incoming")
+    incoming = read_snapshot(spark, f"{folder}/incoming")
     batched = L.assign_batches(incoming, keys, batch_size)
     merged = L.merge_with_outcome(target, batched, keys, carry=["batch"])
-    write_stage(merged, f"{folder}/merge")
-    result = read_stage(spark, f"{folder}/merge")
+    write_snapshot(merged, f"{folder}/merge")
+    result = read_snapshot(spark, f"{folder}/merge")
     write_snapshot(drop_helper_columns(result, ["outcome", "batch"]), f"{folder}/target")
     L.append_audit(L.batch_audit_records(L.upsert_metrics(result), run_id, ts), audit)
     return LoadResult(f"{folder}/target", audit, f"{folder}/merge")
@@ -129,22 +129,22 @@ def migrate_by_value(
     Returns (documents written, new target).  Documents are written once
     as a snapshot, so the upsert and the caller read the same rows.
     """
-    write_stage(nest.fold_tables_by_value(tables, spec), f"{folder}/documents")
-    docs = read_stage(spark, f"{folder}/documents")
+    write_snapshot(nest.fold_tables_by_value(tables, spec), f"{folder}/documents")
+    docs = read_snapshot(spark, f"{folder}/documents")
     write_snapshot(L.upsert(target, by_value_incoming(docs, spec), spec.doc_keys), f"{folder}/target")
-    return docs, read_stage(spark, f"{folder}/target")
+    return docs, read_snapshot(spark, f"{folder}/target")
 
 
 def extract_stage(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str,
                   spec: DocumentSpec = POLICY_SPEC) -> DataFrame:
-    """Stage 1: the five-table flat extract, replacing ``folder/extract``."""
+    """Stage 1: the five-table flat extract, as the newest version of ``folder/extract``."""
     write_stage(nest.flat_extract(tables, spec), f"{folder}/extract")
     return read_stage(spark, f"{folder}/extract")
 
 
 def transform_stage(spark: SparkSession, folder: str, spec: DocumentSpec = POLICY_SPEC,
                     extract: DataFrame | None = None) -> DataFrame:
-    """Stage 2: by-value documents from the extract snapshot, replacing ``folder/transform``."""
+    """Stage 2: by-value documents from the extract snapshot, as the newest version of ``folder/transform``."""
     flat = extract if extract is not None else read_stage(spark, f"{folder}/extract")
     write_stage(nest.nest_by_value(flat, spec), f"{folder}/transform")
     return read_stage(spark, f"{folder}/transform")
@@ -152,10 +152,10 @@ def transform_stage(spark: SparkSession, folder: str, spec: DocumentSpec = POLIC
 
 def load_stage(spark: SparkSession, folder: str, target: DataFrame, spec: DocumentSpec = POLICY_SPEC,
                documents: DataFrame | None = None) -> DataFrame:
-    """Stage 3: upsert the transform snapshot into the target, replacing ``folder/target``.
+    """Stage 3: upsert the transform snapshot into the target, as a new version of ``folder/target``.
 
-    The target read here must not live in ``folder/target``; a rerun
-    recomputes the same snapshot from the same inputs.
+    A rerun adds the same snapshot again from the same inputs; readers of
+    the stage see the newest.
     """
     docs = documents if documents is not None else read_stage(spark, f"{folder}/transform")
     write_stage(L.upsert(target, by_value_incoming(docs, spec), spec.doc_keys), f"{folder}/target")
@@ -195,7 +195,7 @@ def full_refresh(
                              spec=spec, audit=audit)
         current = res.read_target(spark, current)
         rows.append((r, current))
-    log = read_stage(spark, audit)
+    log = read_snapshot(spark, audit)
     out = None
     for r, snap in rows:
         one = log.where(F.col("run_id") == f"run{r}").agg(
@@ -237,16 +237,16 @@ def load_with_failure(
     (labelled documents, load result).
     """
     L.check_unique_keys(target, keys)
-    write_stage(incoming, f"{folder}/incoming")
-    incoming = read_stage(spark, f"{folder}/incoming")
+    write_snapshot(incoming, f"{folder}/incoming")
+    incoming = read_snapshot(spark, f"{folder}/incoming")
     labelled = L.split_failures(L.assign_batches(incoming, keys, batch_size), valid)
-    write_stage(labelled, f"{folder}/labelled")
-    labelled = read_stage(spark, f"{folder}/labelled")
-    write_stage(labelled.where(~valid), f"{folder}/quarantine")
+    write_snapshot(labelled, f"{folder}/labelled")
+    labelled = read_snapshot(spark, f"{folder}/labelled")
+    write_snapshot(labelled.where(~valid), f"{folder}/quarantine")
     applied = labelled.where(F.col("status") == L.APPLIED).drop("status")
     merged = L.merge_with_outcome(target, applied, keys, carry=["batch"])
-    write_stage(merged, f"{folder}/merge")
-    result = read_stage(spark, f"{folder}/merge")
+    write_snapshot(merged, f"{folder}/merge")
+    result = read_snapshot(spark, f"{folder}/merge")
     write_snapshot(result.drop("outcome", "batch"), f"{folder}/target")
     audit = f"{folder}/audit"
     L.append_audit(L.batch_audit_records(L.upsert_metrics(result), run_id, ts), audit)

@@ -1,29 +1,55 @@
 """Parquet stage snapshots.
 
 A staged job links its steps through Parquet folders, so each step can be
-rerun alone from the previous step's output.  A stage folder is replaced
-whole on every write.  A keyed target is never overwritten in place:
-every load writes a new snapshot folder and returns its path, because
-overwriting a folder that the same job reads from would delete its input.
+rerun alone from the previous step's output.  A stage folder keeps every
+snapshot written to it as ``<folder>/version=<n>``, ``n`` growing with
+time; reading a stage returns only the newest version, so writing a stage
+replaces what readers see without deleting anything.
+
+Outputs that are written once (a load's merged target, intermediate
+results inside a run folder) are plain snapshots: written to a folder that
+must not exist yet and read back as they are.  A keyed target is never
+overwritten in place; every load writes a new snapshot folder.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSION = "version"
 
 
 def write_stage(df: DataFrame, folder: str) -> str:
-    """Replace the snapshot in ``folder`` with ``df``; returns the folder."""
-    df.write.mode("overwrite").parquet(folder)
-    return folder
+    """Add ``df`` as the newest snapshot of the stage ``folder``; returns the version's folder."""
+    version = time.time_ns() // 1000
+    path = f"{folder.rstrip('/')}/{VERSION}={version}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def latest_stage_path(spark: SparkSession, folder: str) -> str:
+    """The folder of the newest snapshot in a stage folder."""
+    versions = spark.read.parquet(folder).select(VERSION)
+    newest = versions.agg(F.max(VERSION)).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"no snapshot in stage {folder}")
+    return f"{folder.rstrip('/')}/{VERSION}={newest}"
 
 
 def read_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """A stage snapshot with its stored (possibly nested) schema."""
-    return spark.read.parquet(folder)
+    """The newest snapshot of a stage, with its stored (possibly nested) schema."""
+    return spark.read.parquet(latest_stage_path(spark, folder))
 
 
 def write_snapshot(df: DataFrame, folder: str) -> str:
-    """Write a new snapshot to a folder that must not exist yet; returns the folder."""
+    """Write a snapshot to a folder that must not exist yet; returns the folder."""
     df.write.mode("errorifexists").parquet(folder)
     return folder
+
+
+def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """A snapshot written by :func:`write_snapshot`."""
+    return spark.read.parquet(folder)
