@@ -7,16 +7,18 @@ would put a large share of the output into a single join task.
 
 Heavy keys are the keys holding at least ``min_share`` of a child table's
 rows: at most ``1 / min_share`` keys per table, so collecting and
-broadcasting the set has a proven bound.  :func:`left_join_chain` sends all other keys through
-a plain chain of left joins, partitioned once by the key, and only the
-heavy keys' rows through :func:`left_join_split_hot`.  There, right rows
+broadcasting the set has a proven bound.  :func:`left_join_chain` sends
+all other keys through a plain chain of left joins, partitioned once by
+the key, and only the heavy keys' rows through
+:func:`left_join_split_hot`.  There, right rows
 of a heavy key go to one of several salt buckets by a hash of their values
 and the matching left rows are replicated into every bucket, so the key is
-spread over many tasks.  A heavy key always has right rows, so the
-null-padded rows that empty buckets produce are spurious and are dropped,
-which keeps the result exactly equal to the plain left join.  A heavy
-*left* side in the plain chain is left to adaptive execution, which splits
-skewed partitions of the streamed side of a left outer join.
+spread over many tasks.  A heavy key always has right rows, so an inner
+join on (key, bucket) gives exactly its left-join rows, and the planner
+may broadcast the small replicated side instead of shuffling the heavy
+rows at all.  A heavy *left* side in the plain chain is left to adaptive
+execution, which splits skewed partitions of the streamed side of a left
+outer join.
 """
 
 from __future__ import annotations
@@ -84,32 +86,31 @@ def left_join_split_hot(
     """``left LEFT JOIN right USING (keys)``, with heavy right keys split over tasks.
 
     ``hot`` lists the keys to split with their ``_splits`` (default:
-    :func:`hot_splits` of ``right``).  Keys compare by equality, so a null
-    key part matches nothing.  The output has the left columns followed by
-    the right's non-key columns.
+    :func:`hot_splits` of ``right``).  A split key always has right rows,
+    so its rows need only an inner join: its left rows are replicated into
+    every salt bucket, its right rows go to one bucket by a hash of their
+    values, and the join runs on (key, bucket).  Being an inner join, the
+    planner may instead broadcast the (usually small) replicated left side
+    and stream the heavy right rows without any shuffle.  All other keys
+    take a plain left join.  Keys compare by equality, so a null key part
+    matches nothing.  The output has the left columns followed by the
+    right's non-key columns.
     """
     keys = list(keys)
     rcols = [c for c in right.columns if c not in keys]
+    out_cols = [*left.columns, *rcols]
     hot = F.broadcast(hot if hot is not None else hot_splits(right, keys, **tuning))
-    tagged_left = left.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1))
-    )
-    tagged_right = (
-        right.join(hot, keys, "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rcols]), F.col("_splits")).cast("int")
-            ),
-        )
-        .withColumn("_matched", F.lit(True))
-        .drop("_splits")
-    )
-    joined = tagged_left.join(tagged_right, [*keys, "_salt"], "left")
-    # A split key has right rows, so a null-padded row of an empty bucket is spurious.
-    return joined.where(F.col("_splits").isNull() | F.col("_matched").isNotNull()).select(
-        *[F.col(f"`{c}`") for c in left.columns], *[F.col(f"`{c}`") for c in rcols]
-    )
+    split_keys = hot.select(*keys)
+    left_split = left.join(hot, keys, "inner").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1))
+    ).drop("_splits")
+    right_split = right.join(hot, keys, "inner").withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rcols]), F.col("_splits")).cast("int")
+    ).drop("_splits")
+    split = left_split.join(right_split, [*keys, "_salt"], "inner")
+    rest = left.join(split_keys, keys, "left_anti").join(right.join(split_keys, keys, "left_anti"), keys, "left")
+    return rest.select(*[F.col(f"`{c}`") for c in out_cols]).unionByName(
+        split.select(*[F.col(f"`{c}`") for c in out_cols]))
 
 
 def heavy_keys_by_child(
