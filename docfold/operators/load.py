@@ -4,9 +4,11 @@ A load merges incoming documents into the target by key: new keys are
 inserted, a matched document has every incoming field replaced whole
 (nulls and arrays included, never merged), target-only fields such as
 ``remarks`` are kept, and target documents absent from the input stay.
-Nothing is deleted.  The merge is one full outer join on null-safe key
-equality, which also classifies every key (inserted, updated, unchanged,
-kept) for the per-batch counts.
+Nothing is deleted.  Keys compare null-safe.  Untouched target documents
+pass through an anti join with the incoming keys (broadcast when the
+input is small, so a large target is not shuffled); touched ones are
+joined with the incoming documents, which also classifies every key
+(inserted, updated, unchanged, kept) for the per-batch counts.
 
 Documents are cut into write batches of a fixed size in key order.  The
 0-based position needs a global order, which a plain ``row_number`` would
@@ -144,7 +146,7 @@ def merge_with_outcome(
     keys: Sequence[str],
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Full outer merge of incoming documents into the target, with each key's outcome.
+    """Merge incoming documents into the target, with each key's outcome.
 
     Returns the target's columns (plus incoming-only columns), the merged
     values, an ``outcome`` column and the ``carry`` columns of the incoming
@@ -152,33 +154,42 @@ def merge_with_outcome(
     ``outcome`` is ``inserted`` (incoming only), ``kept`` (target only),
     ``updated`` (both, some incoming field differs, nulls equal, arrays in
     order) or ``unchanged``.
+
+    Target documents whose key is not incoming pass through an anti join
+    with the incoming keys; when the input is small the keys are broadcast
+    and the target is streamed without a shuffle.  Only the touched target
+    documents are joined with the incoming ones.
     """
     keys = list(keys)
     carry = list(carry)
     fields = [c for c in incoming.columns if c not in carry]
-    t = target.withColumn("_in_target", F.lit(True)).alias("t")
-    i = incoming.withColumn("_in_incoming", F.lit(True)).alias("i")
-    joined = t.join(i, _null_safe_on("t", "i", keys), "full_outer")
-    has_i = F.col("i._in_incoming").isNotNull()
+    extra = [c for c in fields if c not in target.columns]
+    incoming_keys = incoming.select(*keys).alias("k")
+    untouched = target.alias("t").join(incoming_keys, _null_safe_on("t", "k", keys), "left_anti")
+    touched = target.alias("t").join(incoming_keys, _null_safe_on("t", "k", keys), "left_semi")
+    t = touched.withColumn("_in_target", F.lit(True)).alias("t")
+    i = incoming.alias("i")
+    joined = i.join(t, _null_safe_on("i", "t", keys), "left")
     has_t = F.col("t._in_target").isNotNull()
-    value_fields = [c for c in fields if c not in keys]
+    value_fields = [c for c in fields if c not in keys and c in target.columns]
     same = F.struct(*[F.col(f"i.`{c}`") for c in value_fields]).eqNullSafe(
         F.struct(*[F.col(f"t.`{c}`").alias(c) for c in value_fields])
     ) if value_fields else F.lit(True)
-    outcome = (
-        F.when(~has_t, F.lit(INSERTED))
-        .when(~has_i, F.lit(KEPT))
-        .when(same, F.lit(UNCHANGED))
-        .otherwise(F.lit(UPDATED))
+    outcome = F.when(~has_t, F.lit(INSERTED)).when(same, F.lit(UNCHANGED)).otherwise(F.lit(UPDATED))
+    merged = joined.select(
+        *[(F.col(f"i.`{c}`") if c in fields else F.col(f"t.`{c}`")).alias(c) for c in target.columns],
+        *[F.col(f"i.`{c}`").alias(c) for c in extra],
+        outcome.alias("outcome"),
+        *[F.col(f"i.`{c}`").alias(c) for c in carry],
+    )
+    carry_types = {f.name: f.dataType for f in incoming.schema.fields}
+    kept = untouched.select(
+        *[F.col(f"`{c}`") for c in target.columns],
+        *[F.lit(None).cast(carry_types[c]).alias(c) for c in extra],
+        F.lit(KEPT).alias("outcome"),
+        *[F.lit(None).cast(carry_types[c]).alias(c) for c in carry],
     )
-    out = []
-    for c in target.columns:
-        if c in fields:
-            out.append(F.when(has_i, F.col(f"i.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c))
-        else:
-            out.append(F.col(f"t.`{c}`").alias(c))
-    out.extend(F.col(f"i.`{c}`").alias(c) for c in fields if c not in target.columns)
-    return joined.select(*out, outcome.alias("outcome"), *[F.col(f"i.`{c}`").alias(c) for c in carry])
+    return merged.unionByName(kept)
 
 
 def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
