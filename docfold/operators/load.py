@@ -36,7 +36,9 @@ BATCH_SIZE = 10_000
 #: Documents per key range numbered by one window task.
 ROWS_PER_RANGE = 2_000_000
 #: Bounds on the number of key ranges.
-MIN_RANGES, MAX_RANGES = 16, 65_536
+MIN_RANGES = 16
+#: Quantiles computed to place range bounds (and the most ranges used).
+MAX_QUANTILES = 4_096
 
 APPLIED, REJECTED, NOT_ATTEMPTED = "applied", "rejected", "not_attempted"
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
@@ -108,23 +110,14 @@ def assign_batches(
     ``sample`` may supply the leading key's values more cheaply than
     ``docs`` (for example one column of the parent table); the bounds only
     balance the ranges, so any sample gives the same batches.  Without
-    ``ranges``, there is one range per ``ROWS_PER_RANGE`` sampled values.
+    ``ranges``, there is one range per ``ROWS_PER_RANGE`` sampled values
+    (at most ``MAX_QUANTILES``).
     """
     keys = list(keys)
     lead = keys[0]
     source = sample if sample is not None else docs.select(lead)
-    if ranges is None:
-        n = source.count()
-        ranges = min(MAX_RANGES, max(MIN_RANGES, -(-n // ROWS_PER_RANGE)))
-    probs = [i / ranges for i in range(1, ranges)]
-    # At most ``ranges - 1`` boundary values come back to the driver.
-    row = source.agg(F.percentile_approx(F.col(source.columns[0]), probs, max(10_000, 4 * ranges)).alias("b")).first()
-    bounds = sorted(set(row["b"] or [])) if row is not None else []
-    lead_col = _q(lead)
-    range_of = F.lit(0)
-    if bounds:
-        range_of = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < lead_col))
-    ranged = docs.withColumn("_range", F.when(lead_col.isNull(), F.lit(-1)).otherwise(range_of))
+    bounds = _range_bounds(source, ranges)
+    ranged = _with_range(docs, lead, bounds)
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: a bounded table, numbered in one small window.
     offsets = sizes.select(
@@ -140,6 +133,58 @@ def assign_batches(
     )
 
 
+def _range_bounds(source: DataFrame, ranges: int | None) -> list:
+    """Sorted boundary values splitting the one-column ``source`` into about equal ranges.
+
+    Without ``ranges`` there is one range per ``ROWS_PER_RANGE`` values (at
+    least ``MIN_RANGES``, at most ``MAX_QUANTILES``).  Numeric values use
+    approximate quantiles in one pass; other types take every k-th value
+    of a bounded random sample (about 20 values per range), sorted by
+    Spark.  At most ``MAX_QUANTILES - 1`` values come back to the driver.
+    """
+    value = F.col(f"`{source.columns[0]}`")
+    fine = ranges or MAX_QUANTILES
+    if isinstance(source.schema[0].dataType, T.NumericType):
+        probs = [i / fine for i in range(1, fine)]
+        row = source.agg(F.count(value).alias("n"), F.percentile_approx(value, probs, 4 * fine).alias("b")).first()
+        n, candidates = row["n"], list(row["b"] or [])
+    else:
+        n = source.where(value.isNotNull()).count()
+        fraction = min(1.0, 20.0 * fine / max(n, 1))
+        picked = [r[0] for r in source.where(value.isNotNull()).sample(False, fraction, seed=17)
+                  .orderBy(value).collect()]
+        candidates = [picked[len(picked) * i // fine] for i in range(1, fine)] if picked else []
+    if ranges is None and candidates:
+        wanted = min(fine, max(MIN_RANGES, -(-n // ROWS_PER_RANGE)))
+        step = max(1, len(candidates) // wanted)
+        candidates = candidates[step - 1::step]
+    return sorted(set(candidates))
+
+
+def _with_range(docs: DataFrame, lead: str, bounds: list) -> DataFrame:
+    """Add ``_range``: the index of the key range holding each row (-1 for a null key).
+
+    Numeric keys use a binary search over the bounds (``Bucketizer``);
+    other key types compare against every bound, which suits the few
+    ranges such keys get.
+    """
+    lead_col = _q(lead)
+    numeric = isinstance(docs.schema[lead].dataType, T.NumericType)
+    if not bounds:
+        return docs.withColumn("_range", F.when(lead_col.isNull(), F.lit(-1)).otherwise(F.lit(0)))
+    if numeric:
+        from pyspark.ml.feature import Bucketizer
+
+        splits = [float("-inf"), *sorted({float(b) for b in bounds}), float("inf")]
+        bucketizer = Bucketizer(splits=splits, inputCol="_lead_value", outputCol="_bucket")
+        valued = docs.withColumn("_lead_value", F.coalesce(lead_col.cast("double"), F.lit(0.0)))
+        return bucketizer.transform(valued).withColumn(
+            "_range", F.when(lead_col.isNull(), F.lit(-1)).otherwise(F.col("_bucket").cast("int"))
+        ).drop("_lead_value", "_bucket")
+    below = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < lead_col))
+    return docs.withColumn("_range", F.when(lead_col.isNull(), F.lit(-1)).otherwise(below))
+
+
 def merge_with_outcome(
     target: DataFrame,
     incoming: DataFrame,

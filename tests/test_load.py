@@ -152,3 +152,19 @@ def test_repeated_target_key_fails_before_input_is_staged(spark):
     with pytest.raises(L.DuplicateKeyError):
         M.guarded_load(spark, target, docs, folder, keys=KEYS, run_id="x", ts=TS)
     assert os.listdir(folder) == []
+
+
+@pytest.mark.parametrize("lead_type", ["bigint", "string"])
+def test_batches_equal_a_global_numbering(spark, lead_type):
+    docs = spark.range(1000).select(
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise((F.col("id") * 7919) % 1009).cast(lead_type).alias("policyNo"),
+        F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise(F.concat(F.lit("L"), (F.col("id") % 3).cast("string")))
+        .alias("owningLocation"),
+    ).dropDuplicates(["policyNo", "owningLocation"])
+    got = {(r.policyNo, r.owningLocation): r.batch for r in L.assign_batches(docs, KEYS, batch_size=7, ranges=50).collect()}
+
+    def order(k):
+        return tuple((v is not None, v) for v in k)
+
+    expected = {k: i // 7 + 1 for i, k in enumerate(sorted(got, key=order))}
+    assert got == expected
