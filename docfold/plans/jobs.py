@@ -448,17 +448,18 @@ def child_fanout_top_policies(spark: SparkSession, folder: str) -> DataFrame:
 def heavy_keys_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Keys holding at least 0.1% of a child table's rows, with the salt buckets the flat join uses.
 
-    This is the skew the flat extract splits: each listed key's rows are
-    spread over ``splits`` join tasks.  Only fully present keys can match a
-    policy, so keys with a null part are left out.
+    This is the skew the flat extract watches: shares are taken over rows
+    with a fully present key (only those can match a policy), and a key
+    with ``splits`` above 1 is spread over that many join tasks.
     """
     from docfold.operators.join import HOT_MIN_SHARE, heavy_keys, split_count
 
     keys = SPEC.source_keys
     parts = []
     for name in CHILDREN:
-        hot = heavy_keys(read_table(spark, folder, name).select(*keys), keys, HOT_MIN_SHARE)
-        parts.append(hot.where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull()).select(
+        rows = read_table(spark, folder, name).where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
+        hot = heavy_keys(rows.select(*keys), keys, HOT_MIN_SHARE)
+        parts.append(hot.select(
             F.lit(name).alias("table_name"), *keys, F.col("rows").cast("bigint").alias("rows"), "share",
             split_count(F.col("rows")).alias("splits")))
     out = parts[0]

@@ -379,12 +379,13 @@ SELECT p.*, t.key_tail FROM ({_GEN_POLICY}) p,
 
 
 def _heavy(table: str) -> str:
+    present = f"(SELECT count(*) FROM {table} WHERE policy_no IS NOT NULL AND owning_location IS NOT NULL)"
     return f"""
 SELECT '{table}' AS table_name, policy_no, owning_location, CAST(count(*) AS BIGINT) AS rows,
-       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM {table}) AS share,
+       CAST(count(*) AS DOUBLE) / {present} AS share,
        CAST(least(512, ceil(count(*) / 50000)) AS INTEGER) AS splits
-FROM {table} GROUP BY ALL
-HAVING count(*) >= 0.001 * (SELECT count(*) FROM {table}) AND policy_no IS NOT NULL AND owning_location IS NOT NULL
+FROM {table} WHERE policy_no IS NOT NULL AND owning_location IS NOT NULL GROUP BY ALL
+HAVING count(*) >= 0.001 * {present}
 """
 
 
