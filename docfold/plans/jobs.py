@@ -97,9 +97,11 @@ def resume_after_failed_load(spark: SparkSession, folder: str) -> DataFrame:
     keys = SPEC.doc_keys
     incoming = nest.fold_tables_by_key(_tables(spark, folder), SPEC)
     valid = M.valid_document(SPEC)
-    _, first = M.load_with_failure(spark, _target(spark, folder), incoming, f"{run}/attempt1",
-                                   valid=valid, keys=keys, ts=AUDIT_TS)
-    second = M.guarded_load(spark, first.read_target(spark), incoming.where(valid), f"{run}/attempt2",
+    labelled, first = M.load_with_failure(spark, _target(spark, folder), incoming, f"{run}/attempt1",
+                                          valid=valid, keys=keys, ts=AUDIT_TS)
+    # The rerun loads the valid documents attempt 1 already wrote, without folding the tables again.
+    valid_docs = labelled.where(valid).drop("batch", "status")
+    second = M.guarded_load(spark, first.read_target(spark), valid_docs, f"{run}/attempt2",
                             keys=keys, run_id="attempt2", ts=AUDIT_TS, audit=first.audit)
     return second.read_target(spark, first.read_target(spark))
 
