@@ -138,26 +138,24 @@ def _range_bounds(source: DataFrame, ranges: int | None) -> list:
 
     Without ``ranges`` there is one range per ``ROWS_PER_RANGE`` values (at
     least ``MIN_RANGES``, at most ``MAX_QUANTILES``).  Numeric values use
-    approximate quantiles in one pass; other types take every k-th value
-    of a bounded random sample (about 20 values per range), sorted by
-    Spark.  At most ``MAX_QUANTILES - 1`` values come back to the driver.
+    approximate quantiles; other types take every k-th value of a bounded
+    random sample (about 20 values per range), sorted by Spark.  At most
+    ``MAX_QUANTILES - 1`` bounds come back to the driver.
     """
     value = F.col(f"`{source.columns[0]}`")
-    fine = ranges or MAX_QUANTILES
+    present = source.where(value.isNotNull())
+    if ranges is None:
+        n = present.count()
+        ranges = min(MAX_QUANTILES, max(MIN_RANGES, -(-n // ROWS_PER_RANGE)))
     if isinstance(source.schema[0].dataType, T.NumericType):
-        probs = [i / fine for i in range(1, fine)]
-        row = source.agg(F.count(value).alias("n"), F.percentile_approx(value, probs, 4 * fine).alias("b")).first()
-        n, candidates = row["n"], list(row["b"] or [])
+        probs = [i / ranges for i in range(1, ranges)]
+        row = present.agg(F.percentile_approx(value, probs, max(10_000, 4 * ranges)).alias("b")).first()
+        candidates = list(row["b"] or [])
     else:
-        n = source.where(value.isNotNull()).count()
-        fraction = min(1.0, 20.0 * fine / max(n, 1))
-        picked = [r[0] for r in source.where(value.isNotNull()).sample(False, fraction, seed=17)
-                  .orderBy(value).collect()]
-        candidates = [picked[len(picked) * i // fine] for i in range(1, fine)] if picked else []
-    if ranges is None and candidates:
-        wanted = min(fine, max(MIN_RANGES, -(-n // ROWS_PER_RANGE)))
-        step = max(1, len(candidates) // wanted)
-        candidates = candidates[step - 1::step]
+        n = present.count()
+        fraction = min(1.0, 20.0 * ranges / max(n, 1))
+        picked = [r[0] for r in present.sample(False, fraction, seed=17).orderBy(value).collect()]
+        candidates = [picked[len(picked) * i // ranges] for i in range(1, ranges)] if picked else []
     return sorted(set(candidates))
 
 
