@@ -188,6 +188,7 @@ def merge_with_outcome(
     incoming: DataFrame,
     keys: Sequence[str],
     carry: Sequence[str] = (),
+    incoming_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Merge incoming documents into the target, with each key's outcome.
 
@@ -201,13 +202,15 @@ def merge_with_outcome(
     Target documents whose key is not incoming pass through an anti join
     with the incoming keys; when the input is small the keys are broadcast
     and the target is streamed without a shuffle.  Only the touched target
-    documents are joined with the incoming ones.
+    documents are joined with the incoming ones.  ``incoming_keys`` may
+    give the incoming keys more cheaply than projecting ``incoming`` (for
+    documents folded from tables, the parent's distinct keys).
     """
     keys = list(keys)
     carry = list(carry)
     fields = [c for c in incoming.columns if c not in carry]
     extra = [c for c in fields if c not in target.columns]
-    incoming_keys = incoming.select(*keys).alias("k")
+    incoming_keys = (incoming_keys if incoming_keys is not None else incoming).select(*keys).alias("k")
     untouched = target.alias("t").join(incoming_keys, _null_safe_on("t", "k", keys), "left_anti")
     touched = target.alias("t").join(incoming_keys, _null_safe_on("t", "k", keys), "left_semi")
     t = touched.withColumn("_in_target", F.lit(True)).alias("t")
@@ -235,9 +238,10 @@ def merge_with_outcome(
     return merged.unionByName(kept)
 
 
-def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
+           incoming_keys: DataFrame | None = None) -> DataFrame:
     """The target after merging ``incoming`` (one document per key) into it."""
-    merged = merge_with_outcome(target, incoming, keys)
+    merged = merge_with_outcome(target, incoming, keys, incoming_keys=incoming_keys)
     return merged.drop("outcome")
 
 

@@ -118,9 +118,16 @@ def _incoming(spark: SparkSession, folder: str) -> DataFrame:
     return nest.fold_tables_by_key(_tables(spark, folder), SPEC)
 
 
+def _incoming_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys of today's by-key documents: the parent's distinct keys, without folding."""
+    return read_table(spark, folder, "policy").select(
+        *[F.col(c.source).alias(c.flat) for c in SPEC.key]).distinct()
+
+
 def upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Today's by-key documents merged into the stored target."""
-    return L.upsert(_target(spark, folder), _incoming(spark, folder), SPEC.doc_keys)
+    return L.upsert(_target(spark, folder), _incoming(spark, folder), SPEC.doc_keys,
+                    incoming_keys=_incoming_keys(spark, folder))
 
 
 def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +155,8 @@ def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def _merged(spark: SparkSession, folder: str) -> DataFrame:
     incoming = _batched(spark, folder, _incoming(spark, folder))
-    return L.merge_with_outcome(_target(spark, folder), incoming, SPEC.doc_keys, carry=["batch"])
+    return L.merge_with_outcome(_target(spark, folder), incoming, SPEC.doc_keys, carry=["batch"],
+                                incoming_keys=_incoming_keys(spark, folder))
 
 
 def upsert_metrics(spark: SparkSession, folder: str) -> DataFrame:
