@@ -263,3 +263,10 @@ def near_duplicate_groups(docs: DataFrame, words: int, percent: int = 80) -> Dat
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"), "key_a", "key_b",
     )
+
+
+def without_near_duplicates(docs: DataFrame, words: int, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates: the one with the least doc_id."""
+    kept = near_duplicate_groups(docs, words, percent).filter("kept or doc_id is null").select("key_a", "key_b").distinct()
+    keys = {"key_a": F.xxhash64("doc_id", "text"), "key_b": F.xxhash64("text", F.lit(1), "doc_id")}
+    return docs.withColumns(keys).join(kept, ["key_a", "key_b"]).dropDuplicates(["key_a", "key_b"]).select(docs.columns)

@@ -60,14 +60,17 @@ def _powers_of(base: int, n: int) -> np.ndarray:
 class StretchHash:
     """A 64-bit hash of any stretch of ``data``, after one pass over it.
 
-    The pass adds up ``byte * base ** place``; a stretch's hash is the
+    The pass adds up ``value * base ** place``; a stretch's hash is the
     difference of two sums, shifted back to place 0 by the base's inverse.
     """
 
     def __init__(self, data: np.ndarray, base: int = 0x9E3779B97F4A7C15) -> None:
-        table = mixed(np.arange(77, 333, dtype=np.uint64) * np.uint64(base))
+        if data.dtype == np.uint8:
+            values = mixed(np.arange(77, 333, dtype=np.uint64) * np.uint64(base))[data]
+        else:
+            values = mixed((data.astype(np.uint64) + np.uint64(77)) * np.uint64(base))
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(table[data] * _powers_of(base, len(data)), out=self.sums[1:])
+        np.cumsum(values * _powers_of(base, len(data)), out=self.sums[1:])
         self.back = _powers_of(pow(base, -1, 1 << 64), len(data) + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -80,3 +83,20 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     return data, offsets[:-1] - offsets[0], offsets[1:] - offsets[0]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[np.ndarray]]:
+    """The columns of sorted number batches, cut so that rows with equal first ``keys`` columns stay together."""
+    held: list[np.ndarray] | None = None
+    for batch in batches:
+        own = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        held = own if held is None else [np.concatenate(x) for x in zip(held, own)]
+        if not len(held[0]):
+            continue
+        other = np.flatnonzero(np.logical_or.reduce([x != x[-1] for x in held[:keys]]))
+        if len(other):
+            cut = int(other[-1]) + 1
+            yield [x[:cut] for x in held]
+            held = [x[cut:] for x in held]
+    if held is not None and len(held[0]):
+        yield held
