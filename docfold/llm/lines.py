@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docfold.llm.components import least_members
+from docfold.llm.membership import bitmap_of, may_hold
 from docfold.llm.ragged import StretchHash, mixed, ranges, text_slices, texts, whole_groups
 from docfold.session import new_run_folder
 
@@ -210,6 +211,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
                 data, start, end, _, _ = cut_lines(part.column("text"))
                 line = StretchHash(data).of(start, end).view(np.int64)
                 _, one = np.unique(line, return_index=True)
+                one = one[may_hold(wanted.value, line[one])]
                 written = [data[a:b].tobytes().decode("utf-32-le") for a, b in zip(start[one], end[one])]
                 yield pa.RecordBatch.from_arrays([pa.array(line[one]), pa.array(written, pa.string())], ["line", "written"])
 
@@ -217,6 +219,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     met = texts_only.mapInArrow(meet, "key long, line long")
     met.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_meetings, "bucket long, line long").distinct().write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
+    wanted = spark.sparkContext.broadcast(bitmap_of(met, "line"))
     written = texts_only.mapInArrow(spell, "line long, written string")
     written = written.join(met.select("line").distinct(), "line", "left_semi").dropDuplicates(["line"])
     buckets = met.join(written, "line").select("bucket", "line", "written").repartition("bucket").sortWithinPartitions("bucket")

@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docfold.session import new_run_folder
+
 #: White space between words, and a word with the white space after it.
 GAP = r"[\x20\x09-\x0D]+"
 WORD_STARTS = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
@@ -111,6 +113,9 @@ def draw_blocks(sources: DataFrame, most_repeats: float, seed: int) -> DataFrame
     counted = per_shard.select("place", "blocks", "shard", (high - low).alias("n"))
     running = Window.partitionBy("place").orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = counted.withColumn("end", F.sum("n").over(running)).filter("n > 0")
+    # Few rows become many slots: deal them out first.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = numbered.repartition(tasks, "place", "shard")
     slots = numbered.select("place", "blocks", F.explode(F.sequence(F.col("end") - F.col("n"), F.col("end") - 1)).alias("k"))
     slots = slots.filter(F.col("k") < most_repeats * F.col("blocks"))
     # i -> (a * i + b) mod blocks is a permutation: a prime has no factor in common with a number it does not divide.
@@ -139,6 +144,9 @@ def mix_blocks(
     sized = docs.select("doc_id", "source", F.xxhash64("doc_id", "text", "source").alias("_key"), n_words(F.col("text")).alias("size"))
     same = Window.partitionBy("_key").orderBy("doc_id", "source")
     sized = sized.withColumn("_copy", F.row_number().over(same))
+    spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "mix")
+    sized.write.parquet(folder)  # texts are read once
+    sized = spark.read.parquet(folder)
     sources = source_targets(sized, weights, share, most_repeats)
     placed = layout(sized.join(sources, sized.source.eqNullSafe(sources.source)).drop("source"), KEYS)
     drawn = draw_blocks(sources, most_repeats, seed)
@@ -147,7 +155,7 @@ def mix_blocks(
     parts = placed.filter("size > 0").select(*KEYS, "place", "begin", "size", F.explode(F.sequence(first, last)).alias("block"))
     start = F.greatest(F.col("begin"), F.col("block") * BLOCK_WORDS)
     end = F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
-    taken = parts.join(drawn, ["place", "block"]).select(
+    taken = parts.join(drawn.hint("merge"), ["place", "block"]).select(
         *KEYS, "pass", (start - F.col("begin")).alias("from_word"), (end - start).alias("n")
     )
     return placed, taken

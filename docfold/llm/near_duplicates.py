@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docfold.llm.components import least_members
+from docfold.llm.membership import bitmap_of, may_hold
 from docfold.llm.ragged import StretchHash, flat_bytes, mixed, text_slices
 from docfold.session import new_run_folder
 
@@ -111,7 +112,7 @@ def _signed(column: pa.Array, words: int) -> dict[str, pa.Array]:
 
 
 def _regions(signatures: np.ndarray, lo: int, hi: int, depth: int) -> Iterator[tuple[int, int]]:
-    """Stretches of at most REGION neighbours with the longest common prefixes."""
+    """Stretches of at most REGION sorted neighbours with the longest common prefixes."""
     if hi - lo <= REGION:
         yield lo, hi
     elif depth == signatures.shape[1]:
@@ -167,11 +168,16 @@ def _proposal_rows(least: float):
         u.append(node[pairs[alike]])
         v.append(node[pairs[alike] + 1])
         for lo, hi in zip(starts[ends - starts > 2].tolist(), ends[ends - starts > 2].tolist()):
-            for a, b in _regions(signatures, lo, hi, 0):
+            own, names = signatures[lo:hi], node[lo:hi]
+            if hi - lo > REGION:
+                turned = np.roll(own, -DEPTH * (int(tree[lo]) + 1), axis=1)
+                order = np.lexsort(turned.T[::-1])
+                own, names, turned = own[order], names[order], turned[order]
+            for a, b in _regions(turned, 0, hi - lo, 0) if hi - lo > REGION else [(0, hi - lo)]:
                 if b - a > 1:
-                    x, y = _closest(signatures[a:b], least)
-                    u.append(node[a + x])
-                    v.append(node[a + y])
+                    x, y = _closest(own[a:b], least)
+                    u.append(names[a + x])
+                    v.append(names[a + y])
         u, v = np.concatenate(u), np.concatenate(v)
         found = np.unique(np.stack([np.minimum(u, v), np.maximum(u, v)]), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["u", "v"])
@@ -226,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame, words: int, percent: int = 80) -> Dat
     ordered = (
         nodes.select("node", "one.signature", F.posexplode("one.prefixes").alias("tree", "prefix"))
         # Each order starts at its own place of the signature.
-        .withColumn("order", F.expr(f"substring(signature, tree * {DEPTH} + {DEPTH} + 1)"))
+        .withColumn("order", F.expr(f"substring(signature, tree * {DEPTH} + {DEPTH} + 1, 8)"))
         .repartitionByRange("tree", "prefix", "order")
         .sortWithinPartitions("tree", "prefix", "order")
     )
@@ -234,19 +240,22 @@ def near_duplicate_groups(docs: DataFrame, words: int, percent: int = 80) -> Dat
     proposals.distinct().write.parquet(f"{folder}/proposed")
     proposed = spark.read.parquet(f"{folder}/proposed")
 
+    ends = proposed.select(F.col("u").alias("node")).union(proposed.select("v")).distinct()
+    wanted = nodes.join(ends, "node").select("node", "one.key_a", "one.key_b")
+    wanted.write.parquet(f"{folder}/wanted")
+    wanted = spark.read.parquet(f"{folder}/wanted")
+    bitmap = spark.sparkContext.broadcast(bitmap_of(wanted, "key_a"))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(bitmap.value, batch.column("key_a").to_numpy(zero_copy_only=False))))
             for part in text_slices(batch, "text"):
                 shingles, ends = shingle_sets(part.column("text"), words)
-                offsets = pa.array(np.append(0, ends).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("node"), pa.ListArray.from_arrays(offsets, pa.array(shingles.view(np.int64)))], ["node", "shingles"]
-                )
-
-    wanted = proposed.select(F.col("u").alias("node")).union(proposed.select("v")).distinct()
-    texts = nodes.join(wanted, "node").select("node", "one.key_a", "one.key_b")
-    texts = rows.join(texts, ["key_a", "key_b"]).dropDuplicates(["node"]).select("node", "text")
-    texts.mapInArrow(sets, "node long, shingles array<bigint>").write.parquet(f"{folder}/sets")
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(shingles.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column("key_a"), part.column("key_b"), lists], ["key_a", "key_b", "shingles"])
+
+    made = rows.select("key_a", "key_b", "text").mapInArrow(sets, "key_a long, key_b long, shingles array<bigint>")
+    made.join(wanted, ["key_a", "key_b"]).dropDuplicates(["node"]).select("node", "shingles").write.parquet(f"{folder}/sets")
     full = spark.read.parquet(f"{folder}/sets")
     one, two = (full.select(F.col("node").alias(k), F.col("shingles").alias(f"{k}_set")) for k in ("u", "v"))
     shared = F.size(F.array_intersect("u_set", "v_set"))

@@ -188,51 +188,69 @@ def repeated_strings(groups: np.ndarray, offsets: np.ndarray, content: list[byte
     return flags.T
 
 
-def _span_rows(length: int):
-    def spans_of(rows: list[tuple]) -> pa.RecordBatch:
-        """Spans of whole groups; rows are (grp, digest_a, digest_b, offset, content, places)."""
-        distinct: list[list] = []
-        for grp, one, two, offset, content, places in rows:
-            if distinct and distinct[-1][0] == (grp, one, two, offset):
-                distinct[-1][2].append(places)
-            else:
-                distinct.append([(grp, one, two, offset), content, [places]])
-        several = np.array([sum(len(p) for p in x[2]) > 1 for x in distinct])
-        keys = np.array([x[0] for x in distinct], dtype=np.int64)
-        alone = np.array([not x[1] for x in distinct])
-        sizes = np.array([0 if not x[1] else len(x[1]) - length for x in distinct])  # strings after the first
-        first = length - ANCHOR - keys[:, 3]
-        flags = np.zeros((len(distinct), length - ANCHOR + 1), dtype=bool)
-        group = np.cumsum(np.diff(keys[:, 0], prepend=keys[0, 0]) != 0)
-        many = (np.bincount(group) > 1)[group] & ~alone
-        if many.any():
-            at = np.flatnonzero(many)
-            flags[at] = repeated_strings(keys[at, 0], keys[at, 3], [distinct[i][1] for i in at], length)
-        column = np.arange(flags.shape[1])
-        inside = (column >= first[:, None]) & (column <= (first + sizes)[:, None])
-        flags = (flags | several[:, None]) & inside
-        edge = np.diff(np.pad(flags, ((0, 0), (1, 1))).astype(np.int8), axis=1)
-        (who, begin), (_, end) = np.nonzero(edge == 1), np.nonzero(edge == -1)
-        out: dict[str, list] = {"key_a": [], "key_b": [], "start": [], "end": []}
-        for k, a, b in zip(who.tolist(), (begin - first[who]).tolist(), (end - first[who]).tolist()):
-            for places in distinct[k][2]:
-                for place in places:
-                    out["key_a"].append(place["key_a"])
-                    out["key_b"].append(place["key_b"])
-                    out["start"].append(place["start"] + a)
-                    out["end"].append(place["start"] + b - 1 + length)
-        return pa.RecordBatch.from_pydict({k: pa.array(v, pa.int64()) for k, v in out.items()})
+def _merged(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Spans of each text with overlapping ones joined."""
+    if not len(text):
+        return text, start, end
+    order = np.lexsort((start, text))
+    text, start, end = text[order], start[order], end[order]
+    wide = int(end.max()) + 1
+    reach = np.maximum.accumulate(text * wide + end)  # texts are apart by more than any span's end
+    heads = np.flatnonzero(np.append(True, text[1:] * wide + start[1:] > reach[:-1]))
+    return text[heads], start[heads], reach[np.append(heads[1:], len(text)) - 1] - text[heads] * wide
+
+
+def _spans_of(rows: pa.Table, length: int) -> pa.RecordBatch:
+    """Repeated spans within whole groups of segments."""
+    keys = np.stack([rows[k].to_numpy().astype(np.int64) for k in ("grp", "digest_a", "digest_b", "offset")])
+    new = np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))
+    heads, segment = np.flatnonzero(new), np.cumsum(new) - 1
+    places = rows["places"].combine_chunks()
+    counts = np.diff(places.offsets.to_numpy())
+    several = np.bincount(segment, weights=counts) > 1
+    group, offset = keys[0, heads], keys[3, heads]
+    content = rows["content"].take(pa.array(heads)).to_pylist()
+    sizes = np.fromiter(map(len, content), np.int64, len(content))
+    alone, strings = sizes == 0, np.maximum(sizes - length, 0)  # strings after a segment's first
+    first = length - ANCHOR - offset
+    first[alone] = 0
+    flags = np.zeros((len(heads), length - ANCHOR + 1), dtype=bool)
+    number = np.cumsum(np.diff(group, prepend=group[:1]) != 0)
+    at = np.flatnonzero((np.bincount(number) > 1)[number] & ~alone)
+    if len(at):
+        flags[at] = repeated_strings(group[at], offset[at], [content[i] for i in at], length)
+    column = np.arange(flags.shape[1])
+    flags = (flags | several[:, None]) & (column >= first[:, None]) & (column <= (first + strings)[:, None])
+    edge = np.diff(np.pad(flags, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+    (who, begin), (_, end) = np.nonzero(edge == 1), np.nonzero(edge == -1)
+    # Every span of a segment holds at all of the segment's places.
+    of_place = np.repeat(segment, counts)
+    spans = np.bincount(who, minlength=len(heads))
+    index = ranges((np.cumsum(spans) - spans)[of_place], spans[of_place])
+    where = np.repeat(np.arange(len(of_place)), spans[of_place])
+    flat = places.flatten()
+    one, two, start = (flat.field(i).to_numpy(zero_copy_only=False)[where] for i in range(3))
+    shift = first[who[index]]
+    names, text = np.unique(np.stack([one, two]), axis=1, return_inverse=True)
+    text, low, high = _merged(text.ravel(), start + begin[index] - shift, start + end[index] - shift - 1 + length)
+    columns = [pa.array(x) for x in (names[0][text], names[1][text], low, high)]
+    return pa.RecordBatch.from_arrays(columns, [*_KEYS, "start", "end"])
+
 
+def _span_rows(length: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
+        held: pa.Table | None = None
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if len(held) >= TOGETHER and row[0] != held[-1][0]:
-                    yield spans_of(held)
-                    held = []
-                held.append(row)
-        if held:
-            yield spans_of(held)
+            own = pa.Table.from_batches([batch])
+            held = own if held is None else pa.concat_tables([held, own])
+            if held.num_rows >= TOGETHER:
+                group = held["grp"].to_numpy()
+                other = np.flatnonzero(group != group[-1])
+                if len(other):
+                    yield _spans_of(held.slice(0, other[-1] + 1), length)
+                    held = held.slice(other[-1] + 1)
+        if held is not None and held.num_rows:
+            yield _spans_of(held, length)
 
     return rows
 
@@ -254,7 +272,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     known = anchors.join(counts, "anchor").groupBy(*_KEYS).agg(
         F.collect_set(F.struct("anchor", "at", "first", "last", (F.col("count") > GROUP_LIMIT).alias("large"))).alias("anchors")
     )
-    segments = docs.join(known, _KEYS).select(*_KEYS, "text", "anchors").mapInArrow(_segment_rows(length), _SEGMENT_SQL)
+    # All of ``docs`` goes along, so that joining the spans to it can use the same shuffle again.
+    segments = docs.join(known, _KEYS).mapInArrow(_segment_rows(length), _SEGMENT_SQL)
     grouped = segments.repartition("grp").sortWithinPartitions("grp", "digest_a", "digest_b", "offset")
     spans = grouped.mapInArrow(_span_rows(length), "key_a long, key_b long, start long, end long")
     return spans.groupBy(*_KEYS).agg(F.collect_set(F.struct("start", "end")).alias("spans"))

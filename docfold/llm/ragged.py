@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text handled at once inside a task; larger Arrow batches are cut into slices.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -177,7 +177,7 @@ class Lattice:
 
 def uniform(seeds: np.ndarray, step: int) -> np.ndarray:
     """Numbers in [0, 1) that depend on nothing but the seeds and the step."""
-    x = seeds + _GOLDEN * np.uint64(step + 1)
+    x = seeds + np.uint64(int(_GOLDEN) * (step + 1) % (1 << 64))
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(12)).astype(np.float64) / (1 << 52)
