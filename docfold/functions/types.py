@@ -36,7 +36,8 @@ def decimal_to_decimal128(col: Column | str, dtype: T.DecimalType) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if dtype.precision <= DECIMAL128_DIGITS:
         return c
-    digits = F.length(F.regexp_replace(F.abs(c).cast("string"), r"[.]|^0+", ""))
+    unscaled = F.regexp_replace(F.abs(c).cast("string"), r"[.]", "")
+    digits = F.length(F.regexp_replace(unscaled, r"^0+", ""))
     return F.when(
         c.isNotNull() & (digits > DECIMAL128_DIGITS),
         F.raise_error(F.lit("decimal value exceeds 34 significant digits")),

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The line layout: a millisecond timestamp and three fields, ' | ' apart.
-_LINE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}),(\d{3}) \| (.*)$"
-_BATCH = r"^Batch (\d+): Inserted=(\d+), Updated=(\d+)$"
-_ERROR = r"^.+? error: (.+)$"
+_LINE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d),(\d{3}) \| (.*)\z"
+_BATCH = r"^Batch (\d+): Inserted=(\d+), Updated=(\d+)\z"
+_ERROR = r"^.+? error: (.+)\z"
 _EMPTY = "No data to load"
 
 #: A gap longer than this between consecutive lines of a file starts a new load run.

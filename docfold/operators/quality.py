@@ -282,9 +282,9 @@ def reconcile(source: DataFrame, target: DataFrame, keys: Sequence[str], group:
 
 
 #: Format of a bank branch code: four letters, a zero, six letters or digits.
-IFSC_PATTERN = r"^[A-Z]{4}0[A-Z0-9]{6}$"
+IFSC_PATTERN = r"^[A-Z]{4}0[A-Z0-9]{6}\z"
 #: Format of an account number: nine to eighteen digits, leading zeros kept.
-ACCOUNT_PATTERN = r"^[0-9]{9,18}$"
+ACCOUNT_PATTERN = r"^[0-9]{9,18}\z"
 
 
 def invalid_accounts(bank: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -429,7 +429,8 @@ def quarantine_invalid_children(spark: SparkSession, folder: str) -> DataFrame:
     for arr in SPEC.arrays:
         rows = quality.classify_children(policy, read_table(spark, folder, arr.table), SPEC.source_keys, arr.tail.source)
         rows.write.mode("errorifexists").partitionBy("status").parquet(f"{run}/{arr.table}")
-        classified[arr.table] = read_snapshot(spark, f"{run}/{arr.table}")
+        # An empty table writes no file to read a schema from.
+        classified[arr.table] = spark.read.schema(rows.schema).parquet(f"{run}/{arr.table}")
     return quality.quarantine(classified, SPEC.source_keys, "key_tail")
 
 

@@ -46,12 +46,15 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for snapshots and checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  If
-    neither is set, a private temporary folder is created and registered as
-    the checkpoint folder, which is only meaningful in local mode.
+    neither is set, local mode creates a private temporary folder and registers
+    it as the checkpoint folder; on a cluster that is an error, as executors
+    could not see each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="docfold-")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from docfold.operators import nest
 from docfold.operators.load import upsert
+from docfold.sources.stage import newest_version
 from docfold.spec import DocumentSpec
 
 
@@ -96,6 +97,10 @@ def maintain_target(
     keys = spec.doc_keys
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # The merge reads the batch more than once: write it, so that it is worked out once.
+        changed = f"{folder}/changed/version={batch_id}"
+        batch.write.mode("overwrite").parquet(changed)
+        batch = spark.read.parquet(changed)
         if batch_id == 0:
             previous = base_target
         else:
@@ -108,6 +113,4 @@ def maintain_target(
 
 def latest_target(spark: SparkSession, folder: str) -> DataFrame:
     """The newest target version written by :func:`maintain_target`."""
-    versions = spark.read.parquet(f"{folder}/target")
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).drop("version")
+    return spark.read.parquet(newest_version(spark, f"{folder}/target"))

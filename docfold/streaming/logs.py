@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.operators import logs
+from docfold.sources.stage import newest_version
 
 
 def streaming_daily_totals(lines: DataFrame) -> DataFrame:
@@ -35,6 +36,4 @@ def maintain_daily_totals(lines: DataFrame, folder: str, *, available_now: bool
 
 
 def latest_totals(spark: SparkSession, folder: str) -> DataFrame:
-    versions = spark.read.parquet(f"{folder}/totals")
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).drop("version")
+    return spark.read.parquet(newest_version(spark, f"{folder}/totals"))
