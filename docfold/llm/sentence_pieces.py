@@ -128,7 +128,7 @@ class Lattice:
         # Edges in order of their end's distance from the unit's start: a node is summed before it is used.
         unit = unit_of[start]
         depth = start + length - self.first[unit]
-        order = np.argsort(depth * (len(chars) + len(sizes)) + start + length + unit)
+        order = np.argsort(depth * (len(chars) + len(sizes)) + start + length + unit, kind="stable")
         self.begin = (start + unit)[order]  # nodes: one more than characters in each unit
         end, depth = (start + length + unit)[order], depth[order]
         self.code, weight = self.code[order], weight[order]
@@ -147,8 +147,12 @@ class Lattice:
             whole = np.add.reduceat(value, cuts)
             total[end[bounds[lo:hi]]] = most + np.log(whole)
             share[a:b] = value / np.repeat(whole, size)
-        run = np.cumsum(share)
-        self.reach = run - np.repeat(run[heads] - share[heads], np.diff(bounds))  # share up to each edge of its node
+        # Share up to each edge of its node, added up within the node: the same whatever else is in the batch.
+        self.reach, place = share, np.arange(len(end)) - np.repeat(heads, np.diff(bounds))
+        later = np.flatnonzero(place)
+        for k in range(1, int(place.max(initial=0)) + 1):
+            at = later[place[later] == k]
+            self.reach[at] += self.reach[at - 1]
         self.reach[bounds[1:] - 1] = 2
         self.head = np.zeros(len(total), dtype=np.int64)
         self.head[end[heads]] = heads
