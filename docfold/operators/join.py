@@ -5,43 +5,33 @@ composite key.  A parent with n rows in one child and r in another yields
 n x r rows, so one heavy key (a group scheme with a tenth of all riders)
 would put a large share of the output into a single join task.
 
-Heavy keys are the keys holding at least ``min_share`` of a child table's
-rows: at most ``1 / min_share`` keys per table, so collecting and
-broadcasting the set has a proven bound.  :func:`left_join_chain` sends
-all other keys through a plain chain of left joins, partitioned once by
-the key, and only the heavy keys' rows through
-:func:`left_join_split_hot`.  There, right rows
-of a heavy key go to one of several salt buckets by a hash of their values
-and the matching left rows are replicated into every bucket, so the key is
-spread over many tasks.  A heavy key always has right rows, so an inner
-join on (key, bucket) gives exactly its left-join rows, and the planner
-may broadcast the small replicated side instead of shuffling the heavy
-rows at all.  A heavy *left* side in the plain chain is left to adaptive
-execution, which splits skewed partitions of the streamed side of a left
-outer join.
+A key is heavy when it yields more than ``rows_per_task`` joined rows,
+whatever its share of the tables.  :func:`left_join_chain` sends all other
+keys through a plain chain of left joins, partitioned once by the key, and
+the heavy keys' rows through :func:`spread_left_join`, which deals each
+key's product out in parts of about ``rows_per_task`` rows.  The list of
+heavy keys is a table of its own: it is never collected, and Spark broadcasts
+it only when it has measured it as small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-#: Right-side keys holding at least this share of rows are split.
-HOT_MIN_SHARE = 0.001
-#: Target number of right rows per bucket of a split key.
-ROWS_PER_SPLIT = 50_000
-#: Upper bound on buckets per key.
-MAX_SPLITS = 512
+from docfold.session import new_run_folder
 
+#: Joined rows of one key that a task should make at most.
+ROWS_PER_TASK = 500_000
 
-def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float = HOT_MIN_SHARE) -> DataFrame:
+
+def keys_over_share(df: DataFrame, keys: Sequence[str], min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of ``df``'s rows, with ``rows`` and ``share``.
 
-    Null key parts group together.  At most ``1 / min_share`` keys can
-    qualify, which bounds the result.  Counting is a partial aggregate, so a
+    Null key parts group together.  Counting is a partial aggregate, so a
     heavy key costs one row per map task in the shuffle.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
@@ -50,146 +40,94 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float = HOT_MIN_SH
         "share", (F.col("rows") / total).cast("double"))
 
 
-def split_count(rows, rows_per_split: int = ROWS_PER_SPLIT, max_splits: int = MAX_SPLITS):
-    """Salt buckets for a heavy key with ``rows`` right-side rows."""
-    return F.least(F.lit(max_splits), F.ceil(rows / F.lit(rows_per_split))).cast("int")
-
-
-def hot_splits(
-    right: DataFrame,
-    keys: Sequence[str],
-    *,
-    min_share: float = HOT_MIN_SHARE,
-    rows_per_split: int = ROWS_PER_SPLIT,
-    max_splits: int = MAX_SPLITS,
-) -> DataFrame:
-    """Heavy keys of ``right`` with their ``_splits``.
+def _present(keys: Sequence[str]) -> Column:
+    return reduce(Column.__and__, [F.col(f"`{k}`").isNotNull() for k in keys])
 
-    Only rows with a fully present key can match, so the share is taken
-    over those rows.
-    """
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(f"`{k}`").isNotNull()
-    hot = heavy_keys(right.where(present).select(*keys), keys, min_share)
-    return hot.select(*keys, split_count(F.col("rows"), rows_per_split, max_splits).alias("_splits"))
 
+def heavy_keys(parent: DataFrame, children: Sequence[DataFrame], keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """Keys whose left join to all ``children`` has more than ``rows_per_task`` rows.
 
-def left_join_split_hot(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    *,
-    hot: DataFrame | None = None,
-    **tuning,
-) -> DataFrame:
-    """``left LEFT JOIN right USING (keys)``, with heavy right keys split over tasks.
-
-    ``hot`` lists the keys to split with their ``_splits`` (default:
-    :func:`hot_splits` of ``right``).  A split key always has right rows,
-    so its rows need only an inner join: its left rows are replicated into
-    every salt bucket, its right rows go to one bucket by a hash of their
-    values, and the join runs on (key, bucket).  Being an inner join, the
-    planner may instead broadcast the (usually small) replicated left side
-    and stream the heavy right rows without any shuffle.  All other keys
-    take a plain left join.  Keys compare by equality, so a null key part
-    matches nothing.  The output has the left columns followed by the
-    right's non-key columns.
+    ``child<i>`` says how the join to the i-th child is dealt out: the child's
+    ``rows`` of the key go to ``buckets`` and the rows joined before to
+    ``slices``, so that a pair of both makes about ``rows_per_task`` rows.
+    Only a child with fewer rows than buckets needed has its left side sliced.
     """
-    keys = list(keys)
-    rcols = [c for c in right.columns if c not in keys]
-    out_cols = [*left.columns, *rcols]
-    hot = F.broadcast(hot if hot is not None else hot_splits(right, keys, **tuning))
-    split_keys = hot.select(*keys)
-    left_split = left.join(hot, keys, "inner").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1))
-    ).drop("_splits")
-    right_split = right.join(hot, keys, "inner").withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rcols]), F.col("_splits")).cast("int")
-    ).drop("_splits")
-    split = left_split.join(right_split, [*keys, "_salt"], "inner")
-    rest = left.join(split_keys, keys, "left_anti").join(right.join(split_keys, keys, "left_anti"), keys, "left")
-    return rest.select(*[F.col(f"`{c}`") for c in out_cols]).unionByName(
-        split.select(*[F.col(f"`{c}`") for c in out_cols]))
-
-
-def heavy_keys_by_child(
-    children: Sequence[DataFrame],
-    keys: Sequence[str],
-    *,
-    min_share: float = HOT_MIN_SHARE,
-    rows_per_split: int = ROWS_PER_SPLIT,
-    max_splits: int = MAX_SPLITS,
-) -> list[list[tuple]]:
-    """For each child, its heavy keys as ``(key..., splits)`` tuples.
-
-    One aggregation counts rows per (child, key) over all children at once;
-    a key qualifies when it holds at least ``min_share`` of its child's rows
-    with a present key and more than ``rows_per_split`` rows (smaller keys
-    fit one task).  At most ``len(children) / min_share`` tuples come back
-    to the driver.
+    tables = [parent, *children]
+    tagged = reduce(DataFrame.unionByName, [
+        t.where(_present(keys)).select(*keys, F.lit(i).alias("_table")) for i, t in enumerate(tables)])
+    counts = tagged.groupBy(*keys).agg(
+        *[F.count_if(F.col("_table") == i).cast("double").alias(f"_n{i}") for i in range(len(tables))])
+    joined, parts = F.col("_n0"), []
+    for i in range(len(children)):
+        own = F.greatest(F.col(f"_n{i + 1}"), F.lit(1.0))
+        joined = joined * own
+        buckets = F.least(own, F.ceil(joined / rows_per_task).cast("double"))
+        parts.append(F.struct(
+            F.col(f"_n{i + 1}").cast("bigint").alias("rows"), buckets.cast("bigint").alias("buckets"),
+            F.ceil(joined / (buckets * rows_per_task)).cast("bigint").alias("slices"),
+        ).alias(f"child{i}"))
+    return counts.where(joined > rows_per_task).select(*keys, *parts)
+
+
+def spread_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], parts: DataFrame) -> DataFrame:
+    """``left LEFT JOIN right USING (keys)`` for the keys of ``parts``, each dealt out over many tasks.
+
+    ``parts`` has a struct ``part`` (rows, buckets, slices) for each key, see
+    :func:`heavy_keys`.  Equal right rows travel as one row with a count, cut
+    into as many pieces as buckets need, so repeats are spread as well.
+    ``left`` has a column ``_turn`` that tells its equal rows apart; it is
+    kept up to date.
     """
-    keys = list(keys)
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(f"`{k}`").isNotNull()
-    tagged = None
-    for i, child in enumerate(children):
-        part = child.where(present).select(*keys, F.lit(i).alias("_child"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    totals = {r["_child"]: r["n"] for r in tagged.groupBy("_child").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not totals:
-        return [[] for _ in children]
-    floor = F.lit(None).cast("double")
-    for i, n in totals.items():
-        floor = F.when(F.col("_child") == i, F.lit(n * min_share)).otherwise(floor)
-    counts = tagged.groupBy("_child", *keys).agg(F.count(F.lit(1)).alias("rows"))
-    # A key is split only when it holds a share of its table and needs more than one bucket.
-    heavy = counts.where((F.col("rows") >= floor) & (F.col("rows") > rows_per_split)).select(
-        "_child", *keys, split_count(F.col("rows"), rows_per_split, max_splits).alias("_splits")
-    ).collect()
-    out: list[list[tuple]] = [[] for _ in children]
-    for r in heavy:
-        out[r["_child"]].append(tuple(r[k] for k in keys) + (r["_splits"],))
-    return out
+    values = [c for c in right.columns if c not in keys]
+    size = F.ceil(F.col("part.rows") / F.col("part.buckets"))
+    pieces = (
+        right.join(parts, keys).groupBy(*right.columns, "part").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("_n") / size) - 1)))
+        .withColumn("_copies", F.least(size, F.col("_n") - F.col("_piece") * size))
+        .withColumn("_bucket", F.pmod(F.xxhash64(*values, "_piece"), F.col("part.buckets")))
+        .withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("part.slices") - 1)))
+        .drop("part", "_n")
+    )
+    dealt = (
+        left.join(parts, keys)
+        .withColumn("_slice", F.pmod(F.xxhash64(*left.columns), F.col("part.slices")))
+        .withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("part.buckets") - 1)))
+    )
+    # A left row is in every bucket; those without right rows count only if the key has none at all.
+    joined = dealt.join(pieces, [*keys, "_slice", "_bucket"], "left").where("_copies IS NOT NULL OR part.rows = 0")
+    copies = F.sequence(F.lit(1).cast("bigint"), F.coalesce("_copies", F.lit(1)))
+    return joined.withColumn("_copy", F.explode(copies)).withColumn(
+        "_turn", F.xxhash64("_turn", "_piece", "_copy")).select(*left.columns, *values)
 
 
 def left_join_chain(
     parent: DataFrame,
     children: Sequence[DataFrame],
     keys: Sequence[str],
-    **tuning,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """``parent`` left-joined to each child in turn on ``keys``, with heavy keys split.
-
-    Heavy keys are found once for all children (a bounded set, see
-    :func:`heavy_keys_by_child`).  Rows of all other keys go through a plain
-    chain of left joins: every input is shuffled once on the key and the
-    joined rows stay partitioned by it, so no join in the chain re-shuffles
-    the growing left side.  Rows of heavy keys take a separate chain of
-    :func:`left_join_split_hot` joins.  The two parts are unioned; together
-    they equal the plain left joins.  With no heavy key the plan is the
-    plain chain alone.
+    """``parent`` left-joined to each child in turn on ``keys``, with heavy keys spread over tasks.
+
+    Rows of all other keys go through a plain chain of left joins: every input
+    is shuffled once on the key and the joined rows stay partitioned by it, so
+    no join in the chain re-shuffles the growing left side.  The two parts are
+    unioned; together they equal the plain left joins.  With no heavy key the
+    plan is the plain chain alone.  Keys compare by equality, so a null key
+    part matches nothing.
     """
-    keys = list(keys)
-    spark = parent.sparkSession
-    heavy = heavy_keys_by_child(children, keys, **tuning)
-    if not any(heavy):
-        out = parent
-        for child in children:
-            out = out.join(child, keys, "left")
-        return out
-    key_schema = parent.select(*keys).schema
-    split_schema = T.StructType([*key_schema.fields, T.StructField("_splits", T.IntegerType())])
-    all_hot = sorted({t[:-1] for rows in heavy for t in rows}, key=repr)
-    hot_keys = F.broadcast(spark.createDataFrame(all_hot, key_schema))
-    cold = parent.join(hot_keys, keys, "left_anti")
-    hot = parent.join(hot_keys, keys, "left_semi")
-    for child, rows in zip(children, heavy):
-        cold = cold.join(child.join(hot_keys, keys, "left_anti"), keys, "left")
-        split = spark.createDataFrame(rows, split_schema)
-        hot = left_join_split_hot(hot, child.join(hot_keys, keys, "left_semi"), keys, hot=split)
-    return cold.unionByName(hot)
+    keys, spark = list(keys), parent.sparkSession
+    folder = new_run_folder(spark, "heavy-keys")
+    heavy_keys(parent, children, keys, rows_per_task).write.parquet(folder)
+    heavy = spark.read.parquet(folder)
+    if heavy.isEmpty():
+        return reduce(lambda out, child: out.join(child, keys, "left"), children, parent)
+    names = heavy.select(*keys)
+    plain = parent.join(names, keys, "left_anti")
+    spread = parent.join(names, keys, "left_semi").withColumn("_turn", F.lit(0).cast("bigint"))
+    for i, child in enumerate(children):
+        plain = plain.join(child.join(names, keys, "left_anti"), keys, "left")
+        spread = spread_left_join(spread, child, keys, heavy.select(*keys, F.col(f"child{i}").alias("part")))
+    return plain.unionByName(spread.drop("_turn"))
 
 
 def key_counts(df: DataFrame, keys: Sequence[str], name: str = "rows") -> DataFrame:

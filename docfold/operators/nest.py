@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from docfold.functions.ordering import first_per_leading_field, least_row_per_key
 from docfold.functions.types import normalize_types
-from docfold.operators.join import key_counts, left_join_chain, replicate_by_count
+from docfold.operators.join import ROWS_PER_TASK, key_counts, left_join_chain, replicate_by_count
 from docfold.spec import HOLDER_TABLE, Column, DocumentSpec, Embedded, Repeated
 
 
@@ -94,7 +94,7 @@ def flat_extract(
     spec: DocumentSpec,
     *,
     with_holder: bool = False,
-    **skew: float,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """The left join of the parent to every child on the key, as flat renamed columns.
 
@@ -104,16 +104,16 @@ def flat_extract(
     rows by ``max(1, holders)`` without adding a column; it is reduced to
     one count per key first.  Children join one by one
     (:func:`~docfold.operators.join.left_join_chain`): the bulk of the keys
-    in one co-partitioned chain, heavy keys split over salt buckets; the
-    widest child (riders in the policy collection) is joined last so that
-    its fan-out feeds no further join.  ``skew`` passes tuning values on.
+    in one co-partitioned chain, keys of over ``rows_per_task`` joined rows
+    dealt out over tasks; the widest child (riders in the policy collection)
+    is joined last so that its fan-out feeds no further join.
     """
     keys = spec.source_keys
     parent = tables[spec.parent].select(*[_q(c.source) for c in (*spec.key, *spec.header)])
     if with_holder:
         parent = replicate_by_count(parent, keys, key_counts(tables[HOLDER_TABLE], keys))
     order = [*(e.table for e in spec.embeds), *(a.table for a in spec.arrays)]
-    out = left_join_chain(parent, [_child_flat(tables, spec, t) for t in order], keys, **skew)
+    out = left_join_chain(parent, [_child_flat(tables, spec, t) for t in order], keys, rows_per_task)
     head = {c.flat: c.source for c in (*spec.key, *spec.header)}
     return out.select(
         *[_q(head[c.flat]).alias(c.flat) if c.flat in head else _q(c.flat) for c in spec.flat_columns()]

@@ -457,22 +457,21 @@ def child_fanout_top_policies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heavy_keys_all_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys holding at least 0.1% of a child table's rows, with the salt buckets the flat join uses.
+    """Keys holding at least 0.1% of a child table's rows.
 
-    This is the skew the flat extract watches: shares are taken over rows
-    with a fully present key (only those can match a policy), and a key
-    with ``splits`` above 1 is spread over that many join tasks.
+    Shares are taken over rows with a fully present key (only those can match
+    a policy); ``splits`` is the number of parts of 50,000 rows the key fills.
     """
-    from docfold.operators.join import HOT_MIN_SHARE, heavy_keys, split_count
+    from docfold.operators.join import keys_over_share
 
     keys = SPEC.source_keys
     parts = []
     for name in CHILDREN:
         rows = read_table(spark, folder, name).where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
-        hot = heavy_keys(rows.select(*keys), keys, HOT_MIN_SHARE)
+        hot = keys_over_share(rows.select(*keys), keys, 0.001)
         parts.append(hot.select(
             F.lit(name).alias("table_name"), *keys, F.col("rows").cast("bigint").alias("rows"), "share",
-            split_count(F.col("rows")).alias("splits")))
+            F.ceil(F.col("rows") / 50_000).cast("int").alias("splits")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -383,7 +383,7 @@ def _heavy(table: str) -> str:
     return f"""
 SELECT '{table}' AS table_name, policy_no, owning_location, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) AS DOUBLE) / {present} AS share,
-       CAST(least(512, ceil(count(*) / 50000)) AS INTEGER) AS splits
+       CAST(ceil(count(*) / 50000) AS INTEGER) AS splits
 FROM {table} WHERE policy_no IS NOT NULL AND owning_location IS NOT NULL GROUP BY ALL
 HAVING count(*) >= 0.001 * {present}
 """

@@ -72,8 +72,8 @@ def test_split_hot_keys_equals_plain_join(spark, sf0001):
     from docfold.sources.tables import read_tables
 
     t = read_tables(spark, sf0001, ["policy", "nominee", "rider", "annuity", "bank"])
-    plain = nest.flat_extract(t, S, min_share=1.1)
-    split = nest.flat_extract(t, S, min_share=0.001, rows_per_split=7, max_splits=16)
+    plain = nest.flat_extract(t, S)
+    split = nest.flat_extract(t, S, rows_per_task=20)
     assert_same_multiset(plain, split)
 
 

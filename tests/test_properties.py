@@ -42,7 +42,7 @@ def _tables(spark, p, n, r, a, b, h):
 def test_table_fold_equals_nesting_of_the_flat_join(spark, p, n, r, a, b, h):
     t = _tables(spark, p, n, r, a, b, h)
     assert_same_multiset(nest.fold_tables_by_value(t, S), nest.nest_by_value(nest.flat_extract(t, S), S))
-    six = nest.flat_extract(t, S, with_holder=True, rows_per_split=1, min_share=0.01)
+    six = nest.flat_extract(t, S, with_holder=True, rows_per_task=1)
     assert_same_multiset(nest.fold_tables_by_key(t, S), nest.nest_by_key(six, S))
 
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from docfold.operators import nest
-from docfold.operators.join import heavy_keys_by_child
+from docfold.operators.join import heavy_keys, left_join_chain
 from docfold.spec import POLICY_SPEC as S
 from tests.fixtures import ANNUITY, BANK, NOMINEE, POLICY
 from tests.helpers import assert_same_multiset
@@ -35,11 +35,25 @@ def _skewed(spark):
     }
 
 
-def test_heavy_key_is_found_and_split(spark):
-    t = _skewed(spark)
-    heavy = heavy_keys_by_child([t["nominee"], t["rider"]], ["policy_no", "owning_location"],
-                                min_share=0.1, rows_per_split=500)
-    assert heavy == [[], [(0, "HOT", 4)]]
+def test_key_over_the_budget_is_heavy_whatever_its_share(spark):
+    t, keys = _skewed(spark), ["policy_no", "owning_location"]
+    (found,) = heavy_keys(t["policy"], [t["nominee"], t["rider"]], keys, 1500).collect()
+    # 3 nominees x 2,000 riders: four parts, all cut from the riders
+    assert found == (0, "HOT", (3, 1, 1), (2000, 4, 1))
+    assert heavy_keys(t["policy"], [t["nominee"], t["rider"]], keys, 19).count() == 200
+
+
+def test_equal_rows_and_heavy_left_sides_are_spread(spark):
+    parent = spark.createDataFrame([(1, "p"), (2, "q"), (None, "r")], "k int, name string")
+    many = spark.range(900).select(F.lit(1).alias("k"), F.lit("same").alias("many"))
+    few = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z")], "k int, few string")
+    none = spark.createDataFrame([], "k int, none string")
+    joined = left_join_chain(parent, [many, none, few], ["k"], 100)
+    plain = parent.join(many, "k", "left").join(none, "k", "left").join(few, "k", "left")
+    assert_same_multiset(joined, plain)
+    parts = {r.k: r for r in heavy_keys(parent, [many, none, few], ["k"], 100).collect()}
+    assert parts.keys() == {1}
+    assert (parts[1].child0.buckets, parts[1].child2.buckets, parts[1].child2.slices) == (9, 2, 9)
 
 
 def test_split_join_is_exact_and_spread(spark):
@@ -52,8 +66,8 @@ def test_split_join_is_exact_and_spread(spark):
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        split = nest.flat_extract(t, S, min_share=0.1, rows_per_split=500)
-        plain = nest.flat_extract(t, S, min_share=1.1)
+        split = nest.flat_extract(t, S, rows_per_task=1500)
+        plain = nest.flat_extract(t, S)
         assert split.count() == 3 * 2000 + 4000
         assert_same_multiset(split, plain)
         tasks = split.where("owningLocation = 'HOT'").select(F.spark_partition_id().alias("p")).distinct().count()
