@@ -11,8 +11,15 @@ signature.  Nodes whose first DEPTH values agree are neighbours; where more
 than REGION nodes do, only longer common prefixes count, as long as it takes.
 Among neighbours the whole signatures estimate the likeness, and each node
 proposes its closest ones together with a spanning forest of all that may be
-linked.  Proposals are confirmed on the full sets; components of confirmed
-links are the groups of near-duplicates.
+linked.  Proposals are confirmed on the full sets, and confirmed links make
+groups.
+
+Estimates err, and large regions are compared in parts, so groups that belong
+together may still be apart.  Wherever nodes of different groups agree in a
+prefix, all their pairs that may be linked are then compared on the full sets.
+Where more than REGION nodes agree, each group is first tried against the
+largest one there, which joins the many variants of one text at little cost.
+What is connected in the end are the groups of near-duplicates.
 
 Defined results: texts without a word have an empty set and are linked with
 nothing; a text shorter than a shingle is one shingle; rows with a null id
@@ -31,7 +38,7 @@ from pyspark.sql import functions as F
 
 from docfold.llm.components import least_members
 from docfold.llm.membership import bitmap_of, may_hold
-from docfold.llm.ragged import StretchHash, flat_bytes, mixed, text_slices
+from docfold.llm.ragged import StretchHash, flat_bytes, mixed, ranges, text_slices
 from docfold.session import new_run_folder
 
 TREES = 20
@@ -111,17 +118,17 @@ def _signed(column: pa.Array, words: int) -> dict[str, pa.Array]:
     }
 
 
-def _regions(signatures: np.ndarray, lo: int, hi: int, depth: int) -> Iterator[tuple[int, int]]:
-    """Stretches of at most REGION sorted neighbours with the longest common prefixes."""
-    if hi - lo <= REGION:
+def _regions(signatures: np.ndarray, lo: int, hi: int, depth: int, most: int) -> Iterator[tuple[int, int]]:
+    """Stretches of at most ``most`` sorted neighbours with the longest common prefixes."""
+    if hi - lo <= most:
         yield lo, hi
     elif depth == signatures.shape[1]:
-        for a in range(lo, hi - 1, REGION - 1):  # agree in all places: a chain connects them
-            yield a, min(a + REGION, hi)
+        for a in range(lo, hi - 1, most - 1):  # agree in all places: a chain connects them
+            yield a, min(a + most, hi)
     else:
         cuts = np.flatnonzero(np.diff(signatures[lo:hi, depth])) + lo + 1
         for a, b in zip([lo, *cuts.tolist()], [*cuts.tolist(), hi]):
-            yield from _regions(signatures, a, b, depth + 1)
+            yield from _regions(signatures, a, b, depth + 1, most)
 
 
 def _closest(signatures: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -158,22 +165,27 @@ def _closest(signatures: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarr
     return a[real], b[real]
 
 
-def _proposal_rows(least: float):
+def _proposal_rows(least: float, region: int):
+    """Pairs (u, v) to confirm; a node whose neighbours were not all compared with it is also paired with itself."""
+
     def of(tree: np.ndarray, prefix: np.ndarray, node: np.ndarray, signatures: np.ndarray) -> pa.RecordBatch:
         cuts = np.flatnonzero((np.diff(prefix) != 0) | (np.diff(tree) != 0)) + 1
         starts, ends = np.append(0, cuts), np.append(cuts, len(node))
-        u, v = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        # Other tasks or batches may hold more of the first and the last region.
+        apart = np.repeat(ends - starts > region, ends - starts)
+        apart[: ends[0]] = apart[starts[-1] :] = True
+        u, v = [node[apart]], [node[apart]]
         pairs = starts[ends - starts == 2]
         alike = (signatures[pairs] == signatures[pairs + 1]).mean(axis=1) >= least
         u.append(node[pairs[alike]])
         v.append(node[pairs[alike] + 1])
         for lo, hi in zip(starts[ends - starts > 2].tolist(), ends[ends - starts > 2].tolist()):
             own, names = signatures[lo:hi], node[lo:hi]
-            if hi - lo > REGION:
+            if hi - lo > region:
                 turned = np.roll(own, -DEPTH * (int(tree[lo]) + 1), axis=1)
                 order = np.lexsort(turned.T[::-1])
                 own, names, turned = own[order], names[order], turned[order]
-            for a, b in _regions(turned, 0, hi - lo, 0) if hi - lo > REGION else [(0, hi - lo)]:
+            for a, b in _regions(turned, 0, hi - lo, 0, region) if hi - lo > region else [(0, hi - lo)]:
                 if b - a > 1:
                     x, y = _closest(own[a:b], least)
                     u.append(names[a + x])
@@ -192,17 +204,142 @@ def _proposal_rows(least: float):
             # The last region may go on in the next batch.
             cut = np.flatnonzero((held[0] != held[0][-1]) | (held[1] != held[1][-1]))
             cut = int(cut[-1]) + 1 if len(cut) else 0
-            if cut == 0 and len(held[0]) > 16 * REGION:
+            if cut == 0 and len(held[0]) > 16 * region:
                 cut = len(held[0]) - 1  # a very large region: this part of its order is done
             if cut:
                 yield of(*(x[:cut] for x in held))
                 held = [x[cut:] for x in held]
-        if held is not None and len(held[0]) > 1:
+        if held is not None and len(held[0]):
             yield of(*held)
 
     return rows
 
 
+def _links_between(part: pa.Table, least: float, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the groups (``root``) of one part: its ``left`` nodes against its ``right`` ones, on full sets."""
+    tree = part.column("tree")[0].as_py()
+    node, root, left, right, other = (part.column(k).to_numpy() for k in ("node", "root", "left", "right", "other"))
+    signatures = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8).reshape(-1, VALUES)
+    prefixes = pc.list_flatten(part.column("prefixes")).to_numpy().reshape(-1, TREES)[:, :tree]
+    size = pc.list_value_length(part.column("shingles")).to_numpy().astype(np.int64)
+    start = np.cumsum(size) - size
+    group = np.unique(root, return_inverse=True)[1]
+    shingles: np.ndarray | None = None
+    u, v = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for a in np.flatnonzero(left):
+        # Two nodes outside the largest group meet twice, and sets of too different sizes are never alike.
+        to = np.flatnonzero(right & (group != group[a]) & ~(other & (node < node[a])))
+        to = to[100 * np.minimum(size[to], size[a]) >= percent * np.maximum(size[to], size[a])]
+        to = to[(signatures[to] == signatures[a]).mean(axis=1) >= least]
+        to = to[~(prefixes[to] == prefixes[a]).any(axis=1)]  # those are compared in an earlier order
+        if not len(to):
+            continue
+        if shingles is None:
+            values, shingles = np.unique(pc.list_flatten(part.column("shingles")).to_numpy(), return_inverse=True)
+            own = np.zeros(len(values), bool)
+        own[shingles[start[a] : start[a] + size[a]]] = True
+        shared = np.add.reduceat(own[shingles[ranges(start[to], size[to])]], np.cumsum(size[to]) - size[to], dtype=np.int64)
+        own[shingles[start[a] : start[a] + size[a]]] = False
+        to = to[100 * shared >= percent * (size[to] + size[a] - shared)]
+        joined, one = np.unique(group[to], return_index=True)
+        u.append(np.repeat(root[a], len(one)))
+        v.append(root[to[one]])
+        group[np.isin(group, joined)] = group[a]
+    return np.concatenate(u), np.concatenate(v)
+
+
+def _link_rows(least: float, percent: int):
+    keys = ("tree", "prefix", "part")
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        last = None
+
+        def links() -> pa.RecordBatch:
+            found = _links_between(pa.Table.from_batches(held), least, percent)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["u", "v"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key = np.stack([batch.column(k).to_numpy().astype(np.int64) for k in keys], axis=1)
+            cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1).tolist(), len(key)]
+            for lo, hi in zip(cuts, cuts[1:]):
+                if held and tuple(key[lo]) != last:
+                    yield links()
+                    held.clear()
+                held.append(batch.slice(lo, hi - lo))
+                last = tuple(key[lo])
+        if held:
+            yield links()
+
+    return rows
+
+
+def _regrouped(grouped: DataFrame, links: DataFrame) -> DataFrame:
+    """``grouped`` (node, root and others) with the groups joined that ``links`` (u, v: roots) connect."""
+    tops = least_members(links).toDF("of_root", "top")
+    joined = grouped.join(tops, grouped.root == tops.of_root, "left")
+    return joined.withColumn("root", F.coalesce("top", "root")).select(grouped.columns)
+
+
+def _joined_groups(grouped: DataFrame, full: DataFrame, percent: int, region: int, folder: str) -> DataFrame:
+    """(node, root) with no link left between groups, from ``grouped`` (node, root, signature, prefixes) and ``full`` sets."""
+    spark, step, place, more = grouped.sparkSession, 0, ["tree", "prefix"], True
+    while True:
+        # Per prefix: its groups, with one node of each, and the largest of them.
+        groups = grouped.select("node", "root", F.posexplode("prefixes").alias(*place)).groupBy(*place, "root")
+        groups = groups.agg(F.count("*").alias("n"), F.min("node").alias("one"))
+        shared = groups.groupBy(*place).agg(
+            F.sum("n").alias("n"), F.max(F.struct("n", "root", "one")).alias("main"), F.count("*").alias("groups")
+        )
+        shared.filter("groups > 1").write.parquet(f"{folder}/shared-{step}")
+        shared = spark.read.parquet(f"{folder}/shared-{step}")
+        if not more or shared.filter(F.col("n") > region).isEmpty():
+            break
+        tried = groups.drop("n").join(shared.filter(F.col("n") > region), place).filter("root != main.root")
+        tried = tried.select(F.col("one").alias("u"), F.col("main.one").alias("v"), "root", F.col("main.root").alias("to_root"))
+        tried.distinct().write.parquet(f"{folder}/tried-{step}")
+        tried = spark.read.parquet(f"{folder}/tried-{step}")
+        _confirmed(tried, full, percent).select(F.col("root").alias("u"), F.col("to_root").alias("v")).write.parquet(f"{folder}/joined-{step}")
+        joined = spark.read.parquet(f"{folder}/joined-{step}")
+        found = joined.count()
+        if found:
+            _regrouped(grouped, joined).write.parquet(f"{folder}/grouped-{step}")
+            grouped = spark.read.parquet(f"{folder}/grouped-{step}")
+        # What few of these trials join is left to the comparison of all pairs.
+        more, step = 10 * found >= tried.count(), step + 1
+
+    # Nodes outside the largest group meet all others; many of them do so in parts of about ``region`` nodes.
+    parts, other_parts = (F.ceil(n / region).cast("int") for n in (F.col("n"), F.col("n") - F.col("main.n")))
+    met = grouped.select("node", "root", F.posexplode("prefixes").alias(*place)).join(shared, place)
+    met = met.select(
+        *place, "node", "root", (F.col("root") != F.col("main.root")).alias("other"), parts.alias("parts"), other_parts.alias("other_parts")
+    )
+    row, column = (F.pmod(F.xxhash64("node", F.lit(k)), F.col(k)).cast("int") for k in ("other_parts", "parts"))
+    met = met.withColumns({"row": row, "column": column})
+    down = F.transform(F.sequence(F.lit(0), F.col("other_parts") - 1), lambda i: i * F.col("parts") + F.col("column"))
+    across = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.col("row") * F.col("parts") + j)
+    met = met.withColumn("part", F.explode(F.when(F.col("other"), F.array_union(down, across)).otherwise(down)))
+    met = met.select(
+        *place, "part", "node", "root", "other",
+        (F.col("other") & (F.floor(F.col("part") / F.col("parts")) == F.col("row"))).alias("left"),
+        (F.col("part") % F.col("parts") == F.col("column")).alias("right"),
+    )
+    met = met.join(grouped.select("node", "signature", "prefixes"), "node").join(full, "node")
+    met = met.repartition(*place, "part").sortWithinPartitions(*place, "part")
+    met.mapInArrow(_link_rows(percent / 100 - SLACK, percent), "u long, v long").distinct().write.parquet(f"{folder}/last")
+    return _regrouped(grouped, spark.read.parquet(f"{folder}/last")).select("node", "root")
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (u, v and others) whose ``full`` sets (node, shingles) are alike."""
+    one, two = (full.select(F.col("node").alias(k), F.col("shingles").alias(f"{k}_set")) for k in ("u", "v"))
+    shared = F.size(F.array_intersect("u_set", "v_set"))
+    together = F.size("u_set") + F.size("v_set") - shared
+    return pairs.join(one, "u").join(two, "v").filter(100 * shared >= percent * together).select(pairs.columns)
+
+
 def near_duplicate_groups(docs: DataFrame, words: int, percent: int = 80) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept, key_a and key_b.
 
@@ -236,12 +373,12 @@ def near_duplicate_groups(docs: DataFrame, words: int, percent: int = 80) -> Dat
         .repartitionByRange("tree", "prefix", "order")
         .sortWithinPartitions("tree", "prefix", "order")
     )
-    proposals = ordered.select("tree", "prefix", "node", "signature").mapInArrow(_proposal_rows(percent / 100 - SLACK), "u long, v long")
+    proposals = ordered.select("tree", "prefix", "node", "signature").mapInArrow(_proposal_rows(percent / 100 - SLACK, REGION), "u long, v long")
     proposals.distinct().write.parquet(f"{folder}/proposed")
     proposed = spark.read.parquet(f"{folder}/proposed")
 
     ends = proposed.select(F.col("u").alias("node")).union(proposed.select("v")).distinct()
-    wanted = nodes.join(ends, "node").select("node", "one.key_a", "one.key_b")
+    wanted = nodes.join(ends, "node").select("node", "one.*")
     wanted.write.parquet(f"{folder}/wanted")
     wanted = spark.read.parquet(f"{folder}/wanted")
     bitmap = spark.sparkContext.broadcast(bitmap_of(wanted, "key_a"))
@@ -255,15 +392,14 @@ def near_duplicate_groups(docs: DataFrame, words: int, percent: int = 80) -> Dat
                 yield pa.RecordBatch.from_arrays([part.column("key_a"), part.column("key_b"), lists], ["key_a", "key_b", "shingles"])
 
     made = rows.select("key_a", "key_b", "text").mapInArrow(sets, "key_a long, key_b long, shingles array<bigint>")
-    made.join(wanted, ["key_a", "key_b"]).dropDuplicates(["node"]).select("node", "shingles").write.parquet(f"{folder}/sets")
+    made.join(wanted.select("node", "key_a", "key_b"), ["key_a", "key_b"]).dropDuplicates(["node"]).select("node", "shingles").write.parquet(f"{folder}/sets")
     full = spark.read.parquet(f"{folder}/sets")
-    one, two = (full.select(F.col("node").alias(k), F.col("shingles").alias(f"{k}_set")) for k in ("u", "v"))
-    shared = F.size(F.array_intersect("u_set", "v_set"))
-    together = F.size("u_set") + F.size("v_set") - shared
-    links = proposed.join(one, "u").join(two, "v").filter(100 * shared >= percent * together).select("u", "v")
-    links.write.parquet(f"{folder}/links")
+    _confirmed(proposed.filter("u != v"), full, percent).write.parquet(f"{folder}/links")
 
     roots = least_members(spark.read.parquet(f"{folder}/links"))
+    grouped = wanted.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "signature", "prefixes")
+    grouped.write.parquet(f"{folder}/grouped")
+    roots = _joined_groups(spark.read.parquet(f"{folder}/grouped"), full, percent, REGION, folder)
     named = nodes.select("node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("least_id").alias("component"))
     named = named.join(least, "root").select("node", "component")

@@ -81,6 +81,16 @@ def test_near_duplicates_are_those_of_all_pairs(spark, monkeypatch, region):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_variants_of_one_template_are_one_group(spark):
+    draw = random.Random(6)
+    template, rows = words(draw, 400, "abcdefghijk").split(" "), []
+    for i in range(4 * near_duplicates.REGION):
+        at = draw.randrange(400)
+        rows.append((i, " ".join([*template[:at], f"w{i}", *template[at + 1 :]]), None, None))
+    found = near_duplicates.near_duplicate_groups(frame(spark, rows), words=4).collect()
+    assert {r.component_id for r in found} == {0}  # any two of them share over 95%
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(1)
     letters = {"xx": "aeiklmn", "yy": "orstuvé", "zz": "bcdgikz"}
