@@ -91,6 +91,20 @@ def test_variants_of_one_template_are_one_group(spark):
     assert {r.component_id for r in found} == {0}  # any two of them share over 95%
 
 
+@pytest.mark.parametrize("region", [2048, 50])
+def test_near_duplicates_among_many_that_are_almost_alike(spark, monkeypatch, region):
+    monkeypatch.setattr(near_duplicates, "REGION", region)
+    draw = random.Random(7)
+    template, rows = words(draw, 300, "abcdefghijk").split(" "), []
+    for i in range(300):
+        text = list(template)
+        for at in draw.sample(range(0, 300, 6), 6):
+            text[at] = f"w{i}"
+        rows.append((i, " ".join(text), None, None))
+    found = near_duplicates.near_duplicate_groups(frame(spark, rows), words=4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _groups(rows, 4)
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(1)
     letters = {"xx": "aeiklmn", "yy": "orstuvé", "zz": "bcdgikz"}
