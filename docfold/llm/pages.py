@@ -3,16 +3,19 @@
 A page is read into *blocks*: runs of text between block-level tags, each with
 its place in the page's element tree.  What a page itself marks as not part of
 the article goes at once: menus, footers, sidebars, adverts, forms, notices,
-reader comments, scripts, styles and hidden elements.  If the page marks its
-article (``article``, ``main``), the article's blocks are the result.
+reader comments, scripts, styles and hidden elements.
 
-Otherwise the site decides.  The element trees of all pages of a host are laid
+Then the site decides.  The element trees of all pages of a host are laid
 over each other; a place in this tree matters as far as its pages differ
 there.  Presentation counts by the entropy of the mark-up found at the place,
 content by how few pages share a text: a text on one page has importance 1, a
 text on all pages 0.  Blocks at places of low importance are left out.  Places
 seen on fewer than LEAST_PAGES pages say nothing and stay.
 
+If most of what matters on a page stands in elements marked as its article
+(``article``, ``main``), the blocks outside them go too.  Where the marks hold
+less than half, such as teasers beside a body in a ``div``, they say nothing.
+
 Defined results: null and empty html give an empty text; a null url is a host
 of its own; a page's blocks are joined by one line break, in page order.
 """
@@ -197,7 +200,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     low = place_importance(parsed).filter((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LOW_IMPORTANCE))
     low = low.groupBy(F.coalesce("host", F.lit("")).alias("of_host")).agg(F.collect_set("place").alias("low"))
     found = parsed.join(low, F.coalesce("host", F.lit("")) == F.col("of_host"), "left")
-    marked = F.exists("blocks", lambda b: b["inside"])
-    unmarked = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("low", b["place"]), F.lit(False)))
-    kept = F.when(marked, F.filter("blocks", lambda b: b["inside"])).otherwise(unmarked)
+    found = found.withColumn("blocks", F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("low", b["place"]), F.lit(False))))
+    balance = F.aggregate("blocks", F.lit(0), lambda n, b: n + F.when(b["inside"], F.length(b["text"])).otherwise(-F.length(b["text"])))
+    kept = F.when(balance >= 0, F.filter("blocks", lambda b: b["inside"])).otherwise(F.col("blocks"))
     return found.select(*others, F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))

@@ -20,6 +20,16 @@ def test_marked_articles_and_site_style_tree(spark):
     assert [found[10 + i] for i in range(12)] == [f"Only page {i}" for i in range(12)]
 
 
+def test_teasers_marked_as_articles_do_not_replace_the_body(spark):
+    html = "<article><p>Read next</p></article><div id=x><p>{0} is the text of this page, longer than its teasers.</p></div><article><p>{1}</p></article>"
+    rows = [(i, f"http://a.org/{i}", html.format(i, "More")) for i in range(12)] + [(20, "http://b.org/", html.format(20, "Teaser"))]
+    rows += [(30 + i, f"http://c.org/{i}", f"<article><p>Our terms</p><div><p>Page {i}</p></div></article><p>{i}</p>") for i in range(12)]
+    found = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(12)] == [f"{i} is the text of this page, longer than its teasers." for i in range(12)]
+    assert "20 is the text" in found[20]
+    assert [found[30 + i] for i in range(12)] == [f"Page {i}" for i in range(12)]
+
+
 def test_recall_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SAMPLE", 1500)
     draw = np.random.default_rng(0)
