@@ -13,7 +13,9 @@ bit-parallel edit distance inside a band of ``edits`` diagonals on either
 side, and not at all when other links connect them already.
 
 Lines are compared without the white space around them.  Lines under SHORTEST
-characters never go: too little to tell repetition from chance.
+characters are too little to tell repetition from chance: they go only as
+exact repeats, and only where the nearest longer lines on both sides go too.
+When no visible line is left, blank ones go as well.
 
 Defined results: null texts stay null; a text whose lines all go becomes
 empty; repeated rows are documents of their own with the same id, of which
@@ -38,10 +40,11 @@ EDITS = 1
 SHORTEST = 20
 #: Meeting lines up to this number form pairs; more are compared as one bucket.
 FEW = 8
+SPACES = " \t\n\v\f\r\xa0"
 _KEYS = ["row_a", "row_b"]
 
 
-def cut_lines(column: pa.Array) -> tuple[np.ndarray, ...]:
+def cut_lines(column: pa.Array, shortest: int = SHORTEST) -> tuple[np.ndarray, ...]:
     """(characters, start, end, text, number in its text) of every line long enough, without white space around it."""
     column = texts(column).to_pylist()
     data = np.frombuffer("\n".join(column).encode("utf-32-le"), "<u4")
@@ -54,7 +57,7 @@ def cut_lines(column: pa.Array) -> tuple[np.ndarray, ...]:
     lo, hi = np.searchsorted(solid, start), np.searchsorted(solid, end)
     start = np.append(solid, 0)[lo]
     end = np.where(hi > lo, np.append(solid, 0)[hi - 1] + 1, start)
-    long = end - start >= SHORTEST
+    long = end - start >= shortest
     return data, start[long], end[long], text[long], number[long]
 
 
@@ -79,6 +82,19 @@ def meeting_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray, edits: in
     return np.concatenate(keys), np.concatenate(lines)
 
 
+def lines_to_drop(lines: list[str], repeated: set[int]) -> set[int]:
+    """Which ``repeated`` lines go: long ones, and short ones between long ones that go; all if nothing visible is left."""
+    sizes = [len(x.strip(SPACES)) for x in lines]
+    long = [k for k, size in enumerate(sizes) if size >= SHORTEST]
+    out = {k for k in long if k in repeated}
+    if not out:
+        return out
+    for a, b in zip([None, *long], [*long, None]):
+        if (a is None or a in out) and (b is None or b in out):
+            out |= repeated.intersection(range(0 if a is None else a + 1, len(lines) if b is None else b))
+    return set(range(len(lines))) if all(k in out or not size for k, size in enumerate(sizes)) else out
+
+
 def _common(a: str, b: str) -> int:
     """Length of the common beginning."""
     low, high = 0, min(len(a), len(b))
@@ -200,7 +216,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     def occur(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                data, start, end, text, number = cut_lines(part.column("text"))
+                data, start, end, text, number = cut_lines(part.column("text"), shortest=1)
                 line = StretchHash(data).of(start, end).view(np.int64)
                 own = [part.column(c).take(pa.array(text)) for c in ("doc_id", *_KEYS)]
                 yield pa.RecordBatch.from_arrays([pa.array(line), *own, pa.array(number)], ["line", "doc_id", *_KEYS, "number"])
@@ -239,8 +255,9 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         for batch in batches:
             left, removed = [], []
             for text, numbers in zip(batch.column("text").to_pylist(), batch.column("gone").to_pylist()):
-                out = set(numbers or ())
-                left.append("\n".join(x for k, x in enumerate(text.split("\n")) if k not in out) if out else text)
+                own = text.split("\n") if numbers else []
+                out = lines_to_drop(own, set(numbers or ()))
+                left.append("\n".join(x for k, x in enumerate(own) if k not in out) if out else text)
                 removed.append(len(out))
             at = batch.schema.get_field_index("text")
             batch = batch.set_column(at, "text", pa.array(left, pa.string())).drop_columns(["gone"])
