@@ -5,8 +5,10 @@ by a hash, and cut into blocks of a fixed number of words.  The mix is drawn
 shard by shard: a shard's slots are split over the sources by a multinomial
 draw whose uniform numbers are stratified, so that totals stay within a
 fraction of a slot per shard.  A source's slots are numbered through all
-shards; slot *k* takes block ``permutation(k mod blocks)``, so a source is used
-up before any block repeats, and the join of slots and blocks is by index.
+shards; slot *k* takes block ``(start + k) mod blocks``, so a source is used up
+before any block repeats, and the join of slots and blocks is by index.  Each
+pass over a source starts at a place of its own.  What a partial pass takes
+lies together: documents are taken whole, but for those at its two ends.
 
 Targets: sources in code-point order (null last) have the weights of a
 repeating list and share ``share`` times the words of all documents.  No
@@ -33,7 +35,6 @@ BLOCK_WORDS = 32
 SHARD_SLOTS = 4096
 #: Blocks of a source whose documents are laid out by one task.
 LAYOUT_WORDS = 2_000_000
-_PRIMES = (2_147_483_629, 2_147_483_587)
 #: What names a row inside this module.
 KEYS = ["_key", "_copy"]
 
@@ -118,12 +119,9 @@ def draw_blocks(sources: DataFrame, most_repeats: float, seed: int) -> DataFrame
     numbered = numbered.repartition(tasks, "place", "shard")
     slots = numbered.select("place", "blocks", F.explode(F.sequence(F.col("end") - F.col("n"), F.col("end") - 1)).alias("k"))
     slots = slots.filter(F.col("k") < most_repeats * F.col("blocks"))
-    # i -> (a * i + b) mod blocks is a permutation: a prime has no factor in common with a number it does not divide.
     turn = F.floor(F.col("k") / F.col("blocks"))
-    factor = F.when(F.col("blocks") % _PRIMES[0] == 0, _PRIMES[1]).otherwise(_PRIMES[0]) % F.col("blocks")
-    shift = F.pmod(F.xxhash64(F.lit(seed), "place", turn), F.col("blocks"))
-    index = F.pmod(factor.cast("decimal(19,0)") * (F.col("k") % F.col("blocks")) + shift, F.col("blocks").cast("decimal(19,0)"))
-    return slots.select("place", index.cast("long").alias("block"), turn.alias("pass"))
+    start = F.pmod(F.xxhash64(F.lit(seed), "place", turn), F.col("blocks"))
+    return slots.select("place", ((start + F.col("k")) % F.col("blocks")).cast("long").alias("block"), turn.alias("pass"))
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -171,21 +169,19 @@ def mixed_totals(docs: DataFrame, **options: object) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
-    """The mix as documents: for each pass, a row of ``docs`` with the words that the pass takes.
+    """The mix as documents: for each pass, a row of ``docs`` for every unbroken stretch of words that the pass takes.
 
-    A document taken whole keeps its text as it is; otherwise its taken
-    stretches follow each other with the white space they had.
+    A document taken whole keeps its text as it is; stretches with words
+    missing between them are rows of their own.
     """
     _, taken = mix_blocks(docs, **options)
-    stretches = taken.groupBy(*KEYS, "pass").agg(
-        F.sum("n").alias("_words"), F.array_sort(F.collect_list(F.struct("from_word", "n"))).alias("_stretches")
-    )
+    # Blocks that follow each other are as far from their document's start as from the words taken before them.
+    before = Window.partitionBy(*KEYS, "pass").orderBy("from_word").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = taken.withColumn("gap", F.col("from_word") + F.col("n") - F.sum("n").over(before)).groupBy(*KEYS, "pass", "gap")
+    stretches = stretches.agg(F.sum("n").alias("_words"), F.min("from_word").alias("_from")).drop("pass", "gap")
     lead = F.regexp_extract("text", rf"^{GAP}", 0)
     words = F.split(F.substr("text", F.length(lead) + 1), WORD_STARTS)
-    pieces = F.transform(
-        "_stretches", lambda x: F.slice(words, (x["from_word"] + 1).cast("int"), x["n"].cast("int"))
-    )
-    cut = F.array_join(F.flatten(pieces), "")
+    cut = F.array_join(F.slice(words, (F.col("_from") + 1).cast("int"), F.col("_words").cast("int")), "")
     text = F.when(F.col("_words") == n_words(F.col("text")), F.col("text")).otherwise(cut)
     out = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
     return numbered(docs).join(stretches, KEYS).withColumns(out).select(docs.columns)
