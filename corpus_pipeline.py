@@ -18,8 +18,11 @@ SHINGLE_WORDS = 5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Texts in some language; those without a letter go. A missing ``lang`` gets the predicted one."""
-    found = languages.with_language(docs, languages.learn_languages(docs)).filter(F.col("lang_pred") != languages.UNKNOWN)
+    """Texts in some language; those without a letter go. A missing ``lang`` gets the predicted one.
+
+    Without any labelled text no language is known: all texts with letters stay, as ``und``.
+    """
+    found = languages.with_language(docs, languages.learn_languages(docs)).filter(F.col("text").rlike(r"\p{L}"))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
