@@ -51,7 +51,6 @@ TOKEN = re.compile(
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
-WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
@@ -59,10 +58,12 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
+#: Elements that no name makes noise.
+NEVER_NOISE = ARTICLE | frozenset("html body h1 h2 h3 h4 h5 h6".split())
 #: Elements that are never part of an article, and those that are not when outside it.
 NOISE = frozenset("nav footer aside form head button select dialog menu".split())
 NOISE_OUTSIDE = frozenset(["header"])
-#: Words in a class, id or role that mark what is not the article.
+#: A class, id or role that marks what is not the article. Names that only contain such a word are left to the site.
 NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo sidebar menu nav navbar navigation breadcrumb "
     "breadcrumbs footer comment comments disqus cookie cookies consent notice notices popup modal newsletter subscribe "
@@ -157,8 +158,8 @@ def _is_noise(tag: str, attributes: str, inside: bool) -> bool:
         return True
     if not attributes:
         return False
-    names = {w.lower() for x in NAMED.findall(attributes) for w in WORD.findall("".join(x))}
-    if tag not in ("html", "body", "main"):
+    names = {w.lower() for x in NAMED.findall(attributes) for w in "".join(x).split()}
+    if tag not in NEVER_NOISE:
         if names & NOISE_NAMES or (not inside and names & HEAD_NAMES and not names & CONTENT_NAMES):
             return True
     return bool(HIDDEN.search(attributes))
