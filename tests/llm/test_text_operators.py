@@ -91,12 +91,12 @@ def test_variants_of_one_template_are_one_group(spark):
     assert {r.component_id for r in found} == {0}  # any two of them share over 95%
 
 
-@pytest.mark.parametrize("region", [2048, 50])
-def test_near_duplicates_among_many_that_are_almost_alike(spark, monkeypatch, region):
+@pytest.mark.parametrize(("region", "n"), [(2048, 500), (50, 300)])
+def test_near_duplicates_among_many_that_are_almost_alike(spark, monkeypatch, region, n):
     monkeypatch.setattr(near_duplicates, "REGION", region)
     draw = random.Random(7)
     template, rows = words(draw, 300, "abcdefghijk").split(" "), []
-    for i in range(300):
+    for i in range(n):
         text = list(template)
         for at in draw.sample(range(0, 300, 6), 6):
             text[at] = f"w{i}"
