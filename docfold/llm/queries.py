@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.llm import (
+    byte_pairs,
     fingerprints,
     languages,
     lines,
@@ -18,6 +19,7 @@ from docfold.llm import (
     passages,
     sentence_pieces,
     token_files,
+    whitening,
 )
 from docfold.session import new_run_folder
 from docfold.sources.tables import read_table
@@ -97,3 +99,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes and more that repeat."""
     found = passages.without_repeats(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def byte_pair_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the bytes they decode to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    found = byte_pairs.encode_texts(docs, ranks, outputs=("token_ids", "decoded"))
+    return found.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened coordinates of every vector; ``deviation`` is null where a long cannot hold it."""
+    found = whitening.whitened_components(read_table(spark, folder, "embeddings").select("vec_id", "embedding"), 8)
+    return found.select(
+        "vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained", "identity_error"
+    )
