@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.llm import (
@@ -47,11 +47,9 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return with_pieces(docs).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "lossless")
 
 
-def with_pieces(docs: DataFrame) -> DataFrame:
-    """``docs`` with sampled ``pieces`` and ``lossless``: whether they decode to the text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    decoded = sentence_pieces.decode_pieces(sentence_pieces.encode_sampled(docs, model), model)
-    return decoded.withColumn("lossless", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
+def with_pieces(docs: DataFrame, key: str | Column = "doc_id") -> DataFrame:
+    """``docs`` with sampled ``pieces``, seeded by ``key``, and ``lossless``: whether they decode to the text."""
+    return sentence_pieces.encode_sampled(docs, tokenizer_file("piece_bpe_32k.model"), key, lossless="lossless")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,15 +24,20 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docfold.llm.columns import free_name
 from docfold.llm.ragged import ranges, text_slices, texts
 
 SPACE = 0x2581
 #: Stands for a character that no piece may match.
 NO_MATCH = 0x110000
+#: Characters of distinct units whose lattices are held at once.
+LATTICE_CHARS = 1 << 17
+#: Pieces decoded at once.
+SLICE_PIECES = 1 << 18
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -179,6 +184,30 @@ class Lattice:
         return out, counts
 
 
+def draw_units(pieces: Pieces, units: pa.Array, used: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A segmentation for each place where one of the distinct ``units`` is ``used``: (codes in text order, their number).
+
+    Units get their lattices in groups of LATTICE_CHARS characters, so that memory does not grow with their number.
+    """
+    size = pc.utf8_length(units).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    group = np.cumsum(size) // LATTICE_CHARS
+    bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(units)]
+    if len(bounds) == 2:
+        return Lattice(pieces, units).draw(used, seeds)
+    counts, parts = np.zeros(len(used), np.int64), []
+    order = np.argsort(used, kind="stable")
+    cuts = np.searchsorted(used[order], bounds)
+    for first, end, a, b in zip(bounds, bounds[1:], cuts, cuts[1:]):
+        at = np.sort(order[a:b])
+        codes, counts[at] = Lattice(pieces, units.slice(first, end - first)).draw(used[at] - first, seeds[at])
+        parts.append((at, codes.astype(np.int32)))
+    ends = np.cumsum(counts)
+    out = np.empty(int(ends[-1]), np.int64)
+    for at, codes in parts:
+        out[ranges(ends[at] - counts[at], counts[at])] = codes
+    return out, counts
+
+
 def uniform(seeds: np.ndarray, step: int) -> np.ndarray:
     """Numbers in [0, 1) that depend on nothing but the seeds and the step."""
     x = seeds + np.uint64(int(_GOLDEN) * (step + 1) % (1 << 64))
@@ -196,7 +225,7 @@ def sample_ids(pieces: Pieces, column: pa.Array, seeds: np.ndarray) -> tuple[np.
     per_text = np.diff(offsets)
     place = ranges(np.zeros(len(per_text), np.int64), per_text).astype(np.uint64)
     own = np.repeat(seeds.view(np.uint64), per_text) + place * np.uint64(0xD1342543DE82EF95)
-    codes, counts = Lattice(pieces, coded.dictionary).draw(coded.indices.to_numpy(zero_copy_only=False), own)
+    codes, counts = draw_units(pieces, coded.dictionary, coded.indices.to_numpy(zero_copy_only=False), own)
     counts = np.diff(np.concatenate([[0], np.cumsum(counts)])[offsets])
     n = len(pieces.weights)
     if len(other := np.flatnonzero(codes >= n)):
@@ -215,6 +244,15 @@ def sample_ids(pieces: Pieces, column: pa.Array, seeds: np.ndarray) -> tuple[np.
 
 def join_ids(pieces: Pieces, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     """The texts that lists of piece ids spell."""
+    ends = np.cumsum(counts)
+    group = ends // SLICE_PIECES
+    bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(counts)]
+    at = np.concatenate([[0], ends])[bounds]
+    parts = [_join_some(pieces, ids[i:j], counts[a:b]) for a, b, i, j in zip(bounds, bounds[1:], at, at[1:])]
+    return pa.concat_arrays(parts)
+
+
+def _join_some(pieces: Pieces, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     sizes = pieces.byte_lengths[ids]
     data = pieces.all_bytes[ranges(pieces.byte_starts[ids], sizes)]
     ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
@@ -223,25 +261,36 @@ def join_ids(pieces: Pieces, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     keep = np.ones(len(data), dtype=bool)
     keep[first] = False
     offsets = ends - np.concatenate([[0], np.cumsum(counts > 0)])
-    return pa.LargeStringArray.from_buffers(
-        len(counts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[keep])
-    ).cast(pa.string())
+    return pa.LargeStringArray.from_buffers(len(counts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[keep]))
 
 
-def encode_sampled(docs: DataFrame, model: bytes, key: str = "doc_id", seed: int = 0) -> DataFrame:
-    """``docs`` with a column ``pieces``: one sampled segmentation of ``text`` per row, seeded by ``key``."""
-    schema = T.StructType([f for f in docs.schema if f.name != "pieces"]).add("pieces", T.ArrayType(T.IntegerType()))
-    seeded = docs.drop("pieces").withColumn("_seed", F.xxhash64(F.lit(seed), F.col(key)))
+def encode_sampled(
+    docs: DataFrame, model: bytes, key: str | Column = "doc_id", seed: int = 0, lossless: str | None = None
+) -> DataFrame:
+    """``docs`` with a column ``pieces``: one sampled segmentation of ``text`` per row, seeded by ``key``.
+
+    ``lossless`` names a further column: whether the pieces, decoded, give back the text.
+    """
+    docs = docs.drop("pieces", *filter(None, [lossless]))
+    schema = T.StructType(list(docs.schema)).add("pieces", T.ArrayType(T.IntegerType()))
+    if lossless:
+        schema = schema.add(lossless, T.BooleanType())
+    own = free_name(docs, "seed")
+    key = F.col(key) if isinstance(key, str) else key
+    seeded = docs.withColumn(own, F.xxhash64(F.lit(seed), key))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model)
         for batch in batches:
             for rows in text_slices(batch, "text"):
-                seeds = rows.column("_seed").to_numpy(zero_copy_only=False)
+                seeds = rows.column(own).to_numpy(zero_copy_only=False)
                 ids, counts = sample_ids(pieces, rows.column("text"), seeds)
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                rows = rows.drop_columns(["_seed"])
-                yield rows.append_column("pieces", pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)))
+                out = rows.drop_columns([own])
+                out = out.append_column("pieces", pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)))
+                if lossless:
+                    out = out.append_column(lossless, pc.equal(join_ids(pieces, ids, counts), texts(rows.column("text"))))
+                yield out
 
     return seeded.mapInArrow(encode, schema)
 
@@ -256,6 +305,6 @@ def decode_pieces(encoded: DataFrame, model: bytes, column: str = "decoded") ->
             lists = batch.column("pieces")
             counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
             ids = lists.flatten().to_numpy(zero_copy_only=False)
-            yield batch.append_column(column, join_ids(pieces, ids, counts))
+            yield batch.append_column(column, join_ids(pieces, ids, counts).cast(pa.string()))
 
     return encoded.drop(column).mapInArrow(decode, schema)
