@@ -43,8 +43,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a sampled segmentation into pieces that decodes to their text."""
-    return with_pieces(docs)
+    """Documents with a sampled segmentation into pieces that decodes to their text.
+
+    A document that the mix took twice gets two segmentations.
+    """
+    repeats = mixing.numbered(docs)
+    return with_pieces(repeats, F.xxhash64("doc_id", *mixing.KEYS)).drop(*mixing.KEYS)
 
 
 STAGES = [
