@@ -32,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docfold.llm.ragged import StretchHash, flat_bytes, mixed, ranges, text_slices
@@ -44,6 +44,8 @@ ANCHOR = 64
 #: Segments that are indexed together; larger groups are cut finer.
 GROUP_LIMIT = 20_000
 TOGETHER = 8_000
+#: Parts in which the rows of one anchor are dealt out.
+SHARES = 64
 #: Stands for "no text here"; UTF-8 never has this byte.
 NOTHING = 0xFF
 
@@ -268,8 +270,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         _anchor_rows(length), "key_a long, key_b long, anchor long, at int, first int, last int"
     ).write.parquet(folder)
     anchors = spark.read.parquet(folder)
-    counts = anchors.groupBy("anchor").count().filter("count > 1")
-    known = anchors.join(counts, "anchor").groupBy(*_KEYS).agg(
+    # An anchor's rows are counted and joined in SHARES parts: one anchor may hold much of a corpus.
+    anchors = anchors.withColumn("share", F.pmod("key_a", F.lit(SHARES)).cast("int"))
+    parts = anchors.groupBy("anchor", "share").agg(F.count("*").alias("n"))
+    counts = parts.select("anchor", "share", F.sum("n").over(Window.partitionBy("anchor")).alias("count")).filter("count > 1")
+    known = anchors.join(counts, ["anchor", "share"]).groupBy(*_KEYS).agg(
         F.collect_set(F.struct("anchor", "at", "first", "last", (F.col("count") > GROUP_LIMIT).alias("large"))).alias("anchors")
     )
     # All of ``docs`` goes along, so that joining the spans to it can use the same shuffle again.

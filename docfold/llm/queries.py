@@ -94,9 +94,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without the passages of 400 bytes and more that repeat."""
+    """What is left of every document without the passages of 400 bytes and more that repeat.
+
+    ``text`` has U+FFFD where a passage ended inside a character; the digest is of the bytes as they are.
+    """
     found = passages.without_repeats(read_table(spark, folder, "documents"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    left = F.make_valid_utf8(F.col("kept").cast("string"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), left.alias("text"))
 
 
 def byte_pair_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,7 @@ RANK_EVERY = 512
 #: A segment is closed once it has this many tokens.
 SEGMENT_TOKENS = 1 << 19
 #: Words whose ids a Python worker remembers; a full memory is emptied.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 SEGMENTS = (
     "part int, segment int, n_tokens long, doc_ids array<bigint>, doc_tokens array<bigint>, "
