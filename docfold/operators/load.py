@@ -12,10 +12,8 @@ joined with the incoming documents, which also classifies every key
 
 Documents are cut into write batches of a fixed size in key order.  The
 0-based position needs a global order, which a plain ``row_number`` would
-compute in one task; instead the keys are split into ranges by
-approximate quantiles, each range is numbered on its own, and a small
-table of range sizes (one row per range) turns local numbers into global
-positions.
+compute in one task; instead Spark sorts the keys into range partitions, and
+the partitions' sizes turn a row's place in its partition into its position.
 """
 
 from __future__ import annotations
@@ -30,16 +28,10 @@ from pyspark.sql.window import Window
 
 from docfold.functions.ordering import least_row_per_key
 from docfold.functions.types import naive_timestamp
+from docfold.session import new_run_folder
 
 #: Documents per write batch.
 BATCH_SIZE = 10_000
-#: Documents per key range numbered by one window task.
-ROWS_PER_RANGE = 2_000_000
-#: Bounds on the number of key ranges.
-MIN_RANGES = 16
-#: Quantiles computed to place range bounds (and the most ranges used).
-MAX_QUANTILES = 4_096
-
 APPLIED, REJECTED, NOT_ATTEMPTED = "applied", "rejected", "not_attempted"
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 
@@ -92,95 +84,35 @@ def least_document_per_key(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return least_row_per_key(docs, keys)
 
 
-def assign_batches(
-    docs: DataFrame,
-    keys: Sequence[str],
-    batch_size: int = BATCH_SIZE,
-    ranges: int | None = None,
-    sample: DataFrame | None = None,
-) -> DataFrame:
+def assign_batches(docs: DataFrame, keys: Sequence[str], batch_size: int = BATCH_SIZE) -> DataFrame:
     """Add ``batch``: documents in key order (ascending, nulls first) cut into batches.
 
     The document at 0-based position p gets ``floor(p / batch_size) + 1``.
-    Keys are expected to be unique.  Positions are computed per range of
-    the leading key (bounds from approximate quantiles, so every range
-    holds about ``1 / ranges`` of the documents), then offset by the sizes
-    of the preceding ranges.  The result does not depend on partitioning.
-
-    ``sample`` may supply the leading key's values more cheaply than
-    ``docs`` (for example one column of the parent table); the bounds only
-    balance the ranges, so any sample gives the same batches.  Without
-    ``ranges``, there is one range per ``ROWS_PER_RANGE`` sampled values
-    (at most ``MAX_QUANTILES``).
+    Keys are expected to be unique.  The result does not depend on
+    partitioning.  If ``docs`` has more than its key columns, the keys are
+    numbered alone and the numbers are joined to the documents.
     """
     keys = list(keys)
-    lead = keys[0]
-    source = sample if sample is not None else docs.select(lead)
-    bounds = _range_bounds(source, ranges)
-    ranged = _with_range(docs, lead, bounds)
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range: a bounded table, numbered in one small window.
-    offsets = sizes.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).select("_range", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_range").orderBy(*[_q(k).asc_nulls_first() for k in keys])
-    numbered = ranged.join(F.broadcast(offsets), "_range").withColumn(
-        "_pos", F.col("_offset") + F.row_number().over(local) - 1
+    spark = docs.sparkSession
+    folder = new_run_folder(spark, "batches")
+    ordered = docs.select(*keys).repartitionByRange(*[_q(k).asc_nulls_first() for k in keys])
+    # The id is the partition's number, shifted by 33 bits, plus the row's place in the partition.
+    placed = ordered.sortWithinPartitions(*[_q(k).asc_nulls_first() for k in keys]).withColumn(
+        "_at", F.monotonically_increasing_id()
     )
-    return numbered.withColumn("batch", (F.floor(F.col("_pos") / batch_size) + 1).cast("bigint")).drop(
-        "_range", "_offset", "_pos"
-    )
-
-
-def _range_bounds(source: DataFrame, ranges: int | None) -> list:
-    """Sorted boundary values splitting the one-column ``source`` into about equal ranges.
-
-    Without ``ranges`` there is one range per ``ROWS_PER_RANGE`` values (at
-    least ``MIN_RANGES``, at most ``MAX_QUANTILES``).  Numeric values use
-    approximate quantiles; other types take every k-th value of a bounded
-    random sample (about 20 values per range), sorted by Spark.  At most
-    ``MAX_QUANTILES - 1`` bounds come back to the driver.
-    """
-    value = F.col(f"`{source.columns[0]}`")
-    present = source.where(value.isNotNull())
-    if ranges is None:
-        n = present.count()
-        ranges = min(MAX_QUANTILES, max(MIN_RANGES, -(-n // ROWS_PER_RANGE)))
-    if isinstance(source.schema[0].dataType, T.NumericType):
-        probs = [i / ranges for i in range(1, ranges)]
-        row = present.agg(F.percentile_approx(value, probs, max(10_000, 4 * ranges)).alias("b")).first()
-        candidates = list(row["b"] or [])
-    else:
-        n = present.count()
-        fraction = min(1.0, 20.0 * ranges / max(n, 1))
-        picked = [r[0] for r in present.sample(False, fraction, seed=17).orderBy(value).collect()]
-        candidates = [picked[len(picked) * i // ranges] for i in range(1, ranges)] if picked else []
-    return sorted(set(candidates))
-
-
-def _with_range(docs: DataFrame, lead: str, bounds: list) -> DataFrame:
-    """Add ``_range``: the index of the key range holding each row (-1 for a null key).
-
-    Numeric keys use a binary search over the bounds (``Bucketizer``);
-    other key types compare against every bound, which suits the few
-    ranges such keys get.
-    """
-    lead_col = _q(lead)
-    numeric = isinstance(docs.schema[lead].dataType, T.NumericType)
-    if not bounds:
-        return docs.withColumn("_range", F.when(lead_col.isNull(), F.lit(-1)).otherwise(F.lit(0)))
-    if numeric:
-        from pyspark.ml.feature import Bucketizer
-
-        splits = [float("-inf"), *sorted({float(b) for b in bounds}), float("inf")]
-        bucketizer = Bucketizer(splits=splits, inputCol="_lead_value", outputCol="_bucket")
-        valued = docs.withColumn("_lead_value", F.coalesce(lead_col.cast("double"), F.lit(0.0)))
-        return bucketizer.transform(valued).withColumn(
-            "_range", F.when(lead_col.isNull(), F.lit(-1)).otherwise(F.col("_bucket").cast("int"))
-        ).drop("_lead_value", "_bucket")
-    below = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < lead_col))
-    return docs.withColumn("_range", F.when(lead_col.isNull(), F.lit(-1)).otherwise(below))
+    placed.write.parquet(folder)  # range bounds are drawn anew in every run: all steps must see the same ones
+    numbers = spark.read.parquet(folder)
+    part = F.shiftright("_at", 33)
+    sizes = numbers.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))  # one row per partition
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
+    offsets = F.broadcast(sizes.select("_part", before.alias("_before")))
+    position = F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1)
+    batch = (F.floor(position / batch_size) + 1).cast("bigint").alias("batch")
+    numbers = numbers.join(offsets, part == F.col("_part")).select(*keys, batch)
+    if len(docs.columns) == len(keys):
+        return numbers.select(*docs.columns, "batch")
+    joined = docs.alias("d").join(numbers.alias("n"), _null_safe_on("d", "n", keys))
+    return joined.select("d.*", "n.batch")
 
 
 def merge_with_outcome(

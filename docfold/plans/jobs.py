@@ -21,6 +21,7 @@ from docfold.operators import approx, logs, nest, quality
 from docfold.operators import load as L
 from docfold.plans import migrate as M
 from docfold.session import new_run_folder
+from docfold.sources.buckets import create_target, read_target
 from docfold.sources.documents import export_json_lines, write_documents_to_snapshot
 from docfold.sources.stage import read_snapshot, read_stage, write_snapshot, write_stage
 from docfold.sources.tables import EXTRACT_TABLE, LOG_TABLE, SOURCE_TABLES, TARGET_TABLE, read_table, read_tables
@@ -111,6 +112,14 @@ def incremental_refresh_since(spark: SparkSession, folder: str, since: dt.dateti
     return M.changed_documents(_tables(spark, folder), since, SPEC)
 
 
+def refresh_changed_buckets(spark: SparkSession, folder: str, since: dt.datetime = DEFAULT_WATERMARK) -> DataFrame:
+    """The target after the documents of keys changed after ``since`` were loaded; other buckets' files stay."""
+    target = f"{new_run_folder(spark, 'refresh_changed_buckets')}/target"
+    create_target(_target(spark, folder), target, SPEC.doc_keys)
+    M.refresh_target(_tables(spark, folder), since, target)
+    return read_target(spark, target)
+
+
 # ---------------------------------------------------------------- keyed load
 
 
@@ -139,22 +148,17 @@ def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
         parent.select(F.lit("policy").alias("table_name"), "policy_no", "owning_location", F.col("copies").cast("bigint")))
 
 
-def _key_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """The parent's leading key column: a cheap stand-in for the documents' key distribution."""
-    return read_table(spark, folder, "policy").select(SPEC.key[0].source)
-
-
-def _batched(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
-    return L.assign_batches(docs, SPEC.doc_keys, sample=_key_sample(spark, folder))
-
-
 def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Write-batch numbers of today's by-key documents in key order."""
-    return _batched(spark, folder, _incoming(spark, folder).select(*SPEC.doc_keys))
+    return L.assign_batches(_incoming_keys(spark, folder), SPEC.doc_keys)
 
 
 def _merged(spark: SparkSession, folder: str) -> DataFrame:
-    incoming = _batched(spark, folder, _incoming(spark, folder))
+    numbers = assign_batches(spark, folder).alias("n")
+    same = F.lit(True)
+    for k in SPEC.doc_keys:
+        same = same & F.col(f"d.{k}").eqNullSafe(F.col(f"n.{k}"))
+    incoming = _incoming(spark, folder).alias("d").join(numbers, same).select("d.*", "n.batch")
     return L.merge_with_outcome(_target(spark, folder), incoming, SPEC.doc_keys, carry=["batch"],
                                 incoming_keys=_incoming_keys(spark, folder))
 
@@ -166,7 +170,7 @@ def upsert_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def partial_failure_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each incoming document labelled applied, rejected or not attempted."""
-    batched = _batched(spark, folder, _incoming(spark, folder).select(*SPEC.doc_keys))
+    batched = assign_batches(spark, folder)
     return L.split_failures(batched, M.valid_document(SPEC))
 
 

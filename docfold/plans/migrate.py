@@ -30,6 +30,7 @@ from docfold.functions.columns import drop_helper_columns
 from docfold.functions.types import naive_timestamp
 from docfold.operators import load as L
 from docfold.operators import nest
+from docfold.sources.buckets import BucketedLoad, load_into_target
 from docfold.sources.stage import read_snapshot, read_stage, write_snapshot, write_stage
 from docfold.spec import POLICY_SPEC, DocumentSpec
 
@@ -42,10 +43,10 @@ class LoadResult:
 
     target: str | None
     audit: str
-    merge: str | None = None
 
     def read_target(self, spark: SparkSession, fallback: DataFrame | None = None) -> DataFrame:
-        return read_snapshot(spark, self.target) if self.target else fallback
+        """The documents; the snapshot also tells each one's ``outcome`` in the load and its ``batch``."""
+        return drop_helper_columns(read_snapshot(spark, self.target), ["outcome", "batch"]) if self.target else fallback
 
 
 def guarded_load(
@@ -82,11 +83,10 @@ def guarded_load(
     incoming = read_snapshot(spark, f"{folder}/incoming")
     batched = L.assign_batches(incoming, keys, batch_size)
     merged = L.merge_with_outcome(target, batched, keys, carry=["batch"])
-    write_snapshot(merged, f"{folder}/merge")
-    result = read_snapshot(spark, f"{folder}/merge")
-    write_snapshot(drop_helper_columns(result, ["outcome", "batch"]), f"{folder}/target")
+    write_snapshot(merged, f"{folder}/target")
+    result = read_snapshot(spark, f"{folder}/target")
     L.append_audit(L.batch_audit_records(L.upsert_metrics(result), run_id, ts), audit)
-    return LoadResult(f"{folder}/target", audit, f"{folder}/merge")
+    return LoadResult(f"{folder}/target", audit)
 
 
 def migrate_by_key(
@@ -245,14 +245,13 @@ def load_with_failure(
     write_snapshot(labelled.where(~valid), f"{folder}/quarantine")
     applied = labelled.where(F.col("status") == L.APPLIED).drop("status")
     merged = L.merge_with_outcome(target, applied, keys, carry=["batch"])
-    write_snapshot(merged, f"{folder}/merge")
-    result = read_snapshot(spark, f"{folder}/merge")
-    write_snapshot(result.drop("outcome", "batch"), f"{folder}/target")
+    write_snapshot(merged, f"{folder}/target")
+    result = read_snapshot(spark, f"{folder}/target")
     audit = f"{folder}/audit"
     L.append_audit(L.batch_audit_records(L.upsert_metrics(result), run_id, ts), audit)
     if not labelled.where(F.col("status") != L.APPLIED).isEmpty():
         L.append_audit(L.single_audit_record(spark, run_id, ts, "ERROR", error), audit)
-    return labelled, LoadResult(f"{folder}/target", audit, f"{folder}/merge")
+    return labelled, LoadResult(f"{folder}/target", audit)
 
 
 def touched_keys(tables: Mapping[str, DataFrame], since: dt.datetime, spec: DocumentSpec = POLICY_SPEC,
@@ -281,3 +280,9 @@ def changed_documents(tables: Mapping[str, DataFrame], since: dt.datetime, spec:
     reduced = {n: tables[n].alias("t").join(touched, same_key, "left_semi")
                for n in [spec.parent, *spec.child_tables]}
     return nest.fold_tables_by_key(reduced, spec)
+
+
+def refresh_target(tables: Mapping[str, DataFrame], since: dt.datetime, folder: str,
+                   spec: DocumentSpec = POLICY_SPEC) -> BucketedLoad:
+    """Load the documents of keys changed after ``since`` into the bucketed target in ``folder``."""
+    return load_into_target(changed_documents(tables, since, spec), folder, spec.doc_keys)

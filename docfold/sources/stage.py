@@ -45,11 +45,16 @@ def write_stage(df: DataFrame, folder: str) -> str:
     return path
 
 
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names in ``folder``; none if there is no such folder."""
+    files, place = _files(spark, folder)
+    return [s.getPath().getName() for s in files.listStatus(place)] if files.exists(place) else []
+
+
 def newest_version(spark: SparkSession, folder: str) -> str:
     """The newest finished ``version=<n>`` folder in ``folder``, found by name."""
-    files, place = _files(spark, folder)
-    names = [s.getPath().getName() for s in files.listStatus(place)] if files.exists(place) else []
-    numbers = sorted((int(n.split("=")[1]) for n in names if n.startswith(f"{VERSION}=")), reverse=True)
+    files, _ = _files(spark, folder)
+    numbers = sorted((int(n.split("=")[1]) for n in entries(spark, folder) if n.startswith(f"{VERSION}=")), reverse=True)
     for number in numbers:
         path = f"{folder.rstrip('/')}/{VERSION}={number}"
         if files.exists(_files(spark, f"{path}/_SUCCESS")[1]):

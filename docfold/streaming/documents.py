@@ -13,11 +13,11 @@ Two sinks consume the changed documents:
 * :func:`maintain_documents` appends them to a change log, one folder per
   micro-batch; the current documents are the latest version per key.
 * :func:`maintain_target` merges them into the stored target after every
-  micro-batch and writes the target as a new version.
+  micro-batch, rewriting only the parts of it that change.
 
-Both sinks are idempotent per micro-batch (a replayed batch overwrites its
-own folder), so a restart from the checkpoint neither loses nor repeats
-rows.
+A replayed micro-batch overwrites its own folder of changes and finds its
+documents in the target already, so a restart from the checkpoint neither
+loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -28,8 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.operators import nest
-from docfold.operators.load import upsert
-from docfold.sources.stage import newest_version
+from docfold.sources.buckets import create_target, has_versions, load_into_target, read_target
 from docfold.spec import DocumentSpec
 
 
@@ -90,27 +89,21 @@ def maintain_target(
 ):
     """Start the query that merges changed documents into the target after every micro-batch.
 
-    Version n of the target (``folder/target/version=n``) is version n-1
-    (or ``base_target`` for the first batch) with the batch's documents
-    upserted.  Checkpoint in ``folder/checkpoint``.
+    The target is kept in buckets in ``folder/target``; the first start fills
+    it with ``base_target``.  A micro-batch rewrites only buckets in which a
+    document changes, and one that is replayed after a stop changes nothing.
+    Checkpoint in ``folder/checkpoint``.
     """
-    keys = spec.doc_keys
+    if not has_versions(spark, f"{folder}/target"):
+        create_target(base_target, f"{folder}/target", spec.doc_keys)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # The merge reads the batch more than once: write it, so that it is worked out once.
-        changed = f"{folder}/changed/version={batch_id}"
-        batch.write.mode("overwrite").parquet(changed)
-        batch = spark.read.parquet(changed)
-        if batch_id == 0:
-            previous = base_target
-        else:
-            previous = spark.read.parquet(f"{folder}/target/version={batch_id - 1}")
-        upsert(previous, batch, keys).write.mode("overwrite").parquet(f"{folder}/target/version={batch_id}")
+        load_into_target(batch, f"{folder}/target", spec.doc_keys)
 
     return _run(streaming_documents(streams, spec), sink, f"{folder}/checkpoint", "update", available_now,
                 "maintain_target")
 
 
 def latest_target(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest target version written by :func:`maintain_target`."""
-    return spark.read.parquet(newest_version(spark, f"{folder}/target"))
+    """The documents of the target kept by :func:`maintain_target`."""
+    return read_target(spark, f"{folder}/target")

@@ -91,7 +91,7 @@ def _numbered(spark, n):
 
 
 def test_batches_of_ten(spark):
-    batches = L.assign_batches(_numbered(spark, 25).repartition(4), KEYS, batch_size=10, ranges=3)
+    batches = L.assign_batches(_numbered(spark, 25).repartition(4), KEYS, batch_size=10)
     counts = {r.batch: r["count"] for r in batches.groupBy("batch").count().collect()}
     assert counts == {1: 10, 2: 10, 3: 5}
     first = batches.where("batch = 1").agg(F.max("policyNo")).first()[0]
@@ -102,7 +102,7 @@ def test_nulls_sort_first_in_batches(spark):
     docs = _numbered(spark, 12).withColumn(
         "owningLocation", F.when(F.col("policyNo") == 5, F.lit(None)).otherwise(F.col("owningLocation")))
     docs = docs.unionByName(spark.createDataFrame([(5, "AAA", "x")], "policyNo bigint, owningLocation string, policyType string"))
-    batches = L.assign_batches(docs, KEYS, batch_size=6, ranges=4)
+    batches = L.assign_batches(docs, KEYS, batch_size=6)
     pos = {(r.policyNo, r.owningLocation): r.batch for r in batches.collect()}
     assert pos[(5, None)] == 1 and pos[(5, "AAA")] == 2
 
@@ -161,7 +161,7 @@ def test_batches_equal_a_global_numbering(spark, lead_type):
         F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise(F.concat(F.lit("L"), (F.col("id") % 3).cast("string")))
         .alias("owningLocation"),
     ).dropDuplicates(["policyNo", "owningLocation"])
-    got = {(r.policyNo, r.owningLocation): r.batch for r in L.assign_batches(docs, KEYS, batch_size=7, ranges=50).collect()}
+    got = {(r.policyNo, r.owningLocation): r.batch for r in L.assign_batches(docs, KEYS, batch_size=7).collect()}
 
     def order(k):
         return tuple((v is not None, v) for v in k)
