@@ -16,7 +16,7 @@ whole-stage code generation.
 from __future__ import annotations
 
 from pyspark.sql import Column as SparkColumn
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The line layout: a millisecond timestamp and three fields, ' | ' apart.
@@ -87,20 +87,49 @@ def _totals(empty_name: str) -> list[SparkColumn]:
 def load_runs(parsed: DataFrame, gap: str = RUN_GAP) -> DataFrame:
     """Group each file's lines into runs separated by gaps longer than ``gap``.
 
-    Uses a session window: sessions of lines closer than ``gap`` merge, and
-    sessions that merely touch merge too, so a new run starts only where
-    the gap is strictly longer than ``gap``.  The sessions are built per
-    file after one shuffle on the file name.
+    Lines are first grouped within each day of a file, so that a large file is
+    read by many tasks.  A session window joins lines closer than ``gap``, and
+    those exactly ``gap`` apart.  The few runs of each file are then put in
+    order, and those that a day's end cut in two are joined again.
     """
-    session = F.session_window("ts", gap)
-    return parsed.groupBy("log_file", session.alias("_run")).agg(
+    slices = parsed.groupBy("log_file", F.to_date("ts").alias("_day"), F.session_window("ts", gap).alias("_session")).agg(
         F.min("ts").alias("run_start"),
         F.max("ts").alias("run_end"),
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         *_totals("empty"),
+    )
+    in_order = Window.partitionBy("log_file").orderBy("run_start")
+    apart = F.col("run_start") > F.lag("run_end").over(in_order) + F.expr(f"INTERVAL {gap}")
+    runs = slices.withColumn("_apart", F.coalesce(apart, F.lit(True)).cast("int"))
+    runs = runs.withColumn("_run", F.sum("_apart").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    counts = ["lines", "batches", "inserted", "updated", "empty", "errors"]
+    return runs.groupBy("log_file", "_run").agg(
+        F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), *[F.sum(c).alias(c) for c in counts]
     ).drop("_run")
 
 
+def outages(runs: DataFrame) -> DataFrame:
+    """Periods in which every load of a file's log failed, until one succeeded.
+
+    ``runs`` are those of :func:`load_runs`.  A run fails with an error line
+    and succeeds with a batch line and no error; others say nothing.  Failed
+    runs with the same number of successes before them are one outage, and the
+    success that follows ends it.
+    """
+    failed = F.col("errors") > 0
+    told = runs.where(failed | (F.col("batches") > 0)).withColumn("_ok", (~failed).cast("int"))
+    in_order = Window.partitionBy("log_file").orderBy("run_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    series = told.withColumn("_series", F.sum("_ok").over(in_order) - F.col("_ok"))
+    found = series.groupBy("log_file", "_series").agg(
+        F.min(F.when(failed, F.col("run_start"))).alias("outage_start"),
+        F.count_if(failed).cast("bigint").alias("failed_runs"),
+        F.sum("errors").cast("bigint").alias("errors"),
+        F.max(F.when(~failed, F.col("run_end"))).alias("recovered_at"),
+    ).where(F.col("failed_runs") > 0)
+    seconds = F.timestamp_diff("SECOND", F.col("outage_start"), F.col("recovered_at")).cast("bigint")
+    return found.drop("_series").withColumn("outage_seconds", seconds)
+
+
 def errors_by_class(parsed: DataFrame) -> DataFrame:
     """Per error class: occurrences, first and last time, distinct days affected."""
     return parsed.where(F.col("kind") == "error").groupBy("error_class").agg(

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.functions import types as conv
+from docfold.functions.masking import masked
 from docfold.functions.ordering import ordered_columns
-from docfold.operators import approx, logs, nest, quality
+from docfold.operators import approx, holders, logs, nest, quality
 from docfold.operators import load as L
+from docfold.operators.parts import in_parts
 from docfold.plans import migrate as M
 from docfold.session import new_run_folder
 from docfold.sources.buckets import create_target, read_target
@@ -120,6 +122,36 @@ def refresh_changed_buckets(spark: SparkSession, folder: str, since: dt.datetime
     return read_target(spark, target)
 
 
+def migrate_holders(spark: SparkSession, folder: str) -> DataFrame:
+    """One document per policy holder; rows that do not say who the holder is go to a quarantine."""
+    run = new_run_folder(spark, "migrate_holders")
+    matched = holders.matched_holders(read_table(spark, folder, "holder"), read_table(spark, folder, "policy"))
+    unknown = matched.where(~holders.is_identified())
+    write_snapshot(unknown.drop("name", "policy_type", "sum_assured"), f"{run}/quarantine")
+    write_snapshot(holders.holder_documents(matched), f"{run}/holders")
+    return read_snapshot(spark, f"{run}/holders")
+
+
+def masked_document_copy(spark: SparkSession, folder: str, secret: str = "s1") -> DataFrame:
+    """The stored documents with names and account numbers as pseudonyms, written to a folder of their own."""
+    personal = {"nomineeDetails": ["nomineeName"], "neftDetails": ["accountNumber", "accountHolderName"]}
+    copy = f"{new_run_folder(spark, 'masked_document_copy')}/documents"
+    write_snapshot(masked(_target(spark, folder), personal, secret, blank=["remarks"]), copy)
+    return read_snapshot(spark, copy)
+
+
+def load_documents_in_parts(spark: SparkSession, folder: str, limit: int = 10_000) -> DataFrame:
+    """The target after today's load, with documents over ``limit`` bytes of elements cut into parts.
+
+    The parts form a new snapshot, so none of an earlier load is left.
+    """
+    run = new_run_folder(spark, "load_documents_in_parts")
+    write_snapshot(upsert_merge(spark, folder), f"{run}/documents")
+    docs = read_snapshot(spark, f"{run}/documents")
+    write_snapshot(in_parts(docs, SPEC.doc_keys, ["nomineeDetails", "riderDetails"], limit), f"{run}/parts")
+    return read_snapshot(spark, f"{run}/parts")
+
+
 # ---------------------------------------------------------------- keyed load
 
 
@@ -232,6 +264,11 @@ def load_runs_from_log(spark: SparkSession, folder: str) -> DataFrame:
     return logs.load_runs(logs.parsed_unique(_log(spark, folder)))
 
 
+def load_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which loads kept failing until one succeeded."""
+    return logs.outages(load_runs_from_log(spark, folder))
+
+
 def daily_load_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: batches, inserted, updated, empty loads and errors."""
     return logs.daily_totals(logs.parsed_unique(_log(spark, folder)))

@@ -389,6 +389,86 @@ HAVING count(*) >= 0.001 * {present}
 """
 
 
+_CHANGED_DOCUMENTS = f"""
+WITH touched AS (
+  SELECT policy_no, owning_location FROM policy WHERE updated_at > TIMESTAMP '2026-06-01 00:00:00'
+  UNION SELECT policy_no, owning_location FROM nominee WHERE updated_at > TIMESTAMP '2026-06-01 00:00:00'
+  UNION SELECT policy_no, owning_location FROM rider WHERE updated_at > TIMESTAMP '2026-06-01 00:00:00'
+  UNION SELECT policy_no, owning_location FROM annuity WHERE updated_at > TIMESTAMP '2026-06-01 00:00:00'
+  UNION SELECT policy_no, owning_location FROM bank WHERE updated_at > TIMESTAMP '2026-06-01 00:00:00')
+SELECT d.* FROM ({BY_KEY_DOCUMENTS}) d
+WHERE EXISTS (SELECT 1 FROM touched t WHERE t.policy_no IS NOT DISTINCT FROM d.policyNo
+                                        AND t.owning_location IS NOT DISTINCT FROM d.owningLocation)
+"""
+
+_LOAD_RUNS = f"""
+WITH p AS ({_PARSED_UNIQUE}),
+g AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY log_file ORDER BY ts) IS NULL
+                      OR ts - lag(ts) OVER (PARTITION BY log_file ORDER BY ts) > INTERVAL 60 SECOND
+                     THEN 1 ELSE 0 END AS starts FROM p),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY log_file ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM g)
+SELECT log_file, min(ts) AS run_start, max(ts) AS run_end, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE kind = 'batch') AS BIGINT) AS batches,
+       CAST(coalesce(sum(inserted), 0) AS BIGINT) AS inserted, CAST(coalesce(sum(updated), 0) AS BIGINT) AS updated,
+       CAST(count(*) FILTER (WHERE kind = 'empty') AS BIGINT) AS empty,
+       CAST(count(*) FILTER (WHERE kind = 'error') AS BIGINT) AS errors
+FROM r GROUP BY log_file, run
+"""
+
+_OUTAGES = f"""
+WITH r AS (SELECT *, errors > 0 AS failed FROM ({_LOAD_RUNS}) WHERE errors > 0 OR batches > 0),
+f AS (SELECT r.*, (SELECT min(s.run_start) FROM r s WHERE s.log_file = r.log_file AND NOT s.failed
+                   AND s.run_start > r.run_start) AS next_start FROM r WHERE failed),
+o AS (SELECT log_file, next_start, min(run_start) AS outage_start, count(*) AS failed_runs,
+             CAST(sum(errors) AS BIGINT) AS errors FROM f GROUP BY ALL)
+SELECT o.log_file, outage_start, failed_runs, o.errors, s.run_end AS recovered_at,
+       CAST(floor(epoch_us(s.run_end - outage_start) / 1000000) AS BIGINT) AS outage_seconds
+FROM o LEFT JOIN r s ON s.log_file = o.log_file AND s.run_start = o.next_start
+"""
+
+_HOLDERS = f"""
+WITH p AS (SELECT policy_no, owning_location, policy_type, sum_assured,
+                  row_number() OVER (PARTITION BY policy_no, owning_location
+                                     ORDER BY {_nf(['policy_type', 'issue_date', 'maturity_date', 'sum_assured'])}) AS rn
+           FROM policy),
+h AS (SELECT trim(regexp_replace(customer_name, ' +', ' ', 'g')) AS name, h.dob, p.*
+      FROM holder h JOIN p ON p.policy_no = h.policy_no AND p.owning_location = h.owning_location AND p.rn = 1),
+g AS (SELECT lower(name) AS person, dob, min(name) AS name, policy_no, owning_location, policy_type, sum_assured
+      FROM h WHERE name <> '' AND dob IS NOT NULL GROUP BY ALL)
+SELECT min(name) AS customerName, CAST(dob AS TIMESTAMP) AS dob,
+       list({{'policyNo': policy_no, 'owningLocation': owning_location, 'policyType': policy_type,
+             'sumAssured': sum_assured}} ORDER BY policy_no, owning_location) AS policies,
+       CAST(sum(sum_assured) AS DECIMAL(25,2)) AS totalSumAssured
+FROM g GROUP BY person, dob
+"""
+
+_MASKED = """
+SELECT * REPLACE (
+  list_transform(nomineeDetails, lambda x: {'nomineeName': sha256('s1' || x.nomineeName), 'relationship': x.relationship,
+                                            'age': x.age, 'keyTail': x.keyTail}) AS nomineeDetails,
+  {'bankName': neftDetails.bankName, 'accountNumber': sha256('s1' || neftDetails.accountNumber),
+   'ifscCode': neftDetails.ifscCode, 'accountHolderName': sha256('s1' || neftDetails.accountHolderName)} AS neftDetails,
+  CAST(NULL AS VARCHAR) AS remarks)
+FROM policy_master
+"""
+
+_PARTS = f"""
+WITH d AS (SELECT *, row_number() OVER () AS doc FROM ({_merge(BY_KEY_DOCUMENTS)})),
+e AS (SELECT doc, 0 AS arr, generate_subscripts(nomineeDetails, 1) AS pos, unnest(nomineeDetails) AS n, NULL AS r FROM d
+      UNION ALL SELECT doc, 1, generate_subscripts(riderDetails, 1), NULL, unnest(riderDetails) FROM d),
+s AS (SELECT *, 128 + coalesce(strlen(n.nomineeName), 0) + coalesce(strlen(n.relationship), 0)
+                + coalesce(strlen(r.riderType), 0) AS size FROM e),
+p AS (SELECT *, CAST((sum(size) OVER (PARTITION BY doc ORDER BY arr, pos) - size) // 10000 AS BIGINT) AS part FROM s),
+g AS (SELECT doc, part, coalesce(list(n ORDER BY pos) FILTER (WHERE arr = 0), []) AS nominees,
+             coalesce(list(r ORDER BY pos) FILTER (WHERE arr = 1), []) AS riders FROM p GROUP BY ALL
+      UNION ALL SELECT doc, 0, [], [] FROM d WHERE len(nomineeDetails) + len(riderDetails) = 0)
+SELECT policyNo, owningLocation, part, {', '.join(f'CASE WHEN part = 0 THEN {c} END AS {c}' for c in _TARGET_COLUMNS[2:6])},
+       nominees AS nomineeDetails, riders AS riderDetails,
+       {', '.join(f'CASE WHEN part = 0 THEN {c} END AS {c}' for c in [*_TARGET_COLUMNS[8:], 'remarks'])}
+FROM g JOIN d USING (doc)
+"""
+
+
 #: Reference SQL by job name.
 ORACLE_SQL: dict[str, str] = {
     "left_join_five_tables": FLAT_FIVE_TABLES,
@@ -452,17 +532,12 @@ FROM policy_master GROUP BY ALL HAVING count(*) > 1
 UNION ALL
 SELECT 'policy', policy_no, owning_location, CAST(count(*) AS BIGINT) FROM policy GROUP BY ALL HAVING count(*) > 1
 """,
-    "incremental_refresh_since": f"""
-WITH touched AS (
-  SELECT policy_no, owning_location FROM policy WHERE updated_at > TIMESTAMP '2026-06-01 00:00:00'
-  UNION SELECT policy_no, owning_location FROM nominee WHERE updated_at > TIMESTAMP '2026-06-01 00:00:00'
-  UNION SELECT policy_no, owning_location FROM rider WHERE updated_at > TIMESTAMP '2026-06-01 00:00:00'
-  UNION SELECT policy_no, owning_location FROM annuity WHERE updated_at > TIMESTAMP '2026-06-01 00:00:00'
-  UNION SELECT policy_no, owning_location FROM bank WHERE updated_at > TIMESTAMP '2026-06-01 00:00:00')
-SELECT d.* FROM ({BY_KEY_DOCUMENTS}) d
-WHERE EXISTS (SELECT 1 FROM touched t WHERE t.policy_no IS NOT DISTINCT FROM d.policyNo
-                                        AND t.owning_location IS NOT DISTINCT FROM d.owningLocation)
-""",
+    "incremental_refresh_since": _CHANGED_DOCUMENTS,
+    "refresh_changed_buckets": _merge(_CHANGED_DOCUMENTS),
+    "load_outages": _OUTAGES,
+    "migrate_holders": _HOLDERS,
+    "masked_document_copy": _MASKED,
+    "load_documents_in_parts": _PARTS,
     "parse_load_log": _PARSE_LOG,
     "daily_load_totals": _DAILY_TOTALS,
     "stream_load_log_totals": _DAILY_TOTALS,
@@ -471,19 +546,7 @@ SELECT error_class, CAST(count(*) AS BIGINT) AS occurrences, min(ts) AS first_se
        CAST(count(DISTINCT CAST(ts AS DATE)) AS BIGINT) AS days
 FROM ({_PARSED_UNIQUE}) WHERE kind = 'error' GROUP BY ALL
 """,
-    "load_runs_from_log": f"""
-WITH p AS ({_PARSED_UNIQUE}),
-g AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY log_file ORDER BY ts) IS NULL
-                      OR ts - lag(ts) OVER (PARTITION BY log_file ORDER BY ts) > INTERVAL 60 SECOND
-                     THEN 1 ELSE 0 END AS starts FROM p),
-r AS (SELECT *, sum(starts) OVER (PARTITION BY log_file ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM g)
-SELECT log_file, min(ts) AS run_start, max(ts) AS run_end, CAST(count(*) AS BIGINT) AS lines,
-       CAST(count(*) FILTER (WHERE kind = 'batch') AS BIGINT) AS batches,
-       CAST(coalesce(sum(inserted), 0) AS BIGINT) AS inserted, CAST(coalesce(sum(updated), 0) AS BIGINT) AS updated,
-       CAST(count(*) FILTER (WHERE kind = 'empty') AS BIGINT) AS empty,
-       CAST(count(*) FILTER (WHERE kind = 'error') AS BIGINT) AS errors
-FROM r GROUP BY log_file, run
-""",
+    "load_runs_from_log": _LOAD_RUNS,
     "child_present_filter": "SELECT * FROM nominee WHERE key_tail IS NOT NULL AND key_tail <> 0",
     "embed_bank_struct": """SELECT policy_no, owning_location, {'bankName': bank_name, 'accountNumber': account_number,
                               'ifscCode': ifsc_code, 'accountHolderName': account_holder_name} AS neftDetails FROM bank""",
