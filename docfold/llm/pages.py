@@ -9,15 +9,23 @@ Then the site decides.  The element trees of all pages of a host are laid
 over each other; a place in this tree matters as far as its pages differ
 there.  Presentation counts by the entropy of the mark-up found at the place,
 content by how few pages share a text: a text on one page has importance 1, a
-text on all pages 0.  Blocks at places of low importance are left out.  Places
-seen on fewer than LEAST_PAGES pages say nothing and stay.
+text on all pages 0.  Pages with equal content, such as an article with several
+addresses, count once, and so does a text that a page repeats.
+
+A site with few pages says little about its own places.  So the importance of
+the same mark-up on all sites counts as much as PRIOR_PAGES more pages, and
+mark-up that no site tells about is taken to matter.  Blocks at places of low
+importance are left out.
 
 If most of what matters on a page stands in elements marked as its article
 (``article``, ``main``), the blocks outside them go too.  Where the marks hold
 less than half, such as teasers beside a body in a ``div``, they say nothing.
 
-Defined results: null and empty html give an empty text; a null url is a host
-of its own; a page's blocks are joined by one line break, in page order.
+The pages are read twice: first for the trees, of which only numbers are
+written, and again for the texts.
+
+Defined results: null and empty html give an empty text; pages with a null url
+are one site; a page's blocks are joined by one line break, in page order.
 """
 
 from __future__ import annotations
@@ -25,6 +33,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -32,10 +41,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docfold.llm.columns import free_name
 from docfold.llm.ragged import text_slices
 from docfold.session import new_run_folder
 
-LEAST_PAGES = 10
+#: Pages that the importance of the same mark-up on all sites counts for.
+PRIOR_PAGES = 2
 LOW_IMPORTANCE = 0.2
 #: Share of content in a place's importance; the rest is presentation.
 CONTENT_SHARE = 0.9
@@ -72,18 +83,31 @@ NOISE_NAMES = frozenset(
 #: Outside an article these mark the page's own head, unless one of the others is there too.
 HEAD_NAMES = frozenset(["header", "masthead", "topbar"])
 CONTENT_NAMES = frozenset("article content entry post story title".split())
+#: Words that may stand beside a noise word in a name such as comment-list; with other words it may mean anything.
+PARTS_OF_NAMES = frozenset(
+    "area bar block box buttons container content form global icons inner item items line links list main outer panel post posts "
+    "section site slot top unit widget wrap wrapper".split()
+)
 #: A start tag ends an open element of its own kind, up to these elements around it.
 SIBLINGS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 
 
-BLOCKS = T.ArrayType(
-    T.StructType().add("place", "long").add("markup", "long").add("inside", "boolean").add("text", "string")
-)
+class Block(NamedTuple):
+    """A run of text between block-level tags."""
+
+    #: Number of its place in the element tree, and of the path below the nearest element with a name.
+    place: int
+    branch: int
+    #: Number of the inline tags in it.
+    markup: int
+    #: Whether it stands in an element marked as the page's article.
+    inside: bool
+    text: str
 
 
-def read_blocks(html: str) -> list[tuple[int, int, bool, str]]:
-    """(place, mark-up, within the article, text) of every block that the page does not mark as noise."""
-    blocks: list[tuple[int, int, bool, str]] = []
+def read_blocks(html: str) -> list[Block]:
+    """Every block that the page does not mark as noise."""
+    blocks: list[Block] = []
     # Open elements: tag, place, noise, within the article.
     stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
     texts: list[str] = []
@@ -93,7 +117,7 @@ def read_blocks(html: str) -> list[tuple[int, int, bool, str]]:
         text = " ".join(unescape("".join(texts)).split())
         if text:
             _, place, _, inside = stack[-1]
-            blocks.append((_number(place), _number(" ".join(inner)), inside, text))
+            blocks.append(Block(_number(place), _number(_branch(place)), _number(" ".join(inner)), inside, text))
         texts.clear()
         inner.clear()
 
@@ -149,6 +173,13 @@ def read_blocks(html: str) -> list[tuple[int, int, bool, str]]:
     return blocks
 
 
+def _branch(place: str) -> str:
+    """The path from the nearest element with a name; the whole path if none has one."""
+    steps = place.split("/")
+    named = [k for k, step in enumerate(steps) if not step.endswith(" ")]
+    return "/".join(steps[named[-1] :]) if named else place
+
+
 def _number(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
@@ -160,48 +191,86 @@ def _is_noise(tag: str, attributes: str, inside: bool) -> bool:
         return False
     names = {w.lower() for x in NAMED.findall(attributes) for w in "".join(x).split()}
     if tag not in NEVER_NOISE:
-        if names & NOISE_NAMES or (not inside and names & HEAD_NAMES and not names & CONTENT_NAMES):
+        if any(_says(name, NOISE_NAMES) for name in names):
+            return True
+        if not inside and not names & CONTENT_NAMES and any(_says(name, HEAD_NAMES) for name in names):
             return True
     return bool(HIDDEN.search(attributes))
 
 
-def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("place", pa.int64()), ("markup", pa.int64()), ("inside", pa.bool_()), ("text", pa.string())]))
-    names = ("place", "markup", "inside", "text")
+def _says(name: str, words: frozenset[str]) -> bool:
+    """Whether a class name is one of ``words``, alone or with words that only say which part it is."""
+    if name in words:
+        return True
+    parts = set(re.split("[-_]+", name))
+    return bool(parts & words) and parts <= words | PARTS_OF_NAMES
+
+
+def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(host, number of the page's content, its distinct blocks as numbers)."""
+    kind = pa.list_(pa.struct([(c, pa.int64()) for c in NUMBERS]))
     for batch in batches:
         for part in text_slices(batch, "html"):
-            found = [[dict(zip(names, b)) for b in read_blocks(x or "")] for x in part.column("html").to_pylist()]
-            yield part.drop_columns(["html"]).append_column("blocks", pa.array(found, kind))
+            pages = [read_blocks(x or "") for x in part.column("html").to_pylist()]
+            content = [_number("\n".join(b.text for b in blocks)) for blocks in pages]
+            found = [[dict(zip(NUMBERS, x)) for x in {(b.place, b.branch, b.markup, _number(b.text)) for b in bs}] for bs in pages]
+            columns = [part.column("host"), pa.array(content, pa.int64()), pa.array(found, kind)]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "page", "blocks"])
+
+
+NUMBERS = ("place", "branch", "markup", "text")
 
 
-def place_importance(pages: DataFrame) -> DataFrame:
-    """(host, place, pages, importance) of the site style trees of parsed ``pages`` (host, blocks)."""
-    seen = pages.select("host", F.explode("blocks").alias("b")).select("host", "b.place", "b.markup", F.xxhash64("b.text").alias("text"))
-    texts = seen.groupBy("host", "place", "text").agg(F.count("*").alias("n"))
-    styles = seen.groupBy("host", "place", "markup").agg(F.count("*").alias("n"))
-    shared = texts.groupBy("host", "place").agg(F.sum("n").alias("pages"), F.sum(F.log("n")).alias("shared"), F.count("*").alias("texts"))
-    spread = styles.groupBy("host", "place").agg(F.sum(F.col("n") * F.log("n")).alias("same"), F.sum("n").alias("n"))
-    scale = F.log(F.greatest(F.col("pages"), F.lit(2)))
-    content = 1 - F.col("shared") / F.col("texts") / scale
-    presentation = (F.log("n") - F.col("same") / F.col("n")) / scale
-    importance = CONTENT_SHARE * content + (1 - CONTENT_SHARE) * presentation
-    same = shared.host.eqNullSafe(spread.host) & (shared.place == spread.place)
-    return shared.join(spread, same).select(shared.host, shared.place, "pages", importance.alias("importance"))
+def place_importance(trees: DataFrame) -> DataFrame:
+    """(host, place, importance) of the site style trees of ``trees`` (host, page, blocks)."""
+    seen = trees.dropDuplicates(["host", "page"]).select("host", "page", F.explode("blocks").alias("b")).select("host", "page", "b.*")
+    place = ["host", "place", "branch"]
+    texts = seen.select("page", *place, "text").distinct().groupBy(*place, "text").agg(F.count("*").alias("n"))
+    styles = seen.groupBy(*place, "markup").agg(F.count("*").alias("n"))
+    pages = seen.select("page", *place).distinct().groupBy(*place).agg(F.count("*").alias("pages"))
+    shared = texts.groupBy(*place).agg(F.avg(F.log("n")).alias("shared"))
+    spread = styles.groupBy(*place).agg((F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("spread"))
+    scale = F.log(F.greatest("pages", F.lit(2)))
+    own = CONTENT_SHARE * (1 - F.col("shared") / scale) + (1 - CONTENT_SHARE) * F.least(F.col("spread") / scale, F.lit(1))
+    # A single page cannot differ from others: it says nothing.
+    told = pages.join(shared, place).join(spread, place).select(*place, own.alias("own"), (F.col("pages") - 1).alias("weight"))
+    everywhere = told.groupBy("branch").agg(
+        ((F.sum(F.col("own") * F.col("weight")) + PRIOR_PAGES) / (F.sum("weight") + PRIOR_PAGES)).alias("prior")
+    )
+    both = (F.col("own") * F.col("weight") + PRIOR_PAGES * F.col("prior")) / (F.col("weight") + PRIOR_PAGES)
+    return told.join(everywhere, "branch").select("host", "place", both.alias("importance"))
+
+
+def chosen_text(blocks: list[Block], low: set[int]) -> str:
+    """The blocks at places that matter; only those within the article if they are most of them."""
+    kept = [b for b in blocks if b.place not in low]
+    if sum(len(b.text) if b.inside else -len(b.text) for b in kept) >= 0:
+        kept = [b for b in kept if b.inside]
+    return "\n".join(b.text for b in kept)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (url, html and others) with the page's main ``text`` in place of html."""
     spark, folder = pages.sparkSession, new_run_folder(pages.sparkSession, "pages")
-    others = [c for c in pages.columns if c not in ("html", "blocks", "host", "text")]
+    others = [c for c in pages.columns if c not in ("html", "text")]
     host = F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    ready = pages.select(*others, host.alias("host"), "html")
-    schema = ready.drop("html").schema.add("blocks", BLOCKS)
-    ready.mapInArrow(_parsed, schema).write.parquet(folder)
-    parsed = spark.read.parquet(folder)
-    low = place_importance(parsed).filter((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LOW_IMPORTANCE))
-    low = low.groupBy(F.coalesce("host", F.lit("")).alias("of_host")).agg(F.collect_set("place").alias("low"))
-    found = parsed.join(low, F.coalesce("host", F.lit("")) == F.col("of_host"), "left")
-    found = found.withColumn("blocks", F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("low", b["place"]), F.lit(False))))
-    balance = F.aggregate("blocks", F.lit(0), lambda n, b: n + F.when(b["inside"], F.length(b["text"])).otherwise(-F.length(b["text"])))
-    kept = F.when(balance >= 0, F.filter("blocks", lambda b: b["inside"])).otherwise(F.col("blocks"))
-    return found.select(*others, F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
+    host = F.coalesce(host, F.lit(""))
+    numbers = ", ".join(f"{c}: bigint" for c in NUMBERS)
+    trees = pages.select(host.alias("host"), "html").mapInArrow(_trees, f"host string, page long, blocks array<struct<{numbers}>>")
+    trees.write.parquet(f"{folder}/trees")
+    important = place_importance(spark.read.parquet(f"{folder}/trees"))
+    low = important.filter(F.col("importance") < LOW_IMPORTANCE).groupBy("host").agg(F.collect_set("place").alias("low"))
+    # Once written, their size is known: a small table is sent to all tasks, and pages are not shuffled.
+    low.write.parquet(f"{folder}/low")
+    own_host, own_low = free_name(pages, "host"), free_name(pages, "low")
+    low = spark.read.parquet(f"{folder}/low").toDF(own_host, own_low)
+    ready = pages.select(*others, "html", host.alias(own_host)).join(low, own_host, "left").drop(own_host)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "html"):
+                rows = zip(part.column("html").to_pylist(), part.column(own_low).to_pylist())
+                found = [chosen_text(read_blocks(html or ""), set(low or ())) for html, low in rows]
+                yield part.drop_columns(["html", own_low]).append_column("text", pa.array(found, pa.string()))
+
+    return ready.mapInArrow(read, T.StructType([pages.schema[c] for c in others]).add("text", "string"))

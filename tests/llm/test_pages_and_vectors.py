@@ -33,7 +33,7 @@ def test_teasers_marked_as_articles_do_not_replace_the_body(spark):
 def test_names_that_contain_a_noise_word_are_no_noise():
     html = """<article class="post has-sidebar"><h2 id="related-work">Related work</h2><h2 id="comments">Comments</h2>
     <div class="share-price">Up</div><div class="box sidebar">Links</div></article>"""
-    assert [b[3] for b in pages.read_blocks(html)] == ["Related work", "Comments", "Up"]
+    assert [b.text for b in pages.read_blocks(html)] == ["Related work", "Comments", "Up"]
 
 
 def test_recall_against_all_pairs(spark, monkeypatch):
