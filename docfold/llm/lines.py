@@ -24,7 +24,7 @@ the first in the order of their keys keeps its lines.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,12 @@ EDITS = 1
 SHORTEST = 20
 #: Meeting lines up to this number form pairs; more are compared as one bucket.
 FEW = 8
+#: Distinct lines that are compared within one task, at most (for one edit).
+LARGE = 256
+#: Characters whose lines are sent out for every character at once.
+SLICE_LETTERS = 1 << 19
+#: Stands for the bucket of lines that are not compared in one.
+NO_BUCKET = 0
 SPACES = " \t\n\v\f\r\xa0"
 _KEYS = ["row_a", "row_b"]
 
@@ -136,29 +142,71 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return bool(reached[-1] >> (len(a) - len(b) + edits) & 1)
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(bucket, line) of distinct lines that meet; equal sets of lines share a bucket."""
-    for key, line in whole_groups(batches, 1):  # ``line`` ascends within a key
-        new = np.ones(len(key), dtype=bool)
-        new[1:] = (key[1:] != key[:-1]) | (line[1:] != line[:-1])
-        key, line = key[new], line[new]
-        heads = np.flatnonzero(np.diff(key, prepend=~key[:1]))
-        sizes = np.diff(np.append(heads, len(key)))
-        buckets, lines = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for size in range(2, FEW + 1):
-            at = heads[sizes == size]
-            for i in range(size):
-                for j in range(i + 1, size):
-                    pair = mixed(line[at + i].view(np.uint64) * np.uint64(31) + line[at + j].view(np.uint64)).view(np.int64)
-                    buckets += [pair, pair]
-                    lines += [line[at + i], line[at + j]]
-        for at, size in zip(heads[sizes > FEW].tolist(), sizes[sizes > FEW].tolist()):
-            members = line[at : at + size]
-            bucket = mixed(np.atleast_1d(mixed(members.view(np.uint64)).sum(dtype=np.uint64) + np.uint64(size))).view(np.int64)
-            buckets.append(np.repeat(bucket, size))
-            lines.append(members)
-        found = np.unique(np.stack([np.concatenate(buckets), np.concatenate(lines)]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["bucket", "line"])
+def _meetings(large: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(bucket, line) of distinct lines that meet; equal sets of lines share a bucket, those over ``large`` have none."""
+
+    def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, line in whole_groups(batches, 1):  # ``line`` ascends within a key
+            new = np.ones(len(key), dtype=bool)
+            new[1:] = (key[1:] != key[:-1]) | (line[1:] != line[:-1])
+            key, line = key[new], line[new]
+            heads = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+            sizes = np.diff(np.append(heads, len(key)))
+            buckets, lines = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for size in range(2, FEW + 1):
+                at = heads[sizes == size]
+                for i in range(size):
+                    for j in range(i + 1, size):
+                        pair = mixed(line[at + i].view(np.uint64) * np.uint64(31) + line[at + j].view(np.uint64)).view(np.int64)
+                        buckets += [pair, pair]
+                        lines += [line[at + i], line[at + j]]
+            for at, size in zip(heads[sizes > FEW].tolist(), sizes[sizes > FEW].tolist()):
+                members = line[at : at + size]
+                bucket = mixed(np.atleast_1d(mixed(members.view(np.uint64)).sum(dtype=np.uint64) + np.uint64(size))).view(np.int64)
+                buckets.append(np.repeat(bucket if size <= large else NO_BUCKET, size))
+                lines.append(members)
+            found = np.unique(np.stack([np.concatenate(buckets), np.concatenate(lines)]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["bucket", "line"])
+
+    return meetings
+
+
+def shortened(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, line, leads) of every line as it is and with each of its characters left out.
+
+    Lines with a key in common are an edit apart if one of them leads.
+    """
+    written = lines.to_pylist()
+    data = np.frombuffer("".join(written).encode("utf-32-le"), "<u4")
+    size = np.fromiter(map(len, written), np.int64, len(written))
+    end = np.cumsum(size)
+    start = end - size
+    hashes = StretchHash(data)
+    line = np.repeat(np.arange(len(size)), size)
+    at = np.arange(len(data))
+    short = hashes.without(start[line], end[line], at)
+    place = (at - start[line] + 1).astype(np.uint64)
+    replaced = mixed(short + place * np.uint64(0xD1342543DE82EF95) + size[line].astype(np.uint64))
+    key = np.concatenate([hashes.of(start, end), short, replaced])
+    leads = np.repeat([True, False, True], [len(size), len(data), len(data)])
+    return key, np.concatenate([np.arange(len(size)), line, line]), leads
+
+
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch, "written", SLICE_LETTERS):
+            key, line, leads = shortened(part.column("written"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), part.column("line").take(pa.array(line)), pa.array(leads)], ["key", "line", "leads"]
+            )
+
+
+def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links every line of a key to the key's leading line, which comes first if there is one."""
+    for key, leads, line in whole_groups(batches, 1):
+        first = np.searchsorted(key, key)
+        linked = leads[first].astype(bool) & (line != line[first])
+        yield pa.RecordBatch.from_arrays([pa.array(line[first][linked]), pa.array(line[linked])], ["u", "v"])
 
 
 def _linker(edits: int):
@@ -233,13 +281,19 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
 
     texts_only = docs.select("text")
     met = texts_only.mapInArrow(meet, "key long, line long")
-    met.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_meetings, "bucket long, line long").distinct().write.parquet(f"{folder}/met")
+    met.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_meetings(LARGE if edits == 1 else 1 << 62), "bucket long, line long").distinct().write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
     wanted = spark.sparkContext.broadcast(bitmap_of(met, "line"))
     written = texts_only.mapInArrow(spell, "line long, written string")
     written = written.join(met.select("line").distinct(), "line", "left_semi").dropDuplicates(["line"])
-    buckets = met.join(written, "line").select("bucket", "line", "written").repartition("bucket").sortWithinPartitions("bucket")
-    buckets.mapInArrow(_linker(edits), "u long, v long").distinct().write.parquet(f"{folder}/links")
+    written.write.parquet(f"{folder}/written")
+    written = spark.read.parquet(f"{folder}/written")
+    small, large = met.filter(F.col("bucket") != NO_BUCKET), met.filter(F.col("bucket") == NO_BUCKET)
+    buckets = small.join(written, "line").select("bucket", "line", "written").repartition("bucket").sortWithinPartitions("bucket")
+    links = buckets.mapInArrow(_linker(edits), "u long, v long")
+    keys_of = written.join(large, "line", "left_semi").mapInArrow(_shortened, "key long, line long, leads boolean")
+    by_key = keys_of.select("key", "leads", "line").repartition("key").sortWithinPartitions("key", F.desc("leads"), "line")
+    links.union(by_key.mapInArrow(_follow, "u long, v long")).distinct().write.parquet(f"{folder}/links")
     classes = least_members(spark.read.parquet(f"{folder}/links"))
 
     rows = keyed.select("doc_id", "text", *_KEYS)

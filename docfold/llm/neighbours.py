@@ -13,8 +13,8 @@ precision; equal scores go to the smaller id.
 
 Defined results: vectors that are null, zero, of another length than the
 sample's first, or hold null or non-finite components take no part; a query
-with fewer candidates than wanted gets them all; small tables are one part
-and searched exactly.
+with fewer candidates than wanted gets them all; a table with fewer vectors
+than two parts need is one part.
 """
 
 from __future__ import annotations
@@ -28,9 +28,11 @@ from pyspark.sql import functions as F
 
 #: Vectors the index is fitted on, at most.
 SAMPLE = 8192
-PARTS = 32
+#: Parts grow in number with the table: one for so many vectors, but FEWEST_PARTS at least.
+ROWS_PER_PART = 1_000
+FEWEST_PARTS = 16
 #: Sampled vectors that a part has at least.
-LEAST_IN_PART = 128
+LEAST_IN_PART = 64
 GRAPH_NEIGHBOURS = 16
 HIDDEN = 128
 STEPS = 250
@@ -114,7 +116,7 @@ class Router:
         return self._forward(vectors)[2]
 
 
-def fit_router(vectors: np.ndarray, parts: int = PARTS, seed: int = 0) -> Router:
+def fit_router(vectors: np.ndarray, parts: int, seed: int = 0) -> Router:
     """Cut the neighbour graph of sampled ``vectors`` and learn the way to its parts."""
     rng = np.random.default_rng(seed)
     near = np.empty((len(vectors), min(GRAPH_NEIGHBOURS, len(vectors) - 1)), dtype=np.int64)
@@ -152,7 +154,7 @@ def nearest(vectors: DataFrame, is_query, k: int) -> DataFrame:
     width = len(sample[0])
     rows = rows.filter(F.size("embedding") == width)
     sample = np.stack([x for x in sample if len(x) == width])
-    parts = max(1, min(PARTS, len(sample) // LEAST_IN_PART if n > SAMPLE // 4 else 1))
+    parts = max(1, min(max(FEWEST_PARTS, n // ROWS_PER_PART), len(sample) // LEAST_IN_PART))
     router = fit_router(sample, parts) if parts > 1 else None
 
     def spread(x: np.ndarray) -> np.ndarray:

@@ -76,6 +76,11 @@ class StretchHash:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.back[starts])
 
+    def without(self, starts: np.ndarray, ends: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The hashes of stretches with the value ``at`` one place left out."""
+        after = (self.sums[ends] - self.sums[at + 1]) * self.back[min(1, len(self.back) - 1)]
+        return mixed((self.sums[at] - self.sums[starts] + after) * self.back[starts])
+
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(all bytes of a text column, first byte of each text, end of each text)."""
