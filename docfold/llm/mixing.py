@@ -1,14 +1,14 @@
 """Mixing text sources to target weights, in blocks of words.
 
 Every source's documents are laid out one after the other, in an order given
-by a hash, and cut into blocks of a fixed number of words.  The mix is drawn
-shard by shard: a shard's slots are split over the sources by a multinomial
-draw whose uniform numbers are stratified, so that totals stay within a
-fraction of a slot per shard.  A source's slots are numbered through all
-shards; slot *k* takes block ``(start + k) mod blocks``, so a source is used up
-before any block repeats, and the join of slots and blocks is by index.  Each
-pass over a source starts at a place of its own.  What a partial pass takes
-lies together: documents are taken whole, but for those at its two ends.
+by a hash, and cut into blocks of equal length.  A source gets as many slots
+as its target needs; each slot falls into one of the output shards with equal
+chance, so the numbers of slots that the sources have in a shard are a
+multinomial draw, while the totals are those of the targets.  Slot *k* of a
+source takes block ``k mod blocks`` of a pseudorandom permutation of its
+blocks, another one for each pass, so a source is used up before any block
+repeats; slots and blocks are joined by index.  A source's last slot is cut to
+the words still due.
 
 Targets: sources in code-point order (null last) have the weights of a
 repeating list and share ``share`` times the words of all documents.  No
@@ -30,10 +30,15 @@ from docfold.session import new_run_folder
 #: White space between words, and a word with the white space after it.
 GAP = r"[\x20\x09-\x0D]+"
 WORD_STARTS = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
-BLOCK_WORDS = 32
-#: Slots of one output shard.
+#: Most words of a block. A source's blocks differ by one word at most.
+BLOCK_WORDS = 4096
+#: Slots of one output shard, on average.
 SHARD_SLOTS = 4096
-#: Blocks of a source whose documents are laid out by one task.
+#: Slots of a source that are made by one task.
+TASK_SLOTS = 100_000
+#: Times that a permutation swaps half of all pairs of blocks.
+SWAPS = 64
+#: Words of a source whose documents are laid out by one task.
 LAYOUT_WORDS = 2_000_000
 #: What names a row inside this module.
 KEYS = ["_key", "_copy"]
@@ -91,37 +96,63 @@ def layout(sized: DataFrame, keys: list[str]) -> DataFrame:
     return spread.join(sums, same).withColumn("begin", F.col("before") + F.sum("size").over(inside) - F.col("size")).drop("before", "stretch")
 
 
-def draw_blocks(sources: DataFrame, most_repeats: float, seed: int) -> DataFrame:
-    """How often each block is taken: place, block, pass (0 for the first time, 1 for the second, ...).
+def n_blocks(source_size: Column) -> Column:
+    return F.ceil(source_size / BLOCK_WORDS)
 
-    ``sources`` has place, source_size and target.
+
+def block_start(block: Column, source_size: Column) -> Column:
+    """The words of the source before a block: the first blocks are a word longer where words are left over."""
+    blocks = n_blocks(source_size)
+    return block * F.floor(source_size / blocks) + F.least(block, source_size % blocks)
+
+
+def block_at(word: Column, source_size: Column) -> Column:
+    """The block that holds a word of the source."""
+    blocks = n_blocks(source_size)
+    length, longer = F.floor(source_size / blocks), source_size % blocks
+    in_longer = word < longer * (length + 1)
+    return F.when(in_longer, F.floor(word / (length + 1))).otherwise(longer + F.floor((word - longer * (length + 1)) / length))
+
+
+def permuted(index: Column, n: Column, *key: Column) -> Column:
+    """The place of ``index`` in a pseudorandom permutation of 0 to n - 1 that ``key`` names.
+
+    Each of SWAPS turns pairs every index with another one and swaps the pair
+    or not, by a hash: a permutation for any n that needs no table.
     """
-    every = Window.partitionBy()
-    upto = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shares = sources.filter("target > 0").select(
-        "place", F.ceil(F.col("source_size") / BLOCK_WORDS).alias("blocks"),
-        # A source's last block may be short: slots are counted in blocks of its mean length.
-        (F.col("target") / (F.col("source_size") / F.ceil(F.col("source_size") / BLOCK_WORDS))).alias("slots"),
-    ).select(
-        "place", "blocks", F.sum("slots").over(every).alias("all"),
-        (F.sum("slots").over(upto) - F.col("slots")).alias("low"), F.sum("slots").over(upto).alias("high"),
+
+    def swap(at: Column, turn: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(*key, turn), n) - at, n)
+        swaps = F.pmod(F.xxhash64(*key, turn, F.greatest(at, other)), F.lit(2)) == 1
+        return F.when(swaps, other).otherwise(at)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAPS)), index.cast("long"), swap)
+
+
+def draw_blocks(sources: DataFrame, seed: int) -> DataFrame:
+    """The slots of the mix: place, block, pass (0 for the first time, 1 for the second, ...), shard and words.
+
+    ``sources`` has place, source_size and target; ``words`` is how many of the block's words are taken.
+    """
+    size, blocks = F.col("source_size"), F.col("blocks")
+    whole = F.floor(F.col("target") / size)
+    due = sources.filter("target > 0").select(
+        "place", "source_size", n_blocks(size).alias("blocks"), whole.alias("whole"), (F.floor("target") - whole * size).alias("rest")
+    )
+    counted = due.withColumn("slots", F.col("whole") * blocks + F.ceil(F.col("rest") * (blocks / size)))
+    shards = F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_SLOTS))
+    # Few rows become many slots: ranges of slots are dealt out first.
+    first = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(TASK_SLOTS).cast("long")))
+    ranges = counted.filter("slots > 0").withColumn("shards", shards).withColumn("first", first)
+    ranges = ranges.repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "place", "first")
+    last = F.least(F.col("first") + TASK_SLOTS, F.col("slots")) - 1
+    slots = ranges.withColumn("k", F.explode(F.sequence("first", last))).withColumn("pass", F.floor(F.col("k") / blocks))
+    left = F.col("rest") - F.floor((F.col("k") % blocks) * (size / blocks))
+    return slots.select(
+        "place", "pass", permuted(F.col("k") % blocks, blocks, F.lit(seed), F.col("place"), F.col("pass")).alias("block"),
+        F.pmod(F.xxhash64(F.lit(seed), "k", "place"), F.col("shards")).alias("shard"),
+        F.when(F.col("pass") < F.col("whole"), BLOCK_WORDS).otherwise(F.least(left, F.lit(BLOCK_WORDS))).alias("words"),
     )
-    shards = F.greatest(F.lit(1), F.ceil(F.col("all") / SHARD_SLOTS))
-    per_shard = shares.withColumn("shards", shards).withColumn("shard", F.explode(F.sequence(F.lit(1), shards)))
-    # The shard's uniform numbers are (j + jitter) / slots: so many of them fall into a source's stretch of [0, 1).
-    jitter = F.pmod(F.xxhash64(F.lit(seed), "shard"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    low, high = (F.ceil(F.col(edge) / F.col("shards") - jitter) for edge in ("low", "high"))
-    counted = per_shard.select("place", "blocks", "shard", (high - low).alias("n"))
-    running = Window.partitionBy("place").orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = counted.withColumn("end", F.sum("n").over(running)).filter("n > 0")
-    # Few rows become many slots: deal them out first.
-    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbered = numbered.repartition(tasks, "place", "shard")
-    slots = numbered.select("place", "blocks", F.explode(F.sequence(F.col("end") - F.col("n"), F.col("end") - 1)).alias("k"))
-    slots = slots.filter(F.col("k") < most_repeats * F.col("blocks"))
-    turn = F.floor(F.col("k") / F.col("blocks"))
-    start = F.pmod(F.xxhash64(F.lit(seed), "place", turn), F.col("blocks"))
-    return slots.select("place", ((start + F.col("k")) % F.col("blocks")).cast("long").alias("block"), turn.alias("pass"))
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -137,7 +168,7 @@ def mix_blocks(
     """(documents laid out, their taken stretches), for ``docs`` with doc_id, text and source.
 
     The first has KEYS, doc_id, size, source_size, target, place and begin.
-    The second has KEYS, pass, from_word and n (words of the document taken).
+    The second has KEYS, pass, shard, from_word and n (words of the document taken).
     """
     sized = docs.select("doc_id", "source", F.xxhash64("doc_id", "text", "source").alias("_key"), n_words(F.col("text")).alias("size"))
     same = Window.partitionBy("_key").orderBy("doc_id", "source")
@@ -147,41 +178,47 @@ def mix_blocks(
     sized = spark.read.parquet(folder)
     sources = source_targets(sized, weights, share, most_repeats)
     placed = layout(sized.join(sources, sized.source.eqNullSafe(sources.source)).drop("source"), KEYS)
-    drawn = draw_blocks(sources, most_repeats, seed)
-    first = F.floor(F.col("begin") / BLOCK_WORDS)
-    last = F.floor((F.col("begin") + F.col("size") - 1) / BLOCK_WORDS)
-    parts = placed.filter("size > 0").select(*KEYS, "place", "begin", "size", F.explode(F.sequence(first, last)).alias("block"))
-    start = F.greatest(F.col("begin"), F.col("block") * BLOCK_WORDS)
-    end = F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
+    drawn = draw_blocks(sources, seed)
+    size, end = F.col("source_size"), F.col("begin") + F.col("size")
+    touched = F.explode(F.sequence(block_at(F.col("begin"), size), block_at(end - 1, size)))
+    parts = placed.filter("size > 0").withColumn("block", touched)
+    parts = parts.withColumn("from", block_start(F.col("block"), size)).withColumn("to", block_start(F.col("block") + 1, size))
+    start = F.greatest("begin", "from")
     taken = parts.join(drawn.hint("merge"), ["place", "block"]).select(
-        *KEYS, "pass", (start - F.col("begin")).alias("from_word"), (end - start).alias("n")
-    )
+        *KEYS, "pass", "shard", (start - F.col("begin")).alias("from_word"),
+        (F.least(end, "to", F.col("from") + F.col("words")) - start).alias("n"),
+    ).filter("n > 0")
     return placed, taken
 
 
 def mixed_totals(docs: DataFrame, **options: object) -> DataFrame:
-    """Per document: doc_id, size, source_size, target and taken (its words in the mix, repeats counted)."""
+    """Per document: doc_id, size, source_size, target, taken (its words in the mix, repeats counted) and shards (where they go)."""
     placed, taken = mix_blocks(docs, **options)
-    per_doc = taken.groupBy(*KEYS).agg(F.sum("n").alias("taken"))
+    per_doc = taken.groupBy(*KEYS).agg(F.sum("n").alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards"))
     return placed.join(per_doc, KEYS, "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "shards"
     )
 
 
-def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
+def mixed_documents(docs: DataFrame, shard_column: str | None = None, **options: object) -> DataFrame:
     """The mix as documents: for each pass, a row of ``docs`` for every unbroken stretch of words that the pass takes.
 
     A document taken whole keeps its text as it is; stretches with words
-    missing between them are rows of their own.
+    missing between them are rows of their own.  ``shard_column`` names a
+    further column with the output shard, for a write partitioned by it; a
+    stretch over several blocks is in the shard of the first.
     """
     _, taken = mix_blocks(docs, **options)
     # Blocks that follow each other are as far from their document's start as from the words taken before them.
     before = Window.partitionBy(*KEYS, "pass").orderBy("from_word").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stretches = taken.withColumn("gap", F.col("from_word") + F.col("n") - F.sum("n").over(before)).groupBy(*KEYS, "pass", "gap")
-    stretches = stretches.agg(F.sum("n").alias("_words"), F.min("from_word").alias("_from")).drop("pass", "gap")
+    stretches = stretches.agg(
+        F.sum("n").alias("_words"), F.min("from_word").alias("_from"), F.min_by("shard", "from_word").alias("_shard")
+    ).drop("pass", "gap")
     lead = F.regexp_extract("text", rf"^{GAP}", 0)
     words = F.split(F.substr("text", F.length(lead) + 1), WORD_STARTS)
     cut = F.array_join(F.slice(words, (F.col("_from") + 1).cast("int"), F.col("_words").cast("int")), "")
     text = F.when(F.col("_words") == n_words(F.col("text")), F.col("text")).otherwise(cut)
     out = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
-    return numbered(docs).join(stretches, KEYS).withColumns(out).select(docs.columns)
+    shard = [F.col("_shard").alias(shard_column)] if shard_column else []
+    return numbered(docs).join(stretches, KEYS).withColumns(out).select(*docs.columns, *shard)
