@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from docfold.functions import types as conv
 from docfold.functions.masking import masked
 from docfold.functions.ordering import ordered_columns
-from docfold.operators import approx, holders, logs, nest, quality
+from docfold.operators import approx, controls, holders, logs, nest, quality, versions
 from docfold.operators import load as L
 from docfold.operators.parts import in_parts
+from docfold.operators.restore import restored_tables
 from docfold.plans import migrate as M
 from docfold.session import new_run_folder
 from docfold.sources.buckets import create_target, read_target
@@ -33,6 +34,8 @@ FIVE = ("policy", "nominee", "rider", "annuity", "bank")
 CHILDREN = ("holder", "nominee", "rider", "annuity", "bank")
 DEFAULT_WATERMARK = dt.datetime(2026, 6, 1)
 AUDIT_TS = dt.datetime(2026, 12, 31)
+LOAD_TIME = dt.datetime(2026, 12, 31)
+AMOUNTS = {"policy": "sum_assured", "rider": "rider_sum_assured", "annuity": "annuity_amount"}
 
 
 def _tables(spark: SparkSession, folder: str, names=FIVE) -> dict[str, DataFrame]:
@@ -152,6 +155,41 @@ def load_documents_in_parts(spark: SparkSession, folder: str, limit: int = 10_00
     return read_snapshot(spark, f"{run}/parts")
 
 
+def versioned_target_load(spark: SparkSession, folder: str, at: dt.datetime = LOAD_TIME) -> DataFrame:
+    """Today's by-key documents loaded into a target that keeps every earlier version, written as a new snapshot."""
+    stored = versions.first_versions(_target(spark, folder))
+    loaded = versions.load_versions(stored, _incoming(spark, folder), SPEC.doc_keys, at, _incoming_keys(spark, folder))
+    target = f"{new_run_folder(spark, 'versioned_target_load')}/versions"
+    write_snapshot(loaded, target)
+    return read_snapshot(spark, target)
+
+
+def restore_source_tables(spark: SparkSession, folder: str, updated_at: dt.datetime = LOAD_TIME) -> DataFrame:
+    """The source tables rebuilt from the stored documents: five new tables, returned as one with each row's table.
+
+    Columns that a table lacks are null.
+    """
+    run, rows = new_run_folder(spark, "restore_source_tables"), None
+    for name, table in restored_tables(_target(spark, folder), SPEC, updated_at).items():
+        write_snapshot(table, f"{run}/{name}")
+        restored = read_snapshot(spark, f"{run}/{name}").withColumn("table_name", F.lit(name))
+        rows = restored if rows is None else rows.unionByName(restored, allowMissingColumns=True)
+    return rows.select("table_name", *[c for c in rows.columns if c not in ("table_name", "updated_at")], "updated_at")
+
+
+# ---------------------------------------------------------------- control figures
+
+
+def migration_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source row and amount by what a by-key migration does with it."""
+    return controls.control_totals(_tables(spark, folder), SPEC, AMOUNTS)
+
+
+def policy_book_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored documents by branch, policy type and issue year, with subtotals."""
+    return controls.book_summary(_target(spark, folder))
+
+
 # ---------------------------------------------------------------- keyed load
 
 

@@ -468,6 +468,74 @@ SELECT policyNo, owningLocation, part, {', '.join(f'CASE WHEN part = 0 THEN {c}
 FROM g JOIN d USING (doc)
 """
 
+_VERSIONS = f"""
+WITH m AS ({_merge(BY_KEY_DOCUMENTS, outcome=True)})
+SELECT * EXCLUDE (outcome), CASE WHEN outcome IN ('inserted', 'updated') THEN TIMESTAMP '2026-12-31' END AS validFrom,
+       CAST(NULL AS TIMESTAMP) AS validTo FROM m
+UNION ALL
+SELECT t.*, NULL, TIMESTAMP '2026-12-31' FROM policy_master t JOIN m ON {_same_key('m', 't')} WHERE m.outcome = 'updated'
+"""
+
+_RESTORED = """
+WITH n AS (SELECT *, unnest(nomineeDetails) AS e FROM policy_master),
+r AS (SELECT *, unnest(riderDetails) AS e FROM policy_master),
+rows AS (
+  SELECT 'policy' AS table_name, policyNo AS policy_no, owningLocation AS owning_location, policyType AS policy_type,
+         CAST(issueDate AS DATE) AS issue_date, CAST(maturityDate AS DATE) AS maturity_date, sumAssured AS sum_assured
+  FROM policy_master
+  UNION ALL BY NAME
+  SELECT 'nominee' AS table_name, policyNo AS policy_no, owningLocation AS owning_location, e.nomineeName AS nominee_name,
+         e.relationship AS relationship, e.age AS nominee_age, e.keyTail AS key_tail FROM n
+  UNION ALL BY NAME
+  SELECT 'rider' AS table_name, policyNo AS policy_no, owningLocation AS owning_location, e.riderKeyTail AS key_tail,
+         e.riderType AS rider_type, e.riderSumAssured AS rider_sum_assured, e.riderPremium AS rider_premium FROM r
+  UNION ALL BY NAME
+  SELECT 'annuity' AS table_name, policyNo AS policy_no, owningLocation AS owning_location,
+         annuityDetails.annuityFrequency AS annuity_frequency, annuityDetails.annuityType AS annuity_type,
+         annuityDetails.annuityAmount AS annuity_amount FROM policy_master
+  WHERE annuity_frequency IS NOT NULL OR annuity_type IS NOT NULL OR annuity_amount IS NOT NULL
+  UNION ALL BY NAME
+  SELECT 'bank' AS table_name, policyNo AS policy_no, owningLocation AS owning_location, neftDetails.bankName AS bank_name,
+         neftDetails.accountNumber AS account_number, neftDetails.ifscCode AS ifsc_code,
+         neftDetails.accountHolderName AS account_holder_name FROM policy_master
+  WHERE bank_name IS NOT NULL OR account_number IS NOT NULL OR ifsc_code IS NOT NULL OR account_holder_name IS NOT NULL)
+SELECT *, TIMESTAMP '2026-12-31' AS updated_at FROM rows
+"""
+
+
+def _fates(table: str, values: str, amount: str = "NULL", tail: str | None = None) -> str:
+    """Every row of a table with its fate: windows rank the rows of each place."""
+    place = f"PARTITION BY c.policy_no, c.owning_location{f', {tail}' if tail else ''} ORDER BY {_nf(values.split())}"
+    orphan = "false" if table == "policy" else "k.policy_no IS NULL"
+    return f"""SELECT '{table}' AS table_name, CAST({amount} AS DECIMAL(15,2)) AS amount,
+       CASE WHEN {orphan} THEN 'orphan' WHEN {f'coalesce({tail}, 0) = 0' if tail else 'false'} THEN 'absent_tail'
+            WHEN row_number() OVER ({place}) = 1 THEN 'stored' WHEN rank() OVER ({place}) = 1 THEN 'repeat'
+            ELSE 'superseded' END AS fate
+FROM {table} c LEFT JOIN (SELECT DISTINCT policy_no, owning_location FROM policy) k
+  ON c.policy_no = k.policy_no AND c.owning_location = k.owning_location"""
+
+
+_CONTROL_TOTALS = f"""
+WITH f AS ({_fates('policy', 'policy_type issue_date maturity_date sum_assured', 'sum_assured')}
+UNION ALL {_fates('nominee', 'nominee_name relationship nominee_age', tail='key_tail')}
+UNION ALL {_fates('rider', 'rider_type rider_sum_assured rider_premium', 'rider_sum_assured', 'key_tail')}
+UNION ALL {_fates('annuity', 'annuity_frequency annuity_type annuity_amount', 'annuity_amount')}
+UNION ALL {_fates('bank', 'bank_name account_number ifsc_code account_holder_name')})
+SELECT table_name, fate, count(*) AS rows, CAST(sum(amount) AS DECIMAL(25,2)) AS amount FROM f GROUP BY ALL
+"""
+
+_BOOK = """
+WITH d AS (SELECT row_number() OVER () AS doc, year(issueDate) AS issueYear, * FROM policy_master),
+e AS (SELECT doc, unnest(riderDetails) AS r FROM d),
+s AS (SELECT doc, sum(r.riderSumAssured) AS assured, sum(r.riderPremium) AS premium FROM e GROUP BY doc)
+SELECT CAST(3 - bit_count(GROUPING(owningLocation, policyType, issueYear)) AS INTEGER) AS level,
+       owningLocation, policyType, CAST(issueYear AS INTEGER) AS issueYear, count(*) AS documents,
+       CAST(sum(sumAssured) AS DECIMAL(25,2)) AS sumAssured, CAST(sum(len(nomineeDetails)) AS BIGINT) AS nominees,
+       CAST(sum(len(riderDetails)) AS BIGINT) AS riders, CAST(sum(assured) AS DECIMAL(25,2)) AS riderSumAssured,
+       CAST(sum(premium) AS DECIMAL(25,2)) AS riderPremium
+FROM d LEFT JOIN s USING (doc) GROUP BY ROLLUP (owningLocation, policyType, issueYear)
+"""
+
 
 #: Reference SQL by job name.
 ORACLE_SQL: dict[str, str] = {
@@ -538,6 +606,10 @@ SELECT 'policy', policy_no, owning_location, CAST(count(*) AS BIGINT) FROM polic
     "migrate_holders": _HOLDERS,
     "masked_document_copy": _MASKED,
     "load_documents_in_parts": _PARTS,
+    "versioned_target_load": _VERSIONS,
+    "restore_source_tables": _RESTORED,
+    "migration_control_totals": _CONTROL_TOTALS,
+    "policy_book_summary": _BOOK,
     "parse_load_log": _PARSE_LOG,
     "daily_load_totals": _DAILY_TOTALS,
     "stream_load_log_totals": _DAILY_TOTALS,
