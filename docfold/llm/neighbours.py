@@ -7,8 +7,11 @@ table is then put into its most probable part, and a query is compared with
 all vectors of its most probable parts, so many that together they are
 expected to hold PROBED of its neighbours.
 
-Parts are searched in blocks of bounded size, so neither a large part nor many
-queries in it meet in one task.  Nearness is the inner product in double
+Parts are searched in cells of bounded size, so neither a large part nor many
+queries in it meet in one task.  A query is first compared in the cell of its
+most probable part; the other cells then hand on only what can still be among
+its nearest, so what is shuffled grows little with the number of parts.
+Nearness is the inner product in double
 precision; equal scores go to the smaller id.
 
 Defined results: vectors that are null, zero, of another length than the
@@ -26,6 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docfold.session import new_run_folder
+
 #: Vectors the index is fitted on, at most.
 SAMPLE = 8192
 #: Parts grow in number with the table: one for so many vectors, but FEWEST_PARTS at least.
@@ -37,7 +42,7 @@ GRAPH_NEIGHBOURS = 16
 HIDDEN = 128
 STEPS = 250
 PROBED = 0.985
-#: Vectors, and queries, that meet in one task.
+#: Vectors of a cell, and queries, that meet in one task.
 BLOCK = 20_000
 CHUNK = 2_000
 
@@ -172,32 +177,79 @@ def nearest(vectors: DataFrame, is_query, k: int) -> DataFrame:
                 order = np.argsort(-chance, axis=1)
                 sums = np.take_along_axis(chance, order, axis=1).cumsum(axis=1)
                 probes = (sums < PROBED).sum(axis=1) + 1
-                yield batch.assign(part=[o[:p].astype("int32") for o, p in zip(order, probes)])
+                yield batch.assign(parts=[o[:p].astype("int32") for o, p in zip(order, probes)])
 
     placed = rows.mapInPandas(place, "vec_id long, embedding array<double>, part int")
-    routed = rows.filter(is_query).dropDuplicates(["vec_id"]).mapInPandas(route, "vec_id long, embedding array<double>, part array<int>")
-    routed = routed.withColumn("part", F.explode("part"))
-
-    # A part's vectors fall into blocks and its queries into chunks; each chunk meets each block once.
+    routed = rows.filter(is_query).dropDuplicates(["vec_id"]).mapInPandas(route, "vec_id long, embedding array<double>, parts array<int>")
     sizes = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}
-    asked = {r["part"]: r["count"] for r in routed.groupBy("part").count().collect()}
-    blocks = F.array(*(F.lit(-(-sizes.get(p, 1) // BLOCK)) for p in range(parts)))
-    chunks = F.array(*(F.lit(-(-asked.get(p, 1) // CHUNK)) for p in range(parts)))
-    own = F.pmod(F.xxhash64("vec_id"), F.get(blocks, F.col("part"))).cast("int")
-    placed = placed.withColumn("block", own).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.get(chunks, F.col("part")) - 1)))
-    own = F.pmod(F.xxhash64("vec_id"), F.get(chunks, F.col("part"))).cast("int")
-    routed = routed.withColumn("chunk", own).withColumn("block", F.explode(F.sequence(F.lit(0), F.get(blocks, F.col("part")) - 1)))
-
-    def compare(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        found = [closest(queries, candidates, k)] if len(queries) and len(candidates) else []
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    same = ["part", "block", "chunk"]
-    pairs = routed.groupBy(same).cogroup(placed.groupBy(same)).applyInPandas(compare, "query_id long, vec_id long, score double")
+    first, count = cells_of_parts([sizes.get(p, 0) for p in range(parts)])
+    first, count = (F.array(*map(F.lit, x)) for x in (first, count))
+    own = F.get(first, F.col("part")) + F.pmod(F.xxhash64("vec_id"), F.get(count, F.col("part")))
+    placed = placed.withColumn("cell", own.cast("int"))
+
+    # A query's cells, that of its most probable part first.
+    to_cells = F.flatten(F.transform("parts", lambda p: F.sequence(F.get(first, p), F.get(first, p) + F.get(count, p) - 1)))
+    routed = routed.withColumn("cells", F.array_distinct(to_cells))
+    begun = routed.select("vec_id", "embedding", "parts", F.col("cells")[0].alias("cell"), F.lit(float("-inf")).alias("floor"))
+    folder = new_run_folder(rows.sparkSession, "nearest-vectors")
+    search(begun, placed, k).write.parquet(folder)
+    found = rows.sparkSession.read.parquet(folder)
+
+    # What they found there bounds what the other cells hand on.
+    floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
+    others = routed.withColumn("cell", F.explode(F.slice("cells", 2, F.size("cells")))).join(floors, "vec_id", "left")
+    others = others.select("vec_id", "embedding", "parts", "cell", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
+    pairs = found.unionByName(search(others, placed, k))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 
 
+def cells_of_parts(sizes: list[int]) -> tuple[list[int], list[int]]:
+    """The first cell and the number of cells of each part, for cells of about BLOCK vectors.
+
+    Small parts next to each other, which the index cut apart last, share a cell; large ones have several.
+    """
+    first, count, cell, filled = [], [], 0, 0
+    for size in sizes:
+        if filled and filled + size > BLOCK:
+            cell, filled = cell + 1, 0
+        first.append(cell)
+        count.append(max(1, -(-size // BLOCK)))
+        filled += size
+        if count[-1] > 1:
+            cell, filled = cell + count[-1], 0
+    return first, count
+
+
+def search(queries: DataFrame, placed: DataFrame, k: int) -> DataFrame:
+    """Up to ``k`` vectors for each row of ``queries``, from its ``parts`` in its ``cell``, scoring ``floor`` or more.
+
+    A cell's queries fall into chunks; each chunk meets the cell's vectors in a task of its own.
+    """
+    schema = "query_id long, vec_id long, score double"
+    asked = [(r["cell"], -(-r["count"] // CHUNK)) for r in queries.groupBy("cell").count().collect()]  # a row per cell
+    if not asked:
+        return placed.sparkSession.createDataFrame([], schema)
+    chunks = placed.sparkSession.createDataFrame(asked, "cell int, chunks int")
+    own = F.pmod(F.xxhash64("vec_id"), F.col("chunks")).cast("int")
+    queries = queries.join(chunks, "cell").withColumn("chunk", own)
+    placed = placed.join(chunks, "cell").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+
+    def compare(some: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        visits = some["parts"].explode()
+        for part, members in candidates.groupby("part"):
+            visitors = some.loc[visits.index[visits == part]]
+            if len(visitors):
+                found.append(closest(visitors, members, k))
+        best = pd.concat(found[1:] or found).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        best = best[best.groupby("query_id").cumcount() < k]
+        return best[best["score"] >= best["query_id"].map(some.set_index("vec_id")["floor"])]
+
+    same = ["cell", "chunk"]
+    return queries.groupBy(same).cogroup(placed.groupBy(same)).applyInPandas(compare, schema)
+
+
 def closest(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` best candidates of every query, compared as whole matrices.
 
