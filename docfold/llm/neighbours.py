@@ -232,8 +232,8 @@ def search(queries: DataFrame, placed: DataFrame, k: int) -> DataFrame:
         return placed.sparkSession.createDataFrame([], schema)
     chunks = placed.sparkSession.createDataFrame(asked, "cell int, chunks int")
     own = F.pmod(F.xxhash64("vec_id"), F.col("chunks")).cast("int")
-    queries = queries.join(chunks, "cell").withColumn("chunk", own)
-    placed = placed.join(chunks, "cell").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    queries = queries.join(chunks, "cell").withColumn("chunk", own).drop("chunks")
+    placed = placed.join(chunks, "cell").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).drop("chunks")
 
     def compare(some: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
