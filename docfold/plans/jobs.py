@@ -125,6 +125,18 @@ def refresh_changed_buckets(spark: SparkSession, folder: str, since: dt.datetime
     return read_target(spark, target)
 
 
+def reload_by_digest(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+    """The whole source loaded ``runs`` times: per run, the source's keys, documents built, inserted and updated.
+
+    Every run after the first finds all keys' source rows unchanged and builds no document.
+    """
+    target = f"{new_run_folder(spark, 'reload_by_digest')}/target"
+    create_target(_target(spark, folder), target, SPEC.doc_keys)
+    done = [M.reload_changed(spark, _tables(spark, folder), target) for _ in range(runs)]
+    rows = [(run, d.keys, d.folded, d.inserted, d.updated) for run, d in enumerate(done, 1)]
+    return spark.createDataFrame(rows, "run int, keys long, folded long, inserted long, updated long")
+
+
 def migrate_holders(spark: SparkSession, folder: str) -> DataFrame:
     """One document per policy holder; rows that do not say who the holder is go to a quarantine."""
     run = new_run_folder(spark, "migrate_holders")

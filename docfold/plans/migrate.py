@@ -11,6 +11,8 @@
 * :func:`load_with_failure` / :func:`resume_load` - a load stopped by an
   invalid document, and its rerun.
 * :func:`changed_documents` - documents of keys touched after a watermark.
+* :func:`reload_changed` - a full reload that builds only documents whose
+  source rows differ from those of the last one.
 
 Every load writes the merged target to a new folder and returns it; the
 previous snapshot is never overwritten.
@@ -19,6 +21,7 @@ previous snapshot is never overwritten.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -30,7 +33,8 @@ from docfold.functions.columns import drop_helper_columns
 from docfold.functions.types import naive_timestamp
 from docfold.operators import load as L
 from docfold.operators import nest
-from docfold.sources.buckets import BucketedLoad, load_into_target
+from docfold.operators.digests import changed_keys, source_digests
+from docfold.sources.buckets import BucketedLoad, has_versions, load_into_target
 from docfold.sources.stage import read_snapshot, read_stage, write_snapshot, write_stage
 from docfold.spec import POLICY_SPEC, DocumentSpec
 
@@ -267,17 +271,20 @@ def touched_keys(tables: Mapping[str, DataFrame], since: dt.datetime, spec: Docu
 
 
 def changed_documents(tables: Mapping[str, DataFrame], since: dt.datetime, spec: DocumentSpec = POLICY_SPEC) -> DataFrame:
-    """By-key documents rebuilt for keys touched after ``since``, from all their rows.
+    """By-key documents rebuilt for keys touched after ``since``, from all their rows."""
+    return documents_of_keys(tables, touched_keys(tables, since, spec), spec)
 
-    Each table is first reduced to the touched keys (a semi join on
-    null-safe key equality), so the fold only sees the rows it needs.
+
+def documents_of_keys(tables: Mapping[str, DataFrame], wanted: DataFrame, spec: DocumentSpec = POLICY_SPEC) -> DataFrame:
+    """By-key documents of the ``wanted`` keys (distinct, in source names).
+
+    Each table is first reduced to these keys (a semi join on null-safe key
+    equality), so the fold only sees the rows it needs.
     """
-    keys = spec.source_keys
-    touched = touched_keys(tables, since, spec).alias("k")
     same_key = F.lit(True)
-    for k in keys:
+    for k in spec.source_keys:
         same_key = same_key & F.col(f"t.`{k}`").eqNullSafe(F.col(f"k.`{k}`"))
-    reduced = {n: tables[n].alias("t").join(touched, same_key, "left_semi")
+    reduced = {n: tables[n].alias("t").join(wanted.alias("k"), same_key, "left_semi")
                for n in [spec.parent, *spec.child_tables]}
     return nest.fold_tables_by_key(reduced, spec)
 
@@ -286,3 +293,39 @@ def refresh_target(tables: Mapping[str, DataFrame], since: dt.datetime, folder:
                    spec: DocumentSpec = POLICY_SPEC) -> BucketedLoad:
     """Load the documents of keys changed after ``since`` into the bucketed target in ``folder``."""
     return load_into_target(changed_documents(tables, since, spec), folder, spec.doc_keys)
+
+
+@dataclass(frozen=True)
+class Reload:
+    """What a reload did: keys in the source, documents built again, and how many of them changed the target."""
+
+    keys: int
+    folded: int
+    inserted: int
+    updated: int
+
+
+def reload_changed(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str,
+                   spec: DocumentSpec = POLICY_SPEC) -> Reload:
+    """Load all of today's source into the bucketed target in ``folder``, building only documents that can differ.
+
+    The target keeps the digest of every key's source rows as of the last
+    reload.  Keys with the same digest today are skipped before anything is
+    folded; the first reload folds every document.  Changed, added and removed
+    child rows are noticed, also where no time of change tells of them.
+
+    Digests are taken before the rows are read and stored after the target is
+    written: a reload that stops, or a source that changes meanwhile, leads to
+    documents being built once more, never to a missed one.  Documents that
+    others change in the target are not set back until their source changes.
+    """
+    run, stored = f"{folder}/reloads/{uuid.uuid4().hex}", f"{folder}/digests"
+    write_snapshot(source_digests(tables, spec), f"{run}/digests")
+    now = read_snapshot(spark, f"{run}/digests")
+    wanted = changed_keys(now, read_stage(spark, stored), spec) if has_versions(spark, stored) else now.select(*spec.source_keys)
+    write_snapshot(wanted, f"{run}/keys")
+    wanted = read_snapshot(spark, f"{run}/keys")
+    keys, folded = now.count(), wanted.count()
+    done = load_into_target(documents_of_keys(tables, wanted, spec), folder, spec.doc_keys) if folded else None
+    write_stage(now, stored)
+    return Reload(keys, folded, done.inserted if done else 0, done.updated if done else 0)

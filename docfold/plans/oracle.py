@@ -589,6 +589,13 @@ SELECT 1 AS run, CAST(count(*) FILTER (WHERE outcome = 'inserted') AS BIGINT) AS
 FROM m
 UNION ALL
 SELECT 2, CAST(0 AS BIGINT), CAST(0 AS BIGINT), CAST(count(*) AS BIGINT) FROM m
+""",
+    "reload_by_digest": f"""
+WITH m AS (SELECT count(*) FILTER (WHERE outcome != 'kept') AS keys, count(*) FILTER (WHERE outcome = 'inserted') AS inserted,
+                  count(*) FILTER (WHERE outcome = 'updated') AS updated FROM ({_merge(BY_KEY_DOCUMENTS, outcome=True)}))
+SELECT 1 AS run, keys, keys AS folded, inserted, updated FROM m
+UNION ALL
+SELECT 2, keys, 0, 0, 0 FROM m
 """,
     "empty_load_noop": "SELECT * FROM policy_master",
     "parquet_stage_scan": "SELECT * FROM policy_master",
