@@ -312,6 +312,20 @@ def fold_tables_by_key(tables: Mapping[str, DataFrame], spec: DocumentSpec) -> D
     return finish_by_key(folded, spec)
 
 
+def elements_by_key(table: DataFrame, spec: DocumentSpec, arr: Repeated) -> DataFrame:
+    """The elements of one array of all by-key documents as rows: the document's key, ``at`` (its order) and ``element``.
+
+    Grouped by key and tail, so a key with very many children is spread over
+    tasks.  Rows of a key without a parent row are returned too.
+    """
+    keys = spec.source_keys
+    rows = table.where(_keys_present(keys) & tail_present(arr.tail.source))
+    one = rows.select(*[_q(k) for k in keys], _q(arr.tail.source).cast("long").alias("at"), _packed(arr.sort_fields).alias("_a"))
+    least = one.groupBy(*keys, "at").agg(F.min("_a").alias("_a"))
+    element = _render_elements(F.array("_a"), arr, "key")[0].alias("element")
+    return least.select(*[_q(k).alias(c.flat) for k, c in zip(keys, spec.key)], "at", element)
+
+
 def fold_tables_by_value(tables: Mapping[str, DataFrame], spec: DocumentSpec) -> DataFrame:
     """By-value documents straight from the separate tables, in one shuffle.
 

@@ -20,7 +20,6 @@ from docfold.functions.masking import masked
 from docfold.functions.ordering import ordered_columns
 from docfold.operators import approx, controls, holders, logs, nest, quality, versions
 from docfold.operators import load as L
-from docfold.operators.parts import in_parts
 from docfold.operators.restore import restored_tables
 from docfold.plans import migrate as M
 from docfold.session import new_run_folder
@@ -161,9 +160,7 @@ def load_documents_in_parts(spark: SparkSession, folder: str, limit: int = 10_00
     The parts form a new snapshot, so none of an earlier load is left.
     """
     run = new_run_folder(spark, "load_documents_in_parts")
-    write_snapshot(upsert_merge(spark, folder), f"{run}/documents")
-    docs = read_snapshot(spark, f"{run}/documents")
-    write_snapshot(in_parts(docs, SPEC.doc_keys, ["nomineeDetails", "riderDetails"], limit), f"{run}/parts")
+    write_snapshot(M.merged_parts(_tables(spark, folder), _target(spark, folder), limit), f"{run}/parts")
     return read_snapshot(spark, f"{run}/parts")
 
 

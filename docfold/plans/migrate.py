@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,7 @@ from docfold.functions.types import naive_timestamp
 from docfold.operators import load as L
 from docfold.operators import nest
 from docfold.operators.digests import changed_keys, source_digests
+from docfold.operators.parts import assembled_parts, exploded
 from docfold.sources.buckets import BucketedLoad, has_versions, load_into_target
 from docfold.sources.stage import read_snapshot, read_stage, write_snapshot, write_stage
 from docfold.spec import POLICY_SPEC, DocumentSpec
@@ -295,6 +296,27 @@ def refresh_target(tables: Mapping[str, DataFrame], since: dt.datetime, folder:
     return load_into_target(changed_documents(tables, since, spec), folder, spec.doc_keys)
 
 
+def merged_parts(tables: Mapping[str, DataFrame], target: DataFrame, limit: int,
+                 spec: DocumentSpec = POLICY_SPEC) -> DataFrame:
+    """The target after a by-key load, in parts of ``limit`` bytes of elements, with ``part`` after the key.
+
+    Equals the merged documents cut into parts, but a document's arrays are
+    never formed whole: the source's child rows go straight to their parts, and
+    only documents without a source row bring their stored elements.
+    """
+    keys = spec.doc_keys
+    loaded = tables[spec.parent].select(*[F.col(f"`{c.source}`").alias(c.flat) for c in spec.key]).distinct()
+    arrays = [a.name for a in spec.arrays]
+    heads = L.upsert(target.drop(*arrays), nest.fold_tables_by_key(tables, replace(spec, arrays=())), keys, loaded)
+    kept = L.missing_from_source(target, loaded, keys)
+    elements = {}
+    for a in spec.arrays:
+        new = nest.elements_by_key(tables[a.table], spec, a).join(loaded, keys, "left_semi")  # their keys have no nulls
+        elements[a.name] = new.unionByName(exploded(kept, keys, a.name))
+    found = assembled_parts(heads, elements, keys, limit)
+    return found.select(*keys, "part", *[c for c in target.columns if c not in keys])
+
+
 @dataclass(frozen=True)
 class Reload:
     """What a reload did: keys in the source, documents built again, and how many of them changed the target."""

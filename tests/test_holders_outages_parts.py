@@ -4,9 +4,11 @@ import datetime as dt
 import hashlib
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from docfold.functions.masking import masked
 from docfold.operators import holders, logs
-from docfold.operators.parts import in_parts
+from docfold.operators.parts import assembled_parts, in_parts
 
 POLICY = "policy_no long, owning_location string, policy_type string, issue_date date, maturity_date date, sum_assured decimal(15,2)"
 HOLDER = "policy_no long, owning_location string, customer_name string, dob date"
@@ -66,6 +68,16 @@ def test_parts_are_bounded_and_join_to_the_document(spark):
     assert [tuple(r) for r in in_parts(docs, ["k"], ["a", "b"], 400).where("k IS NULL").collect()] == [(None, 0, [], [], None)]
 
 
+def test_a_large_document_is_counted_over_many_ranges(spark):
+    elements = spark.range(3000).selectExpr("id % 3 = 0 AS few", "id AS at", "struct(id AS n) AS element")
+    rows = elements.selectExpr("IF(few AND at < 30, at, NULL) AS k", "at", "element")  # nearly all belong to the null key
+    heads = rows.select("k").distinct().withColumn("note", F.lit("n"))
+    found = assembled_parts(heads, {"a": rows}, ["k"], 1280).where("k IS NULL").orderBy("part").collect()
+    expected = [i for i in range(3000) if i % 3 or i >= 30]
+    assert [x.n for r in found for x in r.a] == expected
+    assert [len(r.a) for r in found] == [10] * 299 and [r.note for r in found] == ["n"] + [None] * 298
+
+
 def test_equal_texts_get_equal_pseudonyms(spark):
     docs = spark.createDataFrame([([("Ann", 1), (None, 2)], ("Ann", ""), "call Ann")],
                                  "people array<struct<name:string,age:int>>, account struct<holder:string,number:string>, note string")
