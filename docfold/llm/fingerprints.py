@@ -86,8 +86,8 @@ def with_next(docs: DataFrame, order: str, column: str, name: str) -> DataFrame:
 
     Rows are dealt into ranges of ``order``, each sorted by its own task: a few
     quantiles cut the table into strata, and each stratum into equal steps of
-    ``order``.  The last row of a range takes its value from the first row of
-    the next one, one row per range.
+    ``order``.  The first row of a range also goes to the end of the range before
+    it, so the last row there finds its next one.
     """
     cuts = [i / STRATA for i in range(STRATA + 1)]
     n, bounds = docs.agg(F.count(order), F.percentile_approx(order, cuts, 10 * STRATA)).first()
@@ -100,22 +100,18 @@ def with_next(docs: DataFrame, order: str, column: str, name: str) -> DataFrame:
     bucket = F.when(F.col(order).isNull(), -1).otherwise(bucket)  # last in descending order
     placed = docs.withColumn("_bucket", bucket)
     falling = [F.col(order).desc_nulls_last(), F.xxhash64(column), F.col(column)]
-    inside = Window.partitionBy("_bucket").orderBy(*falling)
-    found = placed.withColumns({"_last": F.lead(F.lit(False), 1, True).over(inside), name: F.lead(column).over(inside)})
-    # The first row of each range: its key from numbers alone, then the row with that key.
-    highest = placed.groupBy("_bucket").agg(F.max(order).alias("_key"))
-    rows = placed.join(F.broadcast(highest.withColumnRenamed("_bucket", "_of")), (F.col("_bucket") == F.col("_of")) & F.col(order).eqNullSafe(F.col("_key")))
-    firsts = rows.groupBy("_bucket").agg(F.min_by(column, F.xxhash64(column)).alias("_first"), F.count("*").alias("_n"))
+    # Where each range's first row goes a second time: one row of numbers per range.
     around = Window.orderBy(F.col("_bucket").desc())
-    whole = around.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_last = F.lead(F.lit(False), 1, True).over(around)
-    after = F.when(is_last, F.first("_first").over(whole)).otherwise(F.lead("_first").over(around))
-    firsts = firsts.select("_bucket", after.alias("_after"))
-    return (
-        found.join(F.broadcast(firsts), "_bucket")
-        .withColumn(name, F.when(F.col("_last"), F.col("_after")).otherwise(F.col(name)))
-        .drop("_bucket", "_last", "_after")
+    last = F.last("_bucket").over(around.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    firsts = placed.groupBy("_bucket").agg(F.max(order).alias("_key"))
+    firsts = firsts.select(F.col("_bucket").alias("_of"), "_key", F.coalesce(F.lag("_bucket").over(around), last).alias("_before"))
+    own = F.struct("_bucket", F.lit(False).alias("_again"))
+    again = F.struct(F.col("_before").alias("_bucket"), F.lit(True).alias("_again"))
+    dealt = placed.join(F.broadcast(firsts), F.col("_bucket") == F.col("_of")).select(
+        *docs.columns, F.inline(F.when(F.col(order).eqNullSafe(F.col("_key")), F.array(own, again)).otherwise(F.array(own)))
     )
+    inside = Window.partitionBy("_bucket").orderBy("_again", *falling)
+    return dealt.withColumn(name, F.lead(column).over(inside)).where(~F.col("_again")).drop("_bucket", "_again")
 
 
 def edited(text: Column, next_text: Column) -> Column:
