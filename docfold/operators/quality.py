@@ -231,7 +231,7 @@ def unnest_documents(docs: DataFrame, spec: DocumentSpec) -> DataFrame:
 def by_value_by_key_sizes(tables: Mapping[str, DataFrame], spec: DocumentSpec) -> DataFrame:
     """Per parent key, the by-value document count and array sizes beside the by-key sizes.
 
-    Computed in one shuffle from the tables: by-value documents of a key
+    Computed from the tables alone: by-value documents of a key
     are the distinct headers times the distinct embedded tuples (at least
     one each), every one carrying the key's distinct child set (at least
     one element); by-key arrays hold one element per distinct present
@@ -239,12 +239,14 @@ def by_value_by_key_sizes(tables: Mapping[str, DataFrame], spec: DocumentSpec) -
     """
     keys = spec.source_keys
     union = role_union(tables, spec, "value")
-    folded = union.groupBy(*keys).agg(
-        F.size(F.collect_set("_h")).alias("_headers"),
-        *[F.size(F.collect_set(f"_e_{e.table}")).alias(f"_n_{e.table}") for e in spec.embeds],
-        *[F.size(F.collect_set(f"_a_{a.table}")).alias(f"_v_{a.table}") for a in spec.arrays],
-        *[F.size(F.collect_set(F.when(tail_present(F.col(f"_a_{a.table}.s0")), F.col(f"_a_{a.table}.s0"))))
-          .alias(f"_k_{a.table}") for a in spec.arrays],
+    # Distinct rows are counted per key and tail first, then per key: no set is gathered.
+    counts = {"_headers": "_h"} | {f"_n_{e.table}": f"_e_{e.table}" for e in spec.embeds} | {
+        f"_v_{a.table}": f"_a_{a.table}" for a in spec.arrays}
+    tails = [F.col(f"_a_{a.table}.s0").alias(f"_t_{a.table}") for a in spec.arrays]
+    by_tail = union.distinct().groupBy(*keys, *tails).agg(*[F.count(role).alias(name) for name, role in counts.items()])
+    folded = by_tail.groupBy(*keys).agg(
+        *[F.sum(name).alias(name) for name in counts],
+        *[F.count_if(tail_present(F.col(f"_t_{a.table}"))).alias(f"_k_{a.table}") for a in spec.arrays],
     ).where(F.col("_headers") > 0)
     docs = F.col("_headers")
     for e in spec.embeds:
