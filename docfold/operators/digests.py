@@ -1,7 +1,7 @@
 """Digests of each key's source rows, to tell which documents a reload has to build again.
 
-A key's digest has a part for every source table: the number of its rows that
-count in a by-key document and a sum of their hashes.  It does not depend on
+A key's digest is 128 bits made of a part for every source table: the number of
+its rows that count in a by-key document and a sum of their hashes.  It does not depend on
 the order of rows, nor on columns that no document holds, such as the time of
 the last change.  Its size is fixed, so a key with any number of rows is
 reduced before the shuffle.
@@ -30,11 +30,13 @@ def _digest(rows: DataFrame, role: str) -> Column:
 
 
 def source_digests(tables: Mapping[str, DataFrame], spec: DocumentSpec) -> DataFrame:
-    """One row per key with a parent row (nulls equal): the key and a digest named after each source table."""
+    """One row per key with a parent row (nulls equal): the key and both halves of its digest."""
     rows = role_union(tables, spec, "key")
     roles = {spec.parent: "_h"} | {e.table: f"_e_{e.table}" for e in spec.embeds} | {a.table: f"_a_{a.table}" for a in spec.arrays}
     found = rows.groupBy(*spec.source_keys).agg(*[_digest(rows, role).alias(table) for table, role in roles.items()])
-    return found.where(F.col(f"`{spec.parent}`.rows") > 0)
+    parts = [F.col(f"`{table}`") for table in roles]
+    halves = F.xxhash64(*parts).alias("digest_a"), F.xxhash64(F.lit(1), *parts).alias("digest_b")
+    return found.where(F.col(f"`{spec.parent}`.rows") > 0).select(*spec.source_keys, *halves)
 
 
 def changed_keys(now: DataFrame, before: DataFrame, spec: DocumentSpec) -> DataFrame:

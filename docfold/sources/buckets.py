@@ -97,18 +97,18 @@ def load_into_target(incoming: DataFrame, folder: str, keys: Sequence[str]) -> B
     version, index = _index(spark, folder, None)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(len(index))).cast("int")
     run = f"{folder}/changes/{uuid.uuid4().hex}"
-    write_snapshot(incoming, f"{run}/incoming")  # folded once, read three times
+    write_snapshot(incoming, f"{run}/incoming")  # folded once, read several times
     incoming = read_snapshot(spark, f"{run}/incoming")
     touched = [r[0] for r in incoming.select(bucket).distinct().collect()]  # at most one row per bucket
     outcome = L.merge_with_outcome(read_target(spark, folder, buckets=touched), incoming, keys)
-    write_snapshot(outcome.where(F.col("outcome").isin(L.INSERTED, L.UPDATED)), f"{run}/changed")
-    changed = read_snapshot(spark, f"{run}/changed")
+    write_snapshot(outcome, f"{run}/merged")  # merged once: counted first, then stored where a bucket changed
+    merged = read_snapshot(spark, f"{run}/merged")
+    changed = merged.where(F.col("outcome").isin(L.INSERTED, L.UPDATED))
     counts = changed.groupBy(bucket.alias("bucket"), "outcome").count().collect()  # at most two rows per bucket
     if not counts:
         return BucketedLoad(version, 0, 0, ())
     total = {o: sum(r["count"] for r in counts if r["outcome"] == o) for o in (L.INSERTED, L.UPDATED)}
     rewritten = sorted({r["bucket"] for r in counts})
-    merged = L.upsert(read_target(spark, folder, buckets=rewritten), changed.drop("outcome"), keys)
-    found = _write_buckets(merged, folder, keys, len(index))
+    found = _write_buckets(merged.where(bucket.isin(rewritten)).drop("outcome"), folder, keys, len(index))
     _write_index(spark, folder, version + 1, index | found)
     return BucketedLoad(version + 1, total[L.INSERTED], total[L.UPDATED], tuple(rewritten))

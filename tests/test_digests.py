@@ -9,6 +9,7 @@ from docfold.operators import nest
 from docfold.operators.digests import changed_keys, source_digests
 from docfold.plans.migrate import Reload, reload_changed
 from docfold.sources.buckets import create_target, read_target
+from docfold.sources.stage import newest_version, write_stage
 from docfold.spec import POLICY_SPEC as S
 from tests.fixtures import edge_tables
 from tests.helpers import assert_same_multiset
@@ -62,3 +63,16 @@ def test_reloads_equal_plain_loads(spark, tmp_path):
     assert_same_multiset(read_target(spark, target), first)
     nothing = {name: table.limit(0) for name, table in tables.items()}
     assert reload_changed(spark, nothing, target) == Reload(0, 0, 0, 0)
+
+
+def test_a_reload_without_changes_stores_no_digests_again(spark, tmp_path):
+    tables, target = edge_tables(spark), f"{tmp_path}/target"
+    create_target(nest.fold_tables_by_key(tables, S).limit(0), target, S.doc_keys, buckets=4)
+    reload_changed(spark, tables, target)
+    stored = newest_version(spark, f"{target}/digests")
+    assert reload_changed(spark, tables, target).folded == 0
+    assert newest_version(spark, f"{target}/digests") == stored
+    # Digests of another form tell nothing: all documents are built, and today's digests stored.
+    write_stage(source_digests(tables, S).withColumnRenamed("digest_a", "other"), f"{target}/digests")
+    assert reload_changed(spark, tables, target) == Reload(9, 9, 0, 0)
+    assert reload_changed(spark, tables, target) == Reload(9, 0, 0, 0)
